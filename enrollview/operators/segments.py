@@ -53,7 +53,9 @@ def all_segments(totals: DataFrame, zero_cols: Iterable[str]) -> DataFrame:
     zero_cols = list(zero_cols)
     seg = segment_frame(totals.sparkSession)
     out = seg.join(totals, "segment", "left")
-    return out.fillna(0, subset=zero_cols).orderBy("segment_order").drop("segment_order")
+    if zero_cols:
+        out = out.fillna(0, subset=zero_cols)
+    return out.orderBy("segment_order").drop("segment_order")
 
 
 def user_activity_segments(clean: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -121,21 +123,26 @@ def in_trailing_window(clean: DataFrame, days: int | None) -> Column:
 
 
 def window_membership(clean: DataFrame, config: ReportConfig = DEFAULT_CONFIG, include_all: bool = True) -> Column:
-    """Array of the look-back windows a row belongs to (``all`` always).
+    """Array of window names, null where the row is outside that window.
 
     Windows nest, so one pass tags each row with every window it falls in
-    instead of scanning the table once per window.
+    instead of scanning the table once per window; explode it with
+    :func:`explode_windows`.
     """
     tags = [
         F.when(in_trailing_window(clean, days), F.lit(name))
         for name, days in config.windows
         if include_all or days is not None
     ]
-    return F.filter(F.array(*tags), lambda x: x.isNotNull())
+    return F.array(*tags)
+
+
+def explode_windows(rows: DataFrame, clean: DataFrame, columns, config: ReportConfig = DEFAULT_CONFIG, include_all: bool = True) -> DataFrame:
+    """One row per (row, window it belongs to), with ``columns`` kept."""
+    tagged = rows.select(F.explode(window_membership(clean, config, include_all)).alias("window"), *columns)
+    return tagged.filter(F.col("window").isNotNull())
 
 
 def trailing_window(clean: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rows in each trailing look-back window (``last24`` and ``last90``)."""
-    return clean.select(
-        F.explode(window_membership(clean, config, include_all=False)).alias("window"), "row_id", "enrollment_date"
-    )
+    return explode_windows(clean, clean, ["row_id", "enrollment_date"], config, include_all=False)

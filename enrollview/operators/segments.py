@@ -146,3 +146,22 @@ def explode_windows(rows: DataFrame, clean: DataFrame, columns, config: ReportCo
 def trailing_window(clean: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rows in each trailing look-back window (``last24`` and ``last90``)."""
     return explode_windows(clean, clean, ["row_id", "enrollment_date"], config, include_all=False)
+
+
+def approx_user_segments(clean: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Approximate active, legacy and total learners and the legacy share.
+
+    Mergeable HLL sketches (about 1.6% relative error with 4096 registers)
+    are built map-side, so usernames are never shuffled.
+    """
+    named = clean.filter(F.col("username").isNotNull())
+
+    def est(c: Column) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
+
+    agg = named.agg(
+        est(F.when(F.col("is_active"), F.col("username"))).alias("active_users"),
+        est(F.when(~F.col("is_active"), F.col("username"))).alias("legacy_users"),
+        est(F.col("username")).alias("total_users"),
+    )
+    return agg.withColumn("legacy_pct", F.coalesce(pct(F.col("legacy_users"), F.col("total_users")), F.lit(0.0)))

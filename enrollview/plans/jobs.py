@@ -9,6 +9,8 @@ expressions (see :mod:`enrollview.functions.rules`).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,10 @@ from enrollview.config import DEFAULT_CONFIG, ReportConfig
 from enrollview.functions.rules import load_domains, load_rules
 from enrollview.operators import anomalies, cleaning, companies, kpis, periods, profiles, ranking, segments, timeseries
 from enrollview.sources import tables
+from enrollview.plans import dashboard, refresh
+from enrollview.session import job_dir
 from enrollview.sources.archives import scan_archives
+from enrollview.sources.snapshot import SnapshotStore
 
 REPORT_CONFIG = ReportConfig(as_of=periods.REPORT_DAY)
 
@@ -293,3 +298,53 @@ def segment_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def zip_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_archives(tables.read_table(spark, tables_dir, tables.EXPORT_ARCHIVE))
+
+
+def approx_user_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.approx_user_segments(cleaned(spark, tables_dir))
+
+
+# Whole-dashboard plans.
+
+
+def segment_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.segment_dashboard(cleaned(spark, tables_dir), title_rules(spark, tables_dir), dept_rules(spark, tables_dir))
+
+
+def document_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.result_documents(
+        cleaned(spark, tables_dir), title_rules(spark, tables_dir), dept_rules(spark, tables_dir), REPORT_CONFIG
+    )
+
+
+def _deployment_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """Job output folder for the deployment whose tables live in ``tables_dir``."""
+    key = re.sub(r"[^A-Za-z0-9._-]", "_", tables_dir.rstrip("/"))
+    return job_dir(spark, key, *parts)
+
+
+def snapshot_store(spark: SparkSession, tables_dir: str) -> SnapshotStore:
+    return SnapshotStore(spark, _deployment_dir(spark, tables_dir, "snapshot"))
+
+
+def snapshot_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the snapshot with the newest usable archive's cleaned rows."""
+    return refresh.refresh_snapshot(
+        tables.read_table(spark, tables_dir, tables.EXPORT_ARCHIVE),
+        consumer_domains(spark, tables_dir),
+        snapshot_store(spark, tables_dir),
+    )
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive to snapshot to the five JSON documents (written and returned)."""
+    return refresh.dashboard_refresh(
+        spark,
+        tables.read_table(spark, tables_dir, tables.EXPORT_ARCHIVE),
+        consumer_domains(spark, tables_dir),
+        title_rules(spark, tables_dir),
+        dept_rules(spark, tables_dir),
+        snapshot_store(spark, tables_dir),
+        _deployment_dir(spark, tables_dir, "documents"),
+        REPORT_CONFIG,
+    )

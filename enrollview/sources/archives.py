@@ -146,10 +146,14 @@ def failed_exports(archives: DataFrame) -> DataFrame:
 
 
 def binary_files_as_archives(files: DataFrame) -> DataFrame:
-    """Adapt a ``binaryFile`` listing (path, modificationTime, length, content)."""
+    """Adapt a ``binaryFile`` listing (path, modificationTime, length, content).
+
+    The archive name is the file name; the path is kept as well.
+    """
     return files.select(
         F.regexp_extract("path", r"([^/]+)$", 1).alias("archive_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("exported_at"),
         "length",
         "content",
+        "path",
     )

@@ -26,7 +26,14 @@ def parse_timestamp(col: Column | str) -> Column:
     calendar dates such as ``2024-02-31`` give null. The wall-clock value is
     kept as written, no zone is applied.
     """
-    c = strip(F.col(col) if isinstance(col, str) else col)
+    return parse_trimmed_timestamp(strip(F.col(col) if isinstance(col, str) else col))
+
+
+def parse_trimmed_timestamp(c: Column) -> Column:
+    """:func:`parse_timestamp` for a text that is already trimmed.
+
+    Pass a column reference: the text is used three times.
+    """
     return F.when(c.rlike(TIMESTAMP_TEXT_PATTERN) & ~c.startswith("0000"), c.try_cast("timestamp_ntz"))
 
 

@@ -24,7 +24,11 @@ NUMBER_TEXT_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 
 def to_number(col: Column | str, default: float = 0.0) -> Column:
     """Parse a plain decimal text to double; anything else gives ``default``."""
-    c = strip(F.col(col) if isinstance(col, str) else col)
+    return trimmed_to_number(strip(F.col(col) if isinstance(col, str) else col), default)
+
+
+def trimmed_to_number(c: Column, default: float = 0.0) -> Column:
+    """:func:`to_number` for a text that is already trimmed (a column reference)."""
     return F.coalesce(F.when(c.rlike(NUMBER_TEXT_PATTERN), c.try_cast("double")), F.lit(default))
 
 

@@ -14,17 +14,23 @@ WHITESPACE_CLASS = (
     r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
-_STRIP_PATTERN = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same characters as a plain set, in code point order.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip(col: Column | str) -> Column:
     """Remove leading and trailing white space, Unicode spaces included.
 
-    Spark's ``trim`` removes only the ASCII space, so padded values such as a
-    no-break space would survive it.
+    Spark's one-argument ``trim`` removes only the ASCII space, so padded
+    values such as a no-break space would survive it; trimming an explicit
+    character set keeps the work a simple scan from both ends.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _STRIP_PATTERN, "")
+    return F.trim(c, F.lit(WHITESPACE_CHARS))
 
 
 def null_if_missing(col: Column | str, tokens: Iterable[str]) -> Column:

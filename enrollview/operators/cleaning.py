@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from enrollview.config import DEFAULT_CONFIG, RAW_COLUMNS, ReportConfig
-from enrollview.functions.dates import parse_timestamp, ts_literal
-from enrollview.functions.numbers import to_number
+from enrollview.functions.dates import parse_trimmed_timestamp, ts_literal
+from enrollview.functions.numbers import trimmed_to_number
 from enrollview.functions.rules import Rule, first_matching_label
 from enrollview.functions.text import null_missing_columns, strip
 
@@ -81,35 +81,41 @@ def internal_expr(email: Column, config: ReportConfig = DEFAULT_CONFIG) -> Colum
     return F.coalesce(F.lower(strip(email)).endswith(F.lit(suffix)), F.lit(False))
 
 
-def company_expr(company: Column, email: Column, consumer_domains: tuple[str, ...]) -> Column:
-    """Typed company, else the e-mail's company domain, else ``''``.
+def title_key(job_title: Column) -> Column:
+    """The text title rules match against: lower-cased and trimmed."""
+    return strip(F.lower(F.coalesce(job_title, F.lit(""))))
 
-    The typed company is trimmed but keeps its case. The domain is the text
-    between the first ``@`` and the next one, lower-cased and not trimmed; a
-    consumer mail domain names no company.
-    """
-    typed = strip(company)
-    domain = F.lower(F.split_part(email, F.lit("@"), F.lit(2)))
-    from_mail = F.when(domain.isin(list(consumer_domains)), F.lit("")).otherwise(domain)
-    return (
-        F.when(typed.isNotNull() & ~typed.isin(list(BLANK_COMPANY_TEXTS)), typed)
-        .when(email.contains("@"), from_mail)
-        .otherwise(F.lit(""))
+
+def title_group_of_key(key: Column, rules: tuple[Rule, ...], config: ReportConfig = DEFAULT_CONFIG) -> Column:
+    """Role label of a :func:`title_key` (pass a column reference)."""
+    return F.when(key.isin(list(BLANK_TITLE_TEXTS)), F.lit(config.title_unspecified)).otherwise(
+        first_matching_label(key, rules, config.title_other)
     )
 
 
-def title_group_expr(job_title: Column, rules: tuple[Rule, ...], config: ReportConfig = DEFAULT_CONFIG) -> Column:
-    """Role label of a cleaned job title by the ordered title rules."""
-    t = strip(F.lower(F.coalesce(job_title, F.lit(""))))
-    return F.when(t.isin(list(BLANK_TITLE_TEXTS)), F.lit(config.title_unspecified)).otherwise(
-        first_matching_label(t, rules, config.title_other)
-    )
+def with_title_group(
+    df: DataFrame, job_title: str, rules: tuple[Rule, ...], config: ReportConfig = DEFAULT_CONFIG, out: str = "title_group"
+) -> DataFrame:
+    """Add the role label of column ``job_title`` as ``out``.
+
+    The match key is projected once, so the keyword tests all read one
+    column instead of re-deriving it.
+    """
+    keyed = df.withColumn("_title_key", title_key(F.col(job_title)))
+    return keyed.withColumn(out, title_group_of_key(F.col("_title_key"), rules, config)).drop("_title_key")
+
 
+def department_key(email: Column) -> Column:
+    """The text department rules match against: the lower-cased local part."""
+    return F.lower(F.substring_index(email, "@", 1))
 
-def department_expr(email: Column, rules: tuple[Rule, ...], config: ReportConfig = DEFAULT_CONFIG) -> Column:
-    """Department of an internal e-mail by keyword rules on its local part."""
-    local = F.lower(F.substring_index(email, "@", 1))
-    return first_matching_label(local, rules, config.department_fallback)
+
+def with_department_label(
+    df: DataFrame, email: str, rules: tuple[Rule, ...], config: ReportConfig = DEFAULT_CONFIG, out: str = "dept"
+) -> DataFrame:
+    """Add the department of e-mail column ``email`` as ``out``."""
+    keyed = df.withColumn("_dept_key", department_key(F.col(email)))
+    return keyed.withColumn(out, first_matching_label(F.col("_dept_key"), rules, config.department_fallback)).drop("_dept_key")
 
 
 def clean_rows(
@@ -122,26 +128,56 @@ def clean_rows(
 
     Narrow: no shuffle, one codegen stage. Texts equal to a missing-value
     token become null first; then defaults, trimming, lenient parsing of
-    numbers and dates, the audience flag and the company.
+    numbers and dates, the audience flag and the company. Each trimmed text
+    is computed once in a first projection and referenced by the second, so
+    no text is trimmed twice.
     """
     r = null_missing_values(with_raw_defaults(raw), config)
-    completion = F.coalesce(parse_timestamp(F.col("completion_date")), parse_timestamp(F.col("course_last_access")))
-    return r.select(
+    trimmed = r.select(
         F.col(row_id).cast("bigint").alias("row_id"),
-        F.col("username"),
-        F.col("email"),
+        "username",
+        "email",
+        "company_name",
+        "course_title",
+        "enrollment_status",
+        "mobile_access",
+        "branch_name",
+        "job_title",
+        strip(F.col("company_name")).alias("_company"),
+        strip(F.col("progress_pct")).alias("_progress"),
+        strip(F.col("enrollment_date")).alias("_enrolled"),
+        strip(F.col("completion_date")).alias("_completed"),
+        strip(F.col("course_last_access")).alias("_course_access"),
+        strip(F.col("user_last_access")).alias("_user_access"),
+        F.lower(F.split_part(F.col("email"), F.lit("@"), F.lit(2))).alias("_domain"),
+    )
+    # The typed company, trimmed, keeps its case; otherwise the text between
+    # the first "@" of the e-mail and the next one, lower-cased and not
+    # trimmed, unless it is a consumer mail domain; otherwise "".
+    typed = F.col("_company")
+    domain = F.col("_domain")
+    company = (
+        F.when(typed.isNotNull() & ~typed.isin(list(BLANK_COMPANY_TEXTS)), typed)
+        .when(F.col("email").contains("@"), F.when(domain.isin(list(consumer_domains)), F.lit("")).otherwise(domain))
+        .otherwise(F.lit(""))
+    )
+    completion = F.coalesce(parse_trimmed_timestamp(F.col("_completed")), parse_trimmed_timestamp(F.col("_course_access")))
+    return trimmed.select(
+        "row_id",
+        "username",
+        "email",
         F.col("company_name").alias("company"),
         F.col("course_title").alias("course"),
         status_expr(F.col("enrollment_status")).alias("status"),
-        to_number(F.col("progress_pct")).alias("progress"),
+        trimmed_to_number(F.col("_progress")).alias("progress"),
         mobile_expr(F.col("mobile_access")).alias("mobile"),
         branch_expr(F.col("branch_name")).alias("branch"),
         job_title_expr(F.col("job_title")).alias("job_title"),
-        parse_timestamp(F.col("enrollment_date")).alias("enrollment_date"),
+        parse_trimmed_timestamp(F.col("_enrolled")).alias("enrollment_date"),
         completion.alias("completion_date"),
-        parse_timestamp(F.col("user_last_access")).alias("last_access"),
+        parse_trimmed_timestamp(F.col("_user_access")).alias("last_access"),
         internal_expr(F.col("email"), config).alias("is_internal"),
-        company_expr(F.col("company_name"), F.col("email"), consumer_domains).alias("company_enriched"),
+        company.alias("company_enriched"),
     )
 
 

@@ -21,7 +21,7 @@ from enrollview.config import DEFAULT_CONFIG, ReportConfig
 from enrollview.functions.numbers import pct, ratio, round_decimal, round_half_even
 from enrollview.functions.rules import Rule
 from enrollview.functions.sqltext import dept_sql, even_round_sql, pct_sql, py_round_sql, with_cleaned
-from enrollview.operators.cleaning import department_expr
+from enrollview.operators.cleaning import with_department_label
 from enrollview.operators.segments import additive_by_segment, all_segments, fan_out
 
 def completed() -> Column:
@@ -137,7 +137,7 @@ def profile_kpis(clean: DataFrame) -> DataFrame:
 
 def with_department(clean: DataFrame, dept_rules: tuple[Rule, ...], config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Internal rows with their department."""
-    return clean.filter(F.col("is_internal")).withColumn("dept", department_expr(F.col("email"), dept_rules, config))
+    return with_department_label(clean.filter(F.col("is_internal")), "email", dept_rules, config)
 
 
 def classify_department(clean: DataFrame, dept_rules: tuple[Rule, ...], config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:

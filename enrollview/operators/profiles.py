@@ -19,7 +19,7 @@ from enrollview.config import DEFAULT_CONFIG, SEGMENTS, ReportConfig
 from enrollview.functions.numbers import pct, round_decimal
 from enrollview.functions.rules import Rule
 from enrollview.functions.sqltext import pct_sql, py_round_sql, title_group_sql, with_cleaned
-from enrollview.operators.cleaning import title_group_expr
+from enrollview.operators.cleaning import with_title_group
 from enrollview.operators.ranking import top_k
 from enrollview.operators.segments import additive_by_segment, fan_out
 
@@ -39,7 +39,9 @@ COMPLETION_BUCKETS: tuple[tuple[int, str, int, int | None], ...] = (
 
 def classify_title(clean: DataFrame, title_rules: tuple[Rule, ...], config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Role label of every row's job title."""
-    return clean.select(F.col("row_id").alias("row_no"), title_group_expr(F.col("job_title"), title_rules, config).alias("title_group"))
+    return with_title_group(clean.select(F.col("row_id").alias("row_no"), "job_title"), "job_title", title_rules, config).select(
+        "row_no", "title_group"
+    )
 
 
 def user_profiles(clean: DataFrame, title_rules: tuple[Rule, ...], config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -51,16 +53,18 @@ def user_profiles(clean: DataFrame, title_rules: tuple[Rule, ...], config: Repor
         F.count_if(completed()).alias("completions"),
         F.bool_or("is_active").alias("is_active"),
     )
-    return agg.select(
+    flat = agg.select(
         "username",
         F.col("first.row_id").alias("first_row_id"),
         F.col("first.company_enriched").alias("company"),
         F.col("first.job_title").alias("job_title"),
-        title_group_expr(F.col("first.job_title"), title_rules, config).alias("title_group"),
         F.col("enrollments").cast("bigint").alias("enrollments"),
         F.col("completions").cast("bigint").alias("completions"),
         "is_active",
     )
+    return with_title_group(flat, "job_title", title_rules, config).select(
+        "username", "first_row_id", "company", "job_title", "title_group", "enrollments", "completions", "is_active"
+    )
 
 
 def _bucket_order(completions):

@@ -44,5 +44,10 @@ def month_start(col: Column | str) -> Column:
 
 
 def ts_literal(value) -> Column:
-    """A ``timestamp_ntz`` literal from a Python datetime or date."""
-    return F.lit(value).cast("timestamp_ntz")
+    """A ``timestamp_ntz`` literal from a Python datetime or date.
+
+    Built from text: a Python datetime literal would be read as an instant
+    in the session time zone and shift when cast to a zone-less value.
+    """
+    text = value.isoformat(sep=" ") if hasattr(value, "hour") else f"{value.isoformat()} 00:00:00"
+    return F.lit(text).cast("timestamp_ntz")

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from enrollview.config import DEFAULT_CONFIG, ReportConfig
 from enrollview.functions.rules import load_domains, load_rules
-from enrollview.operators import anomalies, cleaning, companies, kpis, periods, profiles, ranking, segments, timeseries
+from enrollview.operators import anomalies, cleaning, companies, kpis, periods, profiles, quality, ranking, segments, timeseries
 from enrollview.sources import tables
 from enrollview.plans import dashboard, refresh
 from enrollview.session import job_dir
+from enrollview.sources.archives import failed_exports as archive_failures
 from enrollview.sources.archives import scan_archives
 from enrollview.sources.snapshot import SnapshotStore
 
@@ -307,22 +308,34 @@ def approx_user_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Whole-dashboard plans.
 
 
+def _deployment_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """Job output folder for the deployment whose tables live in ``tables_dir``."""
+    key = re.sub(r"[^A-Za-z0-9._-]", "_", tables_dir.rstrip("/"))
+    return job_dir(spark, key, *parts)
+
+
+def stored_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the export once, write it to the shared folder and read it back.
+
+    Plans that run many reports over the same rows read this stored table
+    (each report scans only its columns) instead of cleaning again, and a
+    lost executor costs a re-read rather than a recomputation.
+    """
+    path = _deployment_dir(spark, tables_dir, "cleaned")
+    cleaned(spark, tables_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def segment_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.segment_dashboard(cleaned(spark, tables_dir), title_rules(spark, tables_dir), dept_rules(spark, tables_dir))
+    return dashboard.segment_dashboard(stored_cleaned(spark, tables_dir), title_rules(spark, tables_dir), dept_rules(spark, tables_dir))
 
 
 def document_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.result_documents(
-        cleaned(spark, tables_dir), title_rules(spark, tables_dir), dept_rules(spark, tables_dir), REPORT_CONFIG
+        stored_cleaned(spark, tables_dir), title_rules(spark, tables_dir), dept_rules(spark, tables_dir), REPORT_CONFIG
     )
 
 
-def _deployment_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
-    """Job output folder for the deployment whose tables live in ``tables_dir``."""
-    key = re.sub(r"[^A-Za-z0-9._-]", "_", tables_dir.rstrip("/"))
-    return job_dir(spark, key, *parts)
-
-
 def snapshot_store(spark: SparkSession, tables_dir: str) -> SnapshotStore:
     return SnapshotStore(spark, _deployment_dir(spark, tables_dir, "snapshot"))
 
@@ -348,3 +361,16 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         _deployment_dir(spark, tables_dir, "documents"),
         REPORT_CONFIG,
     )
+
+
+# Data quality of the inputs.
+
+
+def export_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Present, missing and unparseable texts per raw export column."""
+    return quality.export_quality(raw_export(spark, tables_dir))
+
+
+def failed_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archives that yield no report rows, with the reason."""
+    return archive_failures(tables.read_table(spark, tables_dir, tables.EXPORT_ARCHIVE))

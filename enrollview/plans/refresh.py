@@ -30,9 +30,23 @@ CLEAN_SCHEMA = (
 )
 
 
-def newest_usable_archive(archives: DataFrame) -> DataFrame:
-    """At most one row (archive_name, exported_at): the archive to load."""
-    usable = archive_status(archives).filter(F.col("status") == STATUS_OK)
+# How many of the newest archives are opened first when looking for a usable
+# one; only if none of them is usable are all archives opened.
+FIRST_CANDIDATES = 8
+
+
+def newest_usable_archive(archives: DataFrame, candidates: int | None = None) -> DataFrame:
+    """At most one row (archive_name, exported_at): the archive to load.
+
+    With ``candidates``, only the newest that many archives are opened; their
+    names are chosen from the name and time columns alone, so other
+    archives' bytes are not read.
+    """
+    pool = archives
+    if candidates is not None:
+        newest = archives.select("archive_name", "exported_at").orderBy(F.desc("exported_at"), F.desc("archive_name")).limit(candidates)
+        pool = archives.join(newest.select("archive_name"), "archive_name", "left_semi")
+    usable = archive_status(pool).filter(F.col("status") == STATUS_OK)
     return usable.orderBy(F.desc("exported_at"), F.desc("archive_name")).limit(1).select("archive_name", "exported_at")
 
 
@@ -47,7 +61,7 @@ def refresh_snapshot(
     Returns the current snapshot afterwards: the new one, or the previous
     one (possibly empty) when no archive is usable.
     """
-    chosen = newest_usable_archive(archives).collect()
+    chosen = newest_usable_archive(archives, FIRST_CANDIDATES).collect() or newest_usable_archive(archives).collect()
     if not chosen:
         previous = store.read()
         return previous if previous is not None else store.spark.createDataFrame([], CLEAN_SCHEMA)

@@ -2,11 +2,14 @@
 
 A Structured Streaming ``binaryFile`` source picks up new ``.zip`` files;
 each micro-batch unpacks its archives (the same executor-side scan as the
-batch path) and appends the raw rows to a Parquet table. Progress lives in
-the checkpoint, so a restart resumes after the last committed batch. An
-archive name already present in the table is skipped, which makes a
-replayed batch, or the same archive landing twice, append nothing. Archives
-without a usable report are appended to a separate failures table.
+batch path) and writes the raw rows to the table under a folder named after
+the batch id, with overwrite. A replayed batch therefore rewrites the same
+folder instead of appending twice. A small ledger (one row per archive, also
+keyed by batch id) records which archive names were taken; an archive name
+already in the ledger from an earlier batch is skipped, so the same archive
+landing twice is ingested once. The ledger is read instead of the raw table,
+so the check costs one row per archive, not one per report line. Archives
+without a usable report go to a failures table.
 """
 
 from __future__ import annotations
@@ -16,17 +19,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from enrollview.sources.archives import RAW_SCHEMA, STATUS_OK, archive_status, binary_files_as_archives, scan_archives
-
+from enrollview.sources.archives import (
+    RAW_SCHEMA,
+    STATUS_OK,
+    STATUS_SCHEMA,
+    archive_status,
+    binary_files_as_archives,
+    scan_archives,
+)
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+LEDGER_SCHEMA = "archive_name string, batch_id bigint"
 
 
-def _existing_names(spark: SparkSession, table_path: str) -> DataFrame:
+def _ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     try:
-        return spark.read.schema(RAW_SCHEMA).parquet(table_path).select("archive_name").distinct()
+        return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
     except AnalysisException:
-        return spark.createDataFrame([], "archive_name string")
+        return spark.createDataFrame([], LEDGER_SCHEMA)
 
 
 def _one_per_name(archives: DataFrame) -> DataFrame:
@@ -35,15 +45,17 @@ def _one_per_name(archives: DataFrame) -> DataFrame:
     return archives.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1).drop("_n", "path")
 
 
-def append_batch(batch: DataFrame, table_path: str, failures_path: str) -> None:
-    """Append the raw rows of the new archives of one micro-batch."""
+def write_batch(batch: DataFrame, batch_id: int, table_path: str, ledger_path: str, failures_path: str) -> None:
+    """Write the raw rows of the new archives of one micro-batch, idempotently."""
     spark = batch.sparkSession
-    archives = _one_per_name(batch).join(_existing_names(spark, table_path), "archive_name", "left_anti")
-    archives = archives.persist()
+    taken_before = _ledger(spark, ledger_path).filter(F.col("batch_id") != batch_id).select("archive_name")
+    archives = _one_per_name(batch.select("archive_name", "exported_at", "content", "path"))
+    archives = archives.join(taken_before, "archive_name", "left_anti").persist()
     try:
-        scan_archives(archives).write.mode("append").parquet(table_path)
-        failed = archive_status(archives).filter(F.col("status") != STATUS_OK)
-        failed.write.mode("append").parquet(failures_path)
+        folder = f"batch_id={batch_id}"
+        scan_archives(archives).write.mode("overwrite").parquet(f"{table_path}/{folder}")
+        archive_status(archives).filter(F.col("status") != STATUS_OK).write.mode("overwrite").parquet(f"{failures_path}/{folder}")
+        archives.select("archive_name").write.mode("overwrite").parquet(f"{ledger_path}/{folder}")
     finally:
         archives.unpersist()
 
@@ -57,7 +69,10 @@ def start_archive_ingest(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the ingest stream; with ``available_now`` it stops when caught up."""
+    """Start the ingest stream; with ``available_now`` it stops when caught up.
+
+    The ledger lives next to the checkpoint (``<checkpoint_path>/ledger``).
+    """
     reader = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
@@ -66,11 +81,11 @@ def start_archive_ingest(
     )
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(landing_dir)
-    archives = binary_files_as_archives(files)
+    archives = binary_files_as_archives(reader.load(landing_dir))
+    ledger_path = f"{checkpoint_path.rstrip('/')}/ledger"
 
-    def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        append_batch(batch, table_path, failures_path)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, batch_id, table_path, ledger_path, failures_path)
 
     writer = archives.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -78,8 +93,16 @@ def start_archive_ingest(
 
 
 def ingested_rows(spark: SparkSession, table_path: str) -> DataFrame:
-    """The raw export table the ingest appends to."""
+    """The raw export table the ingest writes, without its batch folders."""
     try:
-        return spark.read.schema(RAW_SCHEMA).parquet(table_path)
+        return spark.read.schema(RAW_SCHEMA + ", batch_id bigint").parquet(table_path).drop("batch_id")
     except AnalysisException:
         return spark.createDataFrame([], RAW_SCHEMA)
+
+
+def failed_archives(spark: SparkSession, failures_path: str) -> DataFrame:
+    """Archives the ingest could not read a report from."""
+    try:
+        return spark.read.schema(STATUS_SCHEMA + ", batch_id bigint").parquet(failures_path).drop("batch_id")
+    except AnalysisException:
+        return spark.createDataFrame([], STATUS_SCHEMA)

@@ -120,7 +120,7 @@ def test_snapshot_refresh_keeps_previous_and_reruns_identically(spark, tmp_path)
 
 
 def test_ingest_stream_appends_each_archive_once(spark, tmp_path):
-    from enrollview.streaming.ingest import ingested_rows, start_archive_ingest
+    from enrollview.streaming.ingest import failed_archives, ingested_rows, start_archive_ingest
 
     base = tmp_path / f"ingest-{uuid.uuid4().hex[:8]}"
     landing = base / "landing"
@@ -137,7 +137,7 @@ def test_ingest_stream_appends_each_archive_once(spark, tmp_path):
 
     got = sorted((r["archive_name"], r["line_no"]) for r in ingested_rows(spark, str(base / "raw")).collect())
     assert got == [("plain.zip", 1), ("plain.zip", 2), ("quirky.zip", 1), ("quirky.zip", 2), ("quirky.zip", 3)]
-    failed = [r["archive_name"] for r in spark.read.parquet(str(base / "failed")).collect()]
+    failed = [r["archive_name"] for r in failed_archives(spark, str(base / "failed")).collect()]
     assert failed == ["failed.zip"]
 
 

@@ -206,3 +206,18 @@ def clean_enrollments(
 ) -> DataFrame:
     """The typed enrollment table every report reads (one row per raw row)."""
     return flag_active(clean_rows(raw, consumer_domains, config, row_id), config).select(*CLEAN_COLUMNS)
+
+
+def _column_view_sql(columns: str, flagged: bool = False) -> str:
+    from enrollview.functions.sqltext import CLEANED_ENROLLMENTS_SQL, CLEANED_ROWS_SQL
+
+    source = CLEANED_ENROLLMENTS_SQL if flagged else CLEANED_ROWS_SQL
+    return f"SELECT {columns} FROM ({source}) AS c"
+
+
+PARSE_TIMESTAMPS_SQL = _column_view_sql("row_id AS row_no, enrollment_date, completion_date, last_access")
+COERCE_PROGRESS_SQL = _column_view_sql("row_id AS row_no, progress")
+CLEAN_STRINGS_SQL = _column_view_sql("row_id AS row_no, status, mobile, branch, job_title")
+FLAG_INTERNAL_SQL = _column_view_sql("row_id AS row_no, is_internal")
+FLAG_ACTIVE_SQL = _column_view_sql("row_id AS row_no, username, is_active", flagged=True)
+ENRICH_COMPANY_SQL = _column_view_sql("row_id AS row_no, company_enriched")

@@ -165,3 +165,38 @@ def approx_user_segments(clean: DataFrame, lg_k: int = 12) -> DataFrame:
         est(F.col("username")).alias("total_users"),
     )
     return agg.withColumn("legacy_pct", F.coalesce(pct(F.col("legacy_users"), F.col("total_users")), F.lit(0.0)))
+
+
+def _segments_sql():
+    from enrollview.functions.sqltext import CLEANED_ROWS_SQL, py_round_sql, with_cleaned
+
+    cutover = DEFAULT_CONFIG.cutover.strftime("%Y-%m-%d %H:%M:%S")
+    activity = f"""
+SELECT username, max(last_access) AS latest_access,
+  CASE WHEN max(last_access) > TIMESTAMP '{cutover}' THEN 'active' ELSE 'legacy' END AS segment,
+  count(*) AS rows, bool_or(is_internal) AS is_internal_any
+FROM ({CLEANED_ROWS_SQL}) AS c WHERE username IS NOT NULL GROUP BY username
+"""
+    users = with_cleaned(f"""
+SELECT a AS active_users, l AS legacy_users, t AS total_users,
+  {py_round_sql("CASE WHEN t > 0 THEN CAST(l AS DOUBLE) / t * 100 END", 1)} AS legacy_pct
+FROM (SELECT count(DISTINCT username) FILTER (WHERE is_active) AS a,
+             count(DISTINCT username) FILTER (WHERE NOT is_active) AS l,
+             count(DISTINCT username) AS t FROM cleaned) x
+""")
+    summary = f"""
+SELECT count(*) AS rows, count(DISTINCT username) AS users,
+  CASE WHEN min(enrollment_date) IS NULL THEN ''
+       ELSE strftime(min(enrollment_date), '%b %Y') || ' – ' || strftime(max(enrollment_date), '%b %Y') END AS span
+FROM ({CLEANED_ROWS_SQL}) AS c
+"""
+    window = f"""
+WITH c AS ({CLEANED_ROWS_SQL}), m AS (SELECT max(enrollment_date) AS m FROM c)
+SELECT w."window", c.row_id, c.enrollment_date
+FROM c, m, (VALUES ('last24', 730), ('last90', 90)) AS w("window", days)
+WHERE m.m IS NULL OR c.enrollment_date >= m.m - w.days * INTERVAL 1 DAY
+"""
+    return activity, users, summary, window
+
+
+USER_ACTIVITY_SEGMENTS_SQL, USER_SEGMENTS_SQL, DATASET_SUMMARY_SQL, TRAILING_WINDOW_SQL = _segments_sql()

@@ -22,6 +22,7 @@ from enrollview.plans import dashboard, refresh
 from enrollview.session import job_dir
 from enrollview.sources.archives import failed_exports as archive_failures
 from enrollview.sources.archives import scan_archives
+from enrollview.sources.commits import new_attempt
 from enrollview.sources.snapshot import SnapshotStore
 
 REPORT_CONFIG = ReportConfig(as_of=periods.REPORT_DAY)
@@ -315,14 +316,14 @@ def _deployment_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
 
 
 def stored_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean the export once, write it to the shared folder and read it back.
+    """Clean the export once, write it to a new folder in the shared folder, read it back.
 
     Plans that run many reports over the same rows read this stored table
     (each report scans only its columns) instead of cleaning again, and a
     lost executor costs a re-read rather than a recomputation.
     """
-    path = _deployment_dir(spark, tables_dir, "cleaned")
-    cleaned(spark, tables_dir).write.mode("overwrite").parquet(path)
+    path = _deployment_dir(spark, tables_dir, "cleaned", new_attempt())
+    cleaned(spark, tables_dir).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

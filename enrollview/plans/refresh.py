@@ -7,7 +7,9 @@
    them as the new snapshot version. When no archive is usable, the
    previous snapshot stays current.
 3. Compute every report from the stored snapshot and write the five JSON
-   documents, replacing the previous ones as a whole.
+   documents into a new folder, then append a commit record naming it;
+   readers of the documents follow the newest record, so they switch from
+   the previous five to the new five at once and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from enrollview.functions.rules import Rule
 from enrollview.operators.cleaning import clean_enrollments
 from enrollview.plans.dashboard import result_documents
 from enrollview.sources.archives import STATUS_OK, archive_status, scan_archives
+from enrollview.sources.commits import append_commit, last_commit, new_attempt
 from enrollview.sources.snapshot import SnapshotStore, version_name
 
 CLEAN_SCHEMA = (
@@ -71,10 +74,25 @@ def refresh_snapshot(
     return store.publish(cleaned, version_name(name, exported_at))
 
 
-def write_documents(documents: DataFrame, path: str) -> DataFrame:
-    """Replace the document folder with ``documents`` and read it back."""
-    documents.coalesce(1).write.mode("overwrite").json(path)
-    return documents.sparkSession.read.schema("name string, json string").json(path)
+DOCUMENT_SCHEMA = "name string, json string"
+
+
+def write_documents(documents: DataFrame, root: str) -> DataFrame:
+    """Write ``documents`` as the new current set under ``root`` and read it back."""
+    spark = documents.sparkSession
+    attempt = new_attempt()
+    folder = f"{root.rstrip('/')}/runs/{attempt}"
+    documents.coalesce(1).write.mode("errorifexists").json(folder)
+    append_commit(spark, f"{root.rstrip('/')}/commits", attempt)
+    return spark.read.schema(DOCUMENT_SCHEMA).json(folder)
+
+
+def current_documents(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest committed set of documents under ``root``, if any."""
+    record = last_commit(spark, f"{root.rstrip('/')}/commits").first()
+    if record is None:
+        return None
+    return spark.read.schema(DOCUMENT_SCHEMA).json(f"{root.rstrip('/')}/runs/{record['attempt']}")
 
 
 def dashboard_refresh(

@@ -1,22 +1,23 @@
 """The enrollment snapshot: the cleaned table every report reads.
 
-A refresh writes the new cleaned table as a whole into its own version
-folder, named after the export it came from, and only then moves the
-``current`` pointer to it. Readers follow the pointer, so they see either the
-previous snapshot or the new one, never a half-written table. Writing the
-same export again (a rerun after a stop) rewrites the same version folder
-with the same rows. Old versions are left in place for the operator to
-expire.
+A refresh writes the new cleaned table as a whole into a new folder under
+its version (named after the export it came from) and only then appends a
+commit record naming it. Readers follow the newest record, so they see
+either the previous snapshot or the new one, never a half-written table, and
+no write ever removes a previous version. Publishing the same export again
+(a rerun after a stop) writes the same rows to a new folder and makes that
+one current. Old folders are left in place for the operator to expire.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "current"
+from enrollview.sources.commits import append_commit, last_commit, new_attempt
+
+COMMITS = "commits"
 VERSIONS = "versions"
 
 
@@ -26,30 +27,30 @@ def version_name(archive_name: str, exported_at) -> str:
 
 
 class SnapshotStore:
-    """Versioned snapshot folders under ``root`` with a ``current`` pointer."""
+    """Versioned snapshot folders under ``root`` with a commit log."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def version_path(self, version: str) -> str:
-        return f"{self.root}/{VERSIONS}/{version}"
+    def _folder(self, version: str, attempt: str) -> str:
+        return f"{self.root}/{VERSIONS}/{version}/{attempt}"
+
+    def _current(self):
+        return last_commit(self.spark, f"{self.root}/{COMMITS}").first()
 
     def current_version(self) -> str | None:
-        try:
-            row = self.spark.read.schema("version string").json(f"{self.root}/{POINTER}").first()
-        except AnalysisException:
-            return None
-        return None if row is None else row["version"]
+        record = self._current()
+        return None if record is None else record["label"]
 
     def read(self) -> DataFrame | None:
-        version = self.current_version()
-        return None if version is None else self.spark.read.parquet(self.version_path(version))
+        record = self._current()
+        return None if record is None else self.spark.read.parquet(self._folder(record["label"], record["attempt"]))
 
     def publish(self, cleaned: DataFrame, version: str) -> DataFrame:
         """Write ``cleaned`` as version ``version`` and make it current."""
-        cleaned.write.mode("overwrite").parquet(self.version_path(version))
-        self.spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").json(
-            f"{self.root}/{POINTER}"
-        )
-        return self.spark.read.parquet(self.version_path(version))
+        attempt = new_attempt()
+        folder = self._folder(version, attempt)
+        cleaned.write.mode("errorifexists").parquet(folder)
+        append_commit(self.spark, f"{self.root}/{COMMITS}", attempt, label=version)
+        return self.spark.read.parquet(folder)

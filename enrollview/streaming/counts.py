@@ -6,8 +6,11 @@ counted by audience and enrollment month in a stateful streaming
 aggregation. No watermark is set: late rows (old enrollment dates arriving
 after newer ones) still count in their own month, and the state stays small
 because it holds one entry per audience and month, not per row. Each batch
-rewrites the small result table; the checkpoint holds the counts and the
-progress, so a restart continues without counting a row twice.
+writes the whole (small) result under a new folder and then appends a
+commit record naming it; readers take the newest record, so they never see
+a half-written or missing result and no batch deletes an earlier one. The
+checkpoint holds the counts and the progress, so a restart continues
+without counting a row twice.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from enrollview.config import DEFAULT_CONFIG, ReportConfig
 from enrollview.functions.dates import month_start
+from enrollview.sources.commits import append_commit, is_committed, last_commit, new_attempt
 from enrollview.operators.cleaning import clean_rows
 
 
@@ -52,15 +56,29 @@ def start_running_counts(
     stream = spark.readStream.schema(raw_schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
     counts = enrollment_counts(stream, consumer_domains, config)
 
+    root = table_path.rstrip("/")
+
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(table_path)
+        if is_committed(spark, f"{root}/commits", epoch_id):
+            return
+        attempt = new_attempt()
+        batch.coalesce(1).write.mode("errorifexists").parquet(f"{root}/epochs/{epoch_id}/{attempt}")
+        append_commit(spark, f"{root}/commits", attempt, batch_id=epoch_id)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(on_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+COUNTS_SCHEMA = "audience string, month date, enrollments bigint, completed bigint"
+
+
 def running_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(
+    """The newest committed counts (empty before the first batch)."""
+    root = table_path.rstrip("/")
+    record = last_commit(spark, f"{root}/commits").first()
+    if record is None:
+        return spark.createDataFrame([], COUNTS_SCHEMA)
+    return spark.read.parquet(f"{root}/epochs/{record['batch_id']}/{record['attempt']}").select(
         "audience", "month", F.col("enrollments").cast("bigint"), F.col("completed").cast("bigint")
     )

@@ -2,14 +2,21 @@
 
 A Structured Streaming ``binaryFile`` source picks up new ``.zip`` files;
 each micro-batch unpacks its archives (the same executor-side scan as the
-batch path) and writes the raw rows to the table under a folder named after
-the batch id, with overwrite. A replayed batch therefore rewrites the same
-folder instead of appending twice. A small ledger (one row per archive, also
-keyed by batch id) records which archive names were taken; an archive name
-already in the ledger from an earlier batch is skipped, so the same archive
-landing twice is ingested once. The ledger is read instead of the raw table,
-so the check costs one row per archive, not one per report line. Archives
-without a usable report go to a failures table.
+batch path). Everything the ingest writes lives under one output folder:
+
+- ``rows``: the raw report rows, one folder per batch and attempt;
+- ``failures``: archives without a usable report, with the reason;
+- ``archives``: the ledger, one row per archive name taken;
+- ``commits``: one record per finished batch, naming its attempt.
+
+A batch writes its three folders under a fresh attempt and only then
+appends its commit record, so readers (which keep only committed attempts)
+never see a half-written batch, and nothing is ever overwritten or deleted.
+A batch replayed after a restart finds its record and is skipped; one that
+had not been recorded writes a new attempt, and the unrecorded one stays
+invisible. An archive name already in the committed ledger is skipped, so
+the same archive landing twice is ingested once; the check reads the
+ledger, one row per archive, not the rows table.
 """
 
 from __future__ import annotations
@@ -27,16 +34,19 @@ from enrollview.sources.archives import (
     binary_files_as_archives,
     scan_archives,
 )
+from enrollview.sources.commits import append_commit, committed_rows, is_committed, new_attempt, read_commits
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-LEDGER_SCHEMA = "archive_name string, batch_id bigint"
+BATCH_COLUMNS = ", batch_id bigint, attempt string"
 
 
-def _ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
+def _committed(spark: SparkSession, output_dir: str, part: str, schema: str) -> DataFrame:
+    """The committed attempts' rows of one part of the output."""
     try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
+        rows = spark.read.schema(schema + BATCH_COLUMNS).parquet(f"{output_dir}/{part}")
     except AnalysisException:
-        return spark.createDataFrame([], LEDGER_SCHEMA)
+        rows = spark.createDataFrame([], schema + BATCH_COLUMNS)
+    return committed_rows(rows, read_commits(spark, f"{output_dir}/commits"))
 
 
 def _one_per_name(archives: DataFrame) -> DataFrame:
@@ -45,17 +55,23 @@ def _one_per_name(archives: DataFrame) -> DataFrame:
     return archives.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1).drop("_n", "path")
 
 
-def write_batch(batch: DataFrame, batch_id: int, table_path: str, ledger_path: str, failures_path: str) -> None:
-    """Write the raw rows of the new archives of one micro-batch, idempotently."""
+def write_batch(batch: DataFrame, batch_id: int, output_dir: str) -> None:
+    """Write the raw rows of the new archives of one micro-batch, exactly once."""
     spark = batch.sparkSession
-    taken_before = _ledger(spark, ledger_path).filter(F.col("batch_id") != batch_id).select("archive_name")
+    output_dir = output_dir.rstrip("/")
+    if is_committed(spark, f"{output_dir}/commits", batch_id):
+        return
+    taken_before = _committed(spark, output_dir, "archives", "archive_name string").select("archive_name")
     archives = _one_per_name(batch.select("archive_name", "exported_at", "content", "path"))
     archives = archives.join(taken_before, "archive_name", "left_anti").persist()
     try:
-        folder = f"batch_id={batch_id}"
-        scan_archives(archives).write.mode("overwrite").parquet(f"{table_path}/{folder}")
-        archive_status(archives).filter(F.col("status") != STATUS_OK).write.mode("overwrite").parquet(f"{failures_path}/{folder}")
-        archives.select("archive_name").write.mode("overwrite").parquet(f"{ledger_path}/{folder}")
+        attempt = new_attempt()
+        folder = f"batch_id={batch_id}/attempt={attempt}"
+        scan_archives(archives).write.mode("errorifexists").parquet(f"{output_dir}/rows/{folder}")
+        failures = archive_status(archives).filter(F.col("status") != STATUS_OK)
+        failures.write.mode("errorifexists").parquet(f"{output_dir}/failures/{folder}")
+        archives.select("archive_name").write.mode("errorifexists").parquet(f"{output_dir}/archives/{folder}")
+        append_commit(spark, f"{output_dir}/commits", attempt, batch_id=batch_id)
     finally:
         archives.unpersist()
 
@@ -63,16 +79,12 @@ def write_batch(batch: DataFrame, batch_id: int, table_path: str, ledger_path: s
 def start_archive_ingest(
     spark: SparkSession,
     landing_dir: str,
-    table_path: str,
-    failures_path: str,
+    output_dir: str,
     checkpoint_path: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the ingest stream; with ``available_now`` it stops when caught up.
-
-    The ledger lives next to the checkpoint (``<checkpoint_path>/ledger``).
-    """
+    """Start the ingest stream; with ``available_now`` it stops when caught up."""
     reader = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
@@ -82,27 +94,20 @@ def start_archive_ingest(
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     archives = binary_files_as_archives(reader.load(landing_dir))
-    ledger_path = f"{checkpoint_path.rstrip('/')}/ledger"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, table_path, ledger_path, failures_path)
+        write_batch(batch, batch_id, output_dir)
 
     writer = archives.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def ingested_rows(spark: SparkSession, table_path: str) -> DataFrame:
-    """The raw export table the ingest writes, without its batch folders."""
-    try:
-        return spark.read.schema(RAW_SCHEMA + ", batch_id bigint").parquet(table_path).drop("batch_id")
-    except AnalysisException:
-        return spark.createDataFrame([], RAW_SCHEMA)
+def ingested_rows(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The raw export rows of every committed batch."""
+    return _committed(spark, output_dir.rstrip("/"), "rows", RAW_SCHEMA).drop("batch_id", "attempt")
 
 
-def failed_archives(spark: SparkSession, failures_path: str) -> DataFrame:
+def failed_archives(spark: SparkSession, output_dir: str) -> DataFrame:
     """Archives the ingest could not read a report from."""
-    try:
-        return spark.read.schema(STATUS_SCHEMA + ", batch_id bigint").parquet(failures_path).drop("batch_id")
-    except AnalysisException:
-        return spark.createDataFrame([], STATUS_SCHEMA)
+    return _committed(spark, output_dir.rstrip("/"), "failures", STATUS_SCHEMA).drop("batch_id", "attempt")

@@ -127,7 +127,7 @@ def test_ingest_stream_appends_each_archive_once(spark, tmp_path):
     (landing / "one").mkdir(parents=True)
     (landing / "one" / "plain.zip").write_bytes(_zip([("report.csv", PLAIN)]))
     (landing / "one" / "failed.zip").write_bytes(_zip([("README.txt", b"no rows")]))
-    args = (str(landing), str(base / "raw"), str(base / "failed"), str(base / "checkpoint"))
+    args = (str(landing), str(base / "ingested"), str(base / "checkpoint"))
     start_archive_ingest(spark, *args).awaitTermination()
 
     (landing / "two").mkdir()
@@ -135,9 +135,9 @@ def test_ingest_stream_appends_each_archive_once(spark, tmp_path):
     (landing / "two" / "plain.zip").write_bytes(_zip([("report.csv", PLAIN)]))
     start_archive_ingest(spark, *args).awaitTermination()
 
-    got = sorted((r["archive_name"], r["line_no"]) for r in ingested_rows(spark, str(base / "raw")).collect())
+    got = sorted((r["archive_name"], r["line_no"]) for r in ingested_rows(spark, str(base / "ingested")).collect())
     assert got == [("plain.zip", 1), ("plain.zip", 2), ("quirky.zip", 1), ("quirky.zip", 2), ("quirky.zip", 3)]
-    failed = [r["archive_name"] for r in failed_archives(spark, str(base / "failed")).collect()]
+    failed = [r["archive_name"] for r in failed_archives(spark, str(base / "ingested")).collect()]
     assert failed == ["failed.zip"]
 
 
@@ -196,3 +196,35 @@ def test_executor_functions_run_without_the_package(tmp_path):
     run = subprocess.run([sys.executable, "-c", code], cwd=str(tmp_path), env=env, capture_output=True, text=True, timeout=120)
     assert run.returncode == 0, run.stderr
     assert run.stdout.strip() == "2"
+
+
+def test_unrecorded_attempts_stay_invisible_and_recorded_batches_are_skipped(spark, tmp_path):
+    from enrollview.sources.archives import binary_files_as_archives
+    from enrollview.sources.commits import read_commits
+    from enrollview.streaming.ingest import ingested_rows, write_batch
+
+    out = str(tmp_path / "ingested")
+    # A batch whose attempt was written but never recorded, as after a crash.
+    spark.createDataFrame([("ghost.zip", 9)], "archive_name string, line_no bigint").write.parquet(
+        f"{out}/rows/batch_id=0/attempt=astale"
+    )
+    files = spark.createDataFrame(
+        [("/landing/plain.zip", dt.datetime(2025, 12, 1), 1, _zip([("r.csv", PLAIN)]))],
+        "path string, modificationTime timestamp, length bigint, content binary",
+    )
+    batch = binary_files_as_archives(files)
+    write_batch(batch, 0, out)
+    write_batch(batch, 0, out)  # the same batch replayed after its record
+    got = sorted((r["archive_name"], r["line_no"]) for r in ingested_rows(spark, out).collect())
+    assert got == [("plain.zip", 1), ("plain.zip", 2)]
+    assert read_commits(spark, f"{out}/commits").count() == 1
+
+
+def test_documents_switch_as_a_whole(spark, tmp_path):
+    from enrollview.plans.refresh import current_documents, write_documents
+
+    root = str(tmp_path / "documents")
+    assert current_documents(spark, root) is None
+    write_documents(spark.createDataFrame([("a", "{}"), ("b", "[]")], "name string, json string"), root)
+    write_documents(spark.createDataFrame([("a", '{"x":1}')], "name string, json string"), root)
+    assert sorted(map(tuple, current_documents(spark, root).collect())) == [("a", '{"x":1}')]

@@ -25,6 +25,7 @@ from enrollview.functions.numbers import pct, ratio, round_decimal, round_half_e
 from enrollview.functions.text import strip
 from enrollview.operators.ranking import top_k
 from enrollview.operators.segments import explode_windows, latest_enrollment
+from enrollview.session import materialize
 
 def completed() -> Column:
     return F.col("status") == "Completed"
@@ -238,8 +239,12 @@ def _ranked_list(df: DataFrame, fields: list[str]) -> DataFrame:
 
 
 def company_windows(clean: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The whole company view, one row per window, rankings as sorted arrays."""
-    metrics = company_metrics(clean, config)
+    """The whole company view, one row per window, rankings as sorted arrays.
+
+    The per-company aggregate feeds a dozen rankings and totals, so it is
+    computed once (a job runs here) and stored in the checkpoint folder.
+    """
+    metrics = materialize(company_metrics(clean, config))
     view = company_totals(metrics, config)
     lists = {
         "by_users": _ranked_list(companies_by_users(metrics, config), ["company", "users", "rate"]),

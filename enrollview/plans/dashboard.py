@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from enrollview.config import DEFAULT_CONFIG, ReportConfig
 from enrollview.functions.rules import Rule
 from enrollview.operators import anomalies, companies, kpis, periods, profiles, ranking, segments, timeseries
+from enrollview.session import materialize
 
 DOCUMENT_NAMES = ("DS", "META", "ZP", "CO", "CMP")
 
@@ -88,7 +89,7 @@ def segment_dashboard(
         ["departments", "dept_monthly", "top_courses"],
     )
 
-    prof = profiles.user_profiles(clean, title_rules, config)
+    prof = materialize(profiles.user_profiles(clean, title_rules, config))
     profile = _or_empty(
         _section(
             kpis.profile_kpis(clean),

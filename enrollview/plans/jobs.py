@@ -19,7 +19,7 @@ from enrollview.functions.rules import load_domains, load_rules
 from enrollview.operators import anomalies, cleaning, companies, kpis, periods, profiles, quality, ranking, segments, timeseries
 from enrollview.sources import tables
 from enrollview.plans import dashboard, refresh
-from enrollview.session import job_dir
+from enrollview.session import job_dir, materialize
 from enrollview.sources.archives import failed_exports as archive_failures
 from enrollview.sources.archives import scan_archives
 from enrollview.sources.commits import new_attempt
@@ -272,7 +272,7 @@ def top5_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def company_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return companies.company_insights(_metrics(spark, tables_dir))
+    return companies.company_insights(materialize(_metrics(spark, tables_dir)))
 
 
 def company_windows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -31,3 +31,15 @@ def shared_dir(spark: SparkSession) -> str:
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "enrollview", *parts])
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    For small intermediate results that several reports of one plan read
+    (per-company or per-learner aggregates): the reports scan the stored rows
+    instead of each recomputing them from the enrollment table, and lineage
+    is cut there, so a lost executor costs a re-read, not a recomputation.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

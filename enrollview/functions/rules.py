@@ -1,8 +1,8 @@
 """Ordered keyword rules compiled into native ``CASE WHEN`` expressions.
 
 A rule table has one row per (rule_order, label, keyword). The first rule, by
-``rule_order``, with a keyword that occurs in the text as a literal substring
-assigns its label. Rule tables are configuration: they have a few dozen rows
+``rule_order`` and then label, with a keyword that occurs in the text as a
+literal substring assigns its label. Rule tables are configuration: they have a few dozen rows
 and do not grow with the data, so they are read once on the Spark driver and
 turned into an expression that runs inside whole-stage code generation. A
 guard refuses tables too large to be configuration.
@@ -28,13 +28,17 @@ class Rule:
 
 
 def rules_from_rows(rows: Iterable[tuple[int, str, str]]) -> tuple[Rule, ...]:
-    """Group (rule_order, label, keyword) rows into ordered rules."""
-    by_order: dict[int, tuple[str, list[str]]] = {}
+    """Group (rule_order, label, keyword) rows into ordered rules.
+
+    One rule per (rule_order, label); two labels sharing an order are tried
+    in label order, so the result never depends on row order.
+    """
+    by_key: dict[tuple[int, str], list[str]] = {}
     for order, label, keyword in rows:
-        entry = by_order.setdefault(int(order), (label, []))
-        if keyword not in entry[1]:
-            entry[1].append(keyword)
-    return tuple(Rule(o, by_order[o][0], tuple(by_order[o][1])) for o in sorted(by_order))
+        keywords = by_key.setdefault((int(order), label), [])
+        if keyword not in keywords:
+            keywords.append(keyword)
+    return tuple(Rule(o, label, tuple(by_key[(o, label)])) for o, label in sorted(by_key))
 
 
 def load_rules(rule_table: DataFrame) -> tuple[Rule, ...]:
@@ -42,7 +46,7 @@ def load_rules(rule_table: DataFrame) -> tuple[Rule, ...]:
     rows = (
         rule_table.select("rule_order", "label", "keyword")
         .dropDuplicates()
-        .orderBy("rule_order", "keyword")
+        .orderBy("rule_order", "label", "keyword")
         .limit(MAX_RULE_ROWS + 1)
         .collect()
     )

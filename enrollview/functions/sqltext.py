@@ -103,14 +103,14 @@ def title_group_sql(title: str) -> str:
     t = strip_sql(f"lower(coalesce({title}, ''))")
     return (
         f"CASE WHEN {t} IN ('', 'nan', 'none') THEN 'Not Specified' ELSE coalesce("
-        f"(SELECT arg_min(tr.label, tr.rule_order) FROM title_rules tr WHERE contains({t}, tr.keyword)), 'Other') END"
+        f"(SELECT arg_min(tr.label, (tr.rule_order, tr.label)) FROM title_rules tr WHERE contains({t}, tr.keyword)), 'Other') END"
     )
 
 
 def dept_sql(email: str) -> str:
     local = f"lower(split_part({email}, '@', 1))"
     return (
-        f"coalesce((SELECT arg_min(dr.label, dr.rule_order) FROM dept_rules dr WHERE contains({local}, dr.keyword)), "
+        f"coalesce((SELECT arg_min(dr.label, (dr.rule_order, dr.label)) FROM dept_rules dr WHERE contains({local}, dr.keyword)), "
         f"{quote(DEFAULT_CONFIG.department_fallback)})"
     )
 

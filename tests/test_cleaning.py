@@ -174,3 +174,14 @@ def test_missing_optional_columns_get_defaults(spark):
     raw = spark.createDataFrame([(1, "u1", "u1@x.example", "C", "2024-01-01")], "row_no bigint, username string, email string, course_title string, enrollment_date string")
     r = clean_enrollments(raw, DOMAINS).first()
     assert (r["status"], r["mobile"], r["branch"], r["progress"], r["job_title"]) == ("", "NO", "Unspecified", 0.0, "")
+
+
+def test_rules_sharing_an_order_keep_their_own_labels(spark):
+    table = spark.createDataFrame(
+        [(1, "Beta", "ops"), (1, "Alpha", "dev"), (1, "Alpha", "dev"), (2, "Gamma", "ops"), (3, "Delta", "qa")],
+        "rule_order int, label string, keyword string",
+    )
+    rules = load_rules(table)
+    titles = spark.createDataFrame([("DevOps",), ("ops lead",), ("dev",), ("QA",), ("sales",)], "job_title string")
+    got = dict(map(tuple, with_title_group(titles, "job_title", rules).collect()))
+    assert got == {"DevOps": "Alpha", "ops lead": "Beta", "dev": "Alpha", "QA": "Delta", "sales": "Other"}

@@ -125,8 +125,13 @@ def _blank_placeholder(c):
 
 
 def top_users(profiles: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Top learners by completions; ties go to the learner seen first."""
-    ranked = top_k(fan_out(profiles), ["segment"], [F.desc("completions"), F.asc("first_row_id")], config.top_users)
+    """Top learners by completions; ties go to the learner seen first.
+
+    Row ids may repeat in an export, so learners sharing a first row id are
+    ordered by username.
+    """
+    order = [F.desc("completions"), F.asc("first_row_id"), F.asc("username")]
+    ranked = top_k(fan_out(profiles), ["segment"], order, config.top_users)
     return ranked.select(
         "segment",
         "rank",
@@ -144,7 +149,8 @@ profiles AS (
          enrollments, completions, is_active
   FROM (
     SELECT username, min(row_id) AS first_row_id,
-      arg_min(company_enriched, row_id) AS company, arg_min(job_title, row_id) AS job_title,
+      arg_min(company_enriched, (row_id, company_enriched, job_title)) AS company,
+      arg_min(job_title, (row_id, company_enriched, job_title)) AS job_title,
       count(*) AS enrollments, count(*) FILTER (WHERE status = 'Completed') AS completions,
       bool_or(is_active) AS is_active
     FROM cleaned WHERE NOT is_internal AND username IS NOT NULL GROUP BY username) p
@@ -179,7 +185,7 @@ SELECT segment, rank, username,
   CASE WHEN company IN ('nan', 'None') THEN '' ELSE company END AS company,
   CASE WHEN job_title IN ('nan', 'None') THEN '' ELSE job_title END AS job_title,
   completions, enrollments
-FROM (SELECT *, CAST(row_number() OVER (PARTITION BY segment ORDER BY completions DESC, first_row_id ASC) AS BIGINT) AS rank
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY segment ORDER BY completions DESC, first_row_id ASC, username ASC) AS BIGINT) AS rank
       FROM pseg) t
 WHERE rank <= {DEFAULT_CONFIG.top_users}
 """)

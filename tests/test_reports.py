@@ -105,6 +105,19 @@ def test_top_users_ties_go_to_first_appearance_and_skip_missing_usernames(spark,
     assert (top[2]["completions"], top[2]["job_title"]) == (0, "")
 
 
+def test_repeated_row_ids_rank_learners_by_name(spark, title_rules):
+    # The same row number delivered twice, once per learner, as a repeated export page would.
+    rows = [
+        dict(row_no=7, username="zed", email="z@x.example", enrollment_status="Completed", user_last_access=LEGACY),
+        dict(row_no=7, username="amy", email="a@x.example", enrollment_status="Completed", user_last_access=LEGACY),
+        dict(row_no=7, username="amy", email="a@x.example", company_name="Beta", user_last_access=LEGACY),
+    ]
+    prof = profiles.user_profiles(_clean(spark, rows), title_rules)
+    top = sorted((r for r in profiles.top_users(prof).collect() if r["segment"] == "all"), key=lambda r: r["rank"])
+    assert [r["username"] for r in top] == ["amy", "zed"]
+    assert top[0]["company"] == "Beta"
+
+
 def test_bulk_learners_need_five_idle_rows(spark):
     rows = learner("four", 4, enrollment_status="Enrolled", progress_pct="0") + learner(
         "five", 5, enrollment_status="Enrolled", progress_pct="0", enrollment_date="2024-05-12 10:00:00"

@@ -5,11 +5,15 @@ texts and turns unparseable dates and numbers into null or zero. This report
 counts, per raw column, how many texts were present, how many were missing
 and, for the date and progress columns, how many were present but could not
 be parsed. One aggregation over the rows, unpivoted with ``inline``.
+
+A second report lists export row numbers delivered more than once (a page
+of the export repeated, or rows numbered twice), with how many copies and
+how many different contents they carry.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from enrollview.config import DEFAULT_CONFIG, RAW_COLUMNS, ReportConfig
@@ -68,3 +72,43 @@ def _quality_sql() -> str:
 
 
 EXPORT_QUALITY_SQL = _quality_sql()
+
+
+def content_hash(raw: DataFrame) -> Column:
+    """A 64-bit hash of every raw text and whether it is null.
+
+    The null flags keep a value from hashing alike in different columns
+    (the hash skips nulls); contents that differ collide with a chance of
+    about one in 2^64 per pair.
+    """
+    parts = []
+    for c in RAW_COLUMNS:
+        parts += [F.col(c), F.col(c).isNull()]
+    return F.xxhash64(*parts)
+
+
+def repeated_rows(raw: DataFrame) -> DataFrame:
+    """Row numbers that occur more than once: copies and distinct contents.
+
+    One aggregation by ``row_no``; the distinct count is planned as a
+    shuffle on (row_no, hash) after map-side combining, so a row number
+    repeated across a large part of the export is spread over many tasks.
+    """
+    r = with_raw_defaults(raw)
+    agg = r.groupBy("row_no").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_distinct(content_hash(r)).alias("variants"),
+    )
+    return agg.filter(F.col("copies") > 1).select(
+        F.col("row_no").cast("bigint").alias("row_no"),
+        F.col("copies").cast("bigint").alias("copies"),
+        F.col("variants").cast("bigint").alias("variants"),
+    )
+
+
+REPEATED_ROWS_SQL = (
+    "SELECT CAST(row_no AS BIGINT) AS row_no, count(*) AS copies, "
+    f"count(DISTINCT ({', '.join(RAW_COLUMNS)})) AS variants "
+    "FROM enrollment_export GROUP BY row_no HAVING count(*) > 1"
+)
+

@@ -372,6 +372,11 @@ def export_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.export_quality(raw_export(spark, tables_dir))
 
 
+def repeated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export row numbers delivered more than once, with copies and contents."""
+    return quality.repeated_rows(raw_export(spark, tables_dir))
+
+
 def failed_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archives that yield no report rows, with the reason."""
     return archive_failures(tables.read_table(spark, tables_dir, tables.EXPORT_ARCHIVE))

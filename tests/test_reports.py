@@ -233,3 +233,18 @@ def test_insights_keep_order_and_skip_missing_facts(spark):
     leader = [r for r in ins if r["window"] == "all" and r["ord"] == 1][0]
     assert (leader["subject"], leader["value"], leader["value2"]) == ("B", 6.0, 6.0)
     assert all("<" not in r["sentence"] for r in ins)
+
+
+def test_repeated_rows_count_copies_and_distinct_contents(spark):
+    from enrollview.operators.quality import repeated_rows
+
+    rows = [
+        dict(row_no=1, username="a", email="a@x.example"),
+        dict(row_no=1, username="a", email="a@x.example"),
+        dict(row_no=2, username="b", branch_name="North"),
+        dict(row_no=2, username="b", job_title="North"),
+        dict(row_no=2, username="b", branch_name="North"),
+        dict(row_no=3, username="c"),
+    ]
+    got = sorted(map(tuple, repeated_rows(raw_rows(spark, rows)).collect()))
+    assert got == [(1, 2, 1), (2, 3, 2)]

@@ -4,8 +4,8 @@
    latest download first, ties to the greatest name). Only the member list
    and header line of each archive are read for this.
 2. Unpack that archive, clean its rows (row id = record number) and publish
-   them as the new snapshot version. When no archive is usable, the
-   previous snapshot stays current.
+   them as the new snapshot version. When no archive is usable, or the
+   newest one is already the current version, the current snapshot stays.
 3. Compute every report from the stored snapshot and write the five JSON
    documents into a new folder, then append a commit record naming it;
    readers of the documents follow the newest record, so they switch from
@@ -62,16 +62,20 @@ def refresh_snapshot(
     """Replace the snapshot with the cleaned rows of the newest usable archive.
 
     Returns the current snapshot afterwards: the new one, or the previous
-    one (possibly empty) when no archive is usable.
+    one (possibly empty) when no archive is usable. When the newest usable
+    archive is the one already published, nothing is unpacked or written.
     """
     chosen = newest_usable_archive(archives, FIRST_CANDIDATES).collect() or newest_usable_archive(archives).collect()
     if not chosen:
         previous = store.read()
         return previous if previous is not None else store.spark.createDataFrame([], CLEAN_SCHEMA)
     name, exported_at = chosen[0]["archive_name"], chosen[0]["exported_at"]
+    version = version_name(name, exported_at)
+    if store.current_version() == version:
+        return store.read()
     rows = scan_archives(archives.filter(F.col("archive_name") == name))
     cleaned = clean_enrollments(rows, consumer_domains, config, row_id="line_no")
-    return store.publish(cleaned, version_name(name, exported_at))
+    return store.publish(cleaned, version)
 
 
 DOCUMENT_SCHEMA = "name string, json string"

@@ -5,8 +5,9 @@ its version (named after the export it came from) and only then appends a
 commit record naming it. Readers follow the newest record, so they see
 either the previous snapshot or the new one, never a half-written table, and
 no write ever removes a previous version. Publishing the same export again
-(a rerun after a stop) writes the same rows to a new folder and makes that
-one current. Old folders are left in place for the operator to expire.
+writes the same rows to a new folder and makes that one current (a refresh
+skips this when the export is already current). Old folders are left in
+place for the operator to expire.
 """
 
 from __future__ import annotations

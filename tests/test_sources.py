@@ -13,6 +13,7 @@ import pytest
 from enrollview.config import EXPORT_HEADERS, RAW_COLUMNS
 from enrollview.plans.refresh import refresh_snapshot
 from enrollview.sources.archives import archive_status, scan_archives
+from enrollview.sources.commits import read_commits
 from enrollview.sources.csv_files import csv_scan
 from enrollview.sources.snapshot import SnapshotStore
 
@@ -112,6 +113,7 @@ def test_snapshot_refresh_keeps_previous_and_reruns_identically(spark, tmp_path)
     assert [r[0] for r in first] == [1, 2, 3]
     again = sorted(map(tuple, refresh_snapshot(good, (), store).collect()))
     assert again == first
+    assert read_commits(spark, str(tmp_path / "snapshot" / "commits")).count() == 1
 
     failed_only = _archives(spark, [("failed.zip", _zip([("x.txt", b"-")]))])
     kept = sorted(map(tuple, refresh_snapshot(failed_only, (), store).collect()))
@@ -200,7 +202,6 @@ def test_executor_functions_run_without_the_package(tmp_path):
 
 def test_unrecorded_attempts_stay_invisible_and_recorded_batches_are_skipped(spark, tmp_path):
     from enrollview.sources.archives import binary_files_as_archives
-    from enrollview.sources.commits import read_commits
     from enrollview.streaming.ingest import ingested_rows, write_batch
 
     out = str(tmp_path / "ingested")

@@ -31,14 +31,19 @@ _SMOOTHING = 1.0
 _REMEMBERED = 500_000
 
 
+def _has_letter(word: str) -> bool:
+    """False for runs of other number signs, such as a raised 2."""
+    return any(c.isalpha() for c in word)
+
+
 def _ngrams(word: str, size: int) -> list[str]:
     marked = f"^{word}$"
     return [marked[i : i + size] for i in range(len(marked) - size + 1)]
 
 
-def _favour(counts: dict[str, np.ndarray]) -> tuple[dict[str, int], np.ndarray]:
+def _favour(counts: dict[str, np.ndarray], n_languages: int) -> tuple[dict[str, int], np.ndarray]:
     """Row numbers and the log share that each language has in a key's relative frequency."""
-    table = np.array(list(counts.values()), np.float64).reshape(len(counts), -1)
+    table = np.array(list(counts.values()), np.float64).reshape(len(counts), n_languages)
     rates = table / np.maximum(table.sum(0), 1) * 1e6 + _SMOOTHING
     return {key: i for i, key in enumerate(counts)}, np.log(rates / rates.sum(1, keepdims=True))
 
@@ -56,8 +61,8 @@ class LanguageModel:
             for size in range(1, LONGEST_NGRAM + 1):
                 for ngram in _ngrams(word, size):
                     ngrams[size - 1][ngram][column[lang]] += n
-        self.words, self.word_scores = _favour(words)
-        self.ngrams = [_favour(x) for x in ngrams]
+        self.words, self.word_scores = _favour(words, len(column))
+        self.ngrams = [_favour(x, len(column)) for x in ngrams]
 
     def unseen(self, word: str) -> np.ndarray:
         """Scores of a word by the longest n-grams that are known."""
@@ -79,7 +84,7 @@ class _Scorer(dict):
 
     def __missing__(self, word: str) -> int:
         row = -1
-        if any(c.isalpha() for c in word):
+        if _has_letter(word):
             row = len(self)
             self.scores[row] = self.model.unseen(word)
         self[word] = row
@@ -108,6 +113,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
             counts.update((lang, word) for word in _WORD.findall(text.lower()))
+        counts = Counter({key: n for key, n in counts.items() if _has_letter(key[1])})
         langs, words = zip(*counts) if counts else ((), ())
         yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(words, pa.string()), pa.array(list(counts.values()), pa.int64())], ["lang", "word", "n"])
 

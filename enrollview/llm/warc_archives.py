@@ -32,6 +32,7 @@ MIN_REVISIT_BYTES = 1000
 ARCHIVE_BYTES = 1 << 30
 #: Whole records are fetched in ranges of about this many bytes.
 RANGE_BYTES = 4 << 20
+RANGES_PER_TASK = 3
 _COMPRESSION = 3
 
 
@@ -207,7 +208,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
     """
     ranges = stored(archives.select("archive").mapInArrow(_ranges, "archive string, at long, lengths array<long>"), "ranges")
     schema = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
-    return ranges.repartition("archive", "at").mapInArrow(_read_ranges, schema)
+    n_tasks = max(1, ranges.count() // RANGES_PER_TASK)
+    return ranges.repartition(n_tasks, "archive", "at").mapInArrow(_read_ranges, schema)
 
 
 def archive_folder(spark: SparkSession) -> str:

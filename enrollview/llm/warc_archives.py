@@ -89,9 +89,11 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     sized = pages.select("page_id", "url", payload.alias("payload"))
     sized = sized.withColumns({"size": F.octet_length("payload").cast("long"), "digest": F.sha1("payload")})
     repeated = sized.filter(F.col("size") >= MIN_REVISIT_BYTES).groupBy(F.col("digest").alias("same")).agg(F.max("page_id").alias("kept"), F.count("*").alias("n"))
+    # Stored first, so that Spark knows its size before it decides whether payloads need a shuffle.
+    repeated = stored(repeated.filter("n > 1").drop("n"), "repeated-pages")
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("kept")), F.col("kept"))
     records = (
-        sized.join(repeated.filter("n > 1").drop("n"), F.col("digest") == F.col("same"), "left")
+        sized.join(repeated, F.col("digest") == F.col("same"), "left")
         .withColumn("refers_to", refers_to)
         .select("page_id", "url", F.when(F.col("refers_to").isNull(), F.col("payload")).alias("payload"), "size", "digest", "refers_to")
     )

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from enrollview.llm.store import stored
 from enrollview.llm.url_filter import with_host_and_path
 
 _TOKEN = re.compile(
@@ -169,5 +170,6 @@ def main_texts(pages: DataFrame) -> DataFrame:
     pages = with_host_and_path(pages.select("page_id", "url", "html"))
     votes = pages.filter("host != '' AND html IS NOT NULL").select("host", _vote("html").alias("path")).groupBy("host", "path").count()
     winners = votes.filter("path != ''").groupBy(F.col("host").alias("of_host")).agg(F.max(F.struct("count", "path"))["path"].alias("winner"))
-    read = pages.join(winners, F.col("host") == F.col("of_host"), "left").withColumn("text", _read_at("html", "winner"))
+    # Stored first, so that Spark knows its size before it decides whether pages need a shuffle.
+    read = pages.join(stored(winners, "host-paths"), F.col("host") == F.col("of_host"), "left").withColumn("text", _read_at("html", "winner"))
     return read.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))

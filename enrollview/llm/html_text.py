@@ -169,7 +169,9 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """
     pages = with_host_and_path(pages.select("page_id", "url", "html"))
     votes = pages.filter("host != '' AND html IS NOT NULL").select("host", _vote("html").alias("path")).groupBy("host", "path").count()
-    winners = votes.filter("path != ''").groupBy(F.col("host").alias("of_host")).agg(F.max(F.struct("count", "path"))["path"].alias("winner"))
+    # A condition on the path would move below the count and read every page twice.
+    most = F.max(F.struct(F.when(F.col("path") != "", F.col("count")).alias("votes"), "path"))
+    winners = votes.groupBy(F.col("host").alias("of_host")).agg(most["path"].alias("winner"))
     # Stored first, so that Spark knows its size before it decides whether pages need a shuffle.
     read = pages.join(stored(winners, "host-paths"), F.col("host") == F.col("of_host"), "left").withColumn("text", _read_at("html", "winner"))
     return read.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))

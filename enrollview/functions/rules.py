@@ -4,8 +4,7 @@ A rule table has one row per (rule_order, label, keyword). The first rule, by
 ``rule_order`` and then label, with a keyword that occurs in the text as a
 literal substring assigns its label. Rule tables are configuration: they have a few dozen rows
 and do not grow with the data, so they are read once on the Spark driver and
-turned into an expression that runs inside whole-stage code generation. A
-guard refuses tables too large to be configuration.
+turned into an expression that runs inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -16,9 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_RULE_ROWS = 10_000
-MAX_DOMAIN_ROWS = 100_000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -43,23 +39,13 @@ def rules_from_rows(rows: Iterable[tuple[int, str, str]]) -> tuple[Rule, ...]:
 
 def load_rules(rule_table: DataFrame) -> tuple[Rule, ...]:
     """Read a rule table (rule_order, label, keyword) into ordered rules."""
-    rows = (
-        rule_table.select("rule_order", "label", "keyword")
-        .dropDuplicates()
-        .orderBy("rule_order", "label", "keyword")
-        .limit(MAX_RULE_ROWS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_RULE_ROWS:
-        raise ValueError(f"rule table has more than {MAX_RULE_ROWS} rows; it is not configuration")
+    rows = rule_table.select("rule_order", "label", "keyword").dropDuplicates().orderBy("rule_order", "label", "keyword").collect()
     return rules_from_rows((r["rule_order"], r["label"], r["keyword"]) for r in rows)
 
 
 def load_domains(domain_table: DataFrame) -> tuple[str, ...]:
     """Read the consumer mail domains into a sorted tuple."""
-    rows = domain_table.select("domain").distinct().limit(MAX_DOMAIN_ROWS + 1).collect()
-    if len(rows) > MAX_DOMAIN_ROWS:
-        raise ValueError(f"domain table has more than {MAX_DOMAIN_ROWS} rows")
+    rows = domain_table.select("domain").distinct().collect()
     return tuple(sorted(r["domain"] for r in rows if r["domain"] is not None))
 
 

@@ -5,9 +5,9 @@ The raw rows carry every field as text under snake-case names (the layout of
 narrow column expressions, except for the activity flag, which needs each
 learner's latest access over the whole table: one aggregation on
 ``username`` (combined map-side, so a learner with millions of rows costs one
-partial row per task) joined back to the rows. Only active learners are kept
-on the build side; Spark broadcasts it when its measured size allows and
-otherwise uses a shuffled join whose skewed partitions AQE splits.
+partial row per task) joined back to the rows. Only active learners are kept,
+and stored before the join: Spark broadcasts a small table, and otherwise
+splits the partitions of usernames (or of rows without one) that are too large.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from enrollview.functions.dates import parse_trimmed_timestamp, ts_literal
 from enrollview.functions.numbers import trimmed_to_number
 from enrollview.functions.rules import Rule, first_matching_label
 from enrollview.functions.text import null_missing_columns, strip
+from enrollview.session import stored
 
 CLEAN_COLUMNS: tuple[str, ...] = (
     "row_id",
@@ -193,8 +194,11 @@ def active_users(rows: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> Data
 
 
 def flag_active(rows: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Add ``is_active`` to every row of a learner active after the cutover."""
-    flagged = rows.join(active_users(rows, config), "username", "left")
+    """Add ``is_active`` to every row of a learner active after the cutover.
+
+    The active learners are found and stored first (a job runs here).
+    """
+    flagged = rows.join(stored(active_users(rows, config), "active-learners"), "username", "left")
     return flagged.withColumn("is_active", F.coalesce(F.col("_active"), F.lit(False))).drop("_active")
 
 

@@ -27,14 +27,14 @@ from enrollview.operators.ranking import top_k
 from enrollview.operators.segments import explode_windows, latest_enrollment
 from enrollview.session import materialize
 
+
 def completed() -> Column:
     return F.col("status") == "Completed"
 
-# Below this estimate the approximate learner count is replaced by an exact
-# one; HLL sketches with 4096 registers err by about 1.6%, so any company
-# with fewer than 100 learners is far below it.
-EXACT_BELOW = 200
-HLL_LG_K = 12
+
+# Theta sketches keep this many (as a power of 2) hashed usernames of each
+# company. Counts up to that number are exact; larger ones err by about 1.6%.
+SKETCH_LG_K = 12
 
 
 def company_rows(clean: DataFrame) -> DataFrame:
@@ -269,30 +269,14 @@ def company_windows(clean: DataFrame, config: ReportConfig = DEFAULT_CONFIG) ->
 
 
 def approx_company_users(clean: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Approximate distinct learners per window and company, exact when small.
+    """Distinct learners per window and company, exact up to 4,096 and estimated beyond.
 
-    Learners are counted with mergeable HLL sketches, which combine map-side
-    and need no shuffle of usernames. Groups whose estimate is below
-    ``EXACT_BELOW`` are recounted exactly over their own rows only.
+    Learners are counted with mergeable sketches, which combine map-side and
+    need no shuffle of usernames.
     """
-    tagged = _tagged(clean, config)
-    approx = tagged.groupBy("window", "company").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("username", HLL_LG_K)).alias("est"),
-        F.count(F.lit(1)).alias("enroll"),
-    )
-    small = approx.filter(F.col("est") < EXACT_BELOW).select("window", "company")
-    exact = (
-        tagged.join(small, ["window", "company"], "left_semi")
-        .groupBy("window", "company")
-        .agg(F.count_distinct("username").alias("exact"))
-    )
-    out = approx.join(exact, ["window", "company"], "left")
-    return out.select(
-        "window",
-        "company",
-        F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("users_est"),
-        F.col("enroll").cast("bigint").alias("enroll"),
-    )
+    learners = F.theta_sketch_estimate(F.theta_sketch_agg("username", SKETCH_LG_K))
+    counts = _tagged(clean, config).groupBy("window", "company").agg(learners.alias("users_est"), F.count(F.lit(1)).alias("enroll"))
+    return counts.select("window", "company", F.coalesce(F.col("users_est"), F.lit(0)).cast("double").alias("users_est"), F.col("enroll").cast("bigint").alias("enroll"))
 
 
 _COMPANY_CTES = f""",

@@ -33,8 +33,19 @@ def _as_of(config: ReportConfig) -> Column:
 
 
 def period_windows(config: ReportConfig = DEFAULT_CONFIG) -> list[tuple[str, str, Column, Column, Column]]:
-    """(period, side, start date, end date, label) for the six ranges."""
-    d = _as_of(config)
+    """(period, side, start date, end date, label) for the six ranges of the reporting day."""
+    return _ranges(_as_of(config))
+
+
+def period_windows_by_day(days: DataFrame) -> DataFrame:
+    """The six ranges of every distinct ``as_of`` day: as_of, period, side, start, end, label. Null days have none."""
+    names = ("period", "side", "start", "end", "label")
+    ranges = [F.struct(*[(F.lit(x) if isinstance(x, str) else x).alias(n) for n, x in zip(names, r)]) for r in _ranges(F.col("as_of"))]
+    days = days.filter("as_of IS NOT NULL").select("as_of").distinct()
+    return days.select("as_of", F.inline(F.array(*ranges)))
+
+
+def _ranges(d: Column) -> list[tuple[str, str, Column, Column, Column]]:
     m = F.trunc(d, "month")
     y1 = F.add_months(m, -12)
     y2 = F.add_months(m, -24)

@@ -148,23 +148,25 @@ def trailing_window(clean: DataFrame, config: ReportConfig = DEFAULT_CONFIG) ->
     return explode_windows(clean, clean, ["row_id", "enrollment_date"], config, include_all=False)
 
 
-def approx_user_segments(clean: DataFrame, lg_k: int = 12) -> DataFrame:
+def approx_user_segments(rows: DataFrame, config: ReportConfig = DEFAULT_CONFIG, lg_k: int = 12) -> DataFrame:
     """Approximate active, legacy and total learners and the legacy share.
 
-    Mergeable HLL sketches (about 1.6% relative error with 4096 registers)
-    are built map-side, so usernames are never shuffled.
+    A learner is active if any row has an access after the cutover, so two
+    mergeable sketches (about 1.6% relative error with 4,096 entries) over the
+    rows suffice; usernames are neither shuffled nor joined.
     """
-    named = clean.filter(F.col("username").isNotNull())
+    active = F.when(F.col("last_access") > ts_literal(config.cutover), F.col("username"))
+    sketches = rows.agg(F.theta_sketch_agg("username", lg_k).alias("total"), F.theta_sketch_agg(active, lg_k).alias("active"))
 
-    def est(c: Column) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
+    def learners(sketch: Column) -> Column:
+        return F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("double")
 
-    agg = named.agg(
-        est(F.when(F.col("is_active"), F.col("username"))).alias("active_users"),
-        est(F.when(~F.col("is_active"), F.col("username"))).alias("legacy_users"),
-        est(F.col("username")).alias("total_users"),
+    counts = sketches.select(
+        learners(F.col("active")).alias("active_users"),
+        learners(F.theta_difference("total", "active")).alias("legacy_users"),
+        learners(F.col("total")).alias("total_users"),
     )
-    return agg.withColumn("legacy_pct", F.coalesce(pct(F.col("legacy_users"), F.col("total_users")), F.lit(0.0)))
+    return counts.withColumn("legacy_pct", F.coalesce(pct(F.col("legacy_users"), F.col("total_users")), F.lit(0.0)))
 
 
 def _segments_sql():

@@ -9,6 +9,7 @@ expressions (see :mod:`enrollview.functions.rules`).
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -286,16 +287,22 @@ def approx_company_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Period comparison (reporting day fixed for repeatable reports).
 
 
-def period_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return periods.period_comparison(cleaned_rows(spark, tables_dir), REPORT_CONFIG)
+def period_comparison(spark: SparkSession, tables_dir: str, config: ReportConfig = REPORT_CONFIG) -> DataFrame:
+    return periods.period_comparison(cleaned_rows(spark, tables_dir), config)
+
+
+def period_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six comparison ranges of every day on which an export was downloaded."""
+    exported = tables.read_table(spark, tables_dir, tables.EXPORT_ARCHIVE)
+    return periods.period_windows_by_day(exported.select(F.to_date("exported_at").alias("as_of")))
 
 
 def last_login(spark: SparkSession, tables_dir: str) -> DataFrame:
     return periods.last_login(cleaned(spark, tables_dir))
 
 
-def segment_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return periods.segment_comparison(cleaned(spark, tables_dir), REPORT_CONFIG)
+def segment_comparison(spark: SparkSession, tables_dir: str, config: ReportConfig = REPORT_CONFIG) -> DataFrame:
+    return periods.segment_comparison(cleaned(spark, tables_dir), config)
 
 
 def zip_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -303,7 +310,7 @@ def zip_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_user_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.approx_user_segments(cleaned(spark, tables_dir))
+    return segments.approx_user_segments(cleaned_rows(spark, tables_dir))
 
 
 # Whole-dashboard plans.
@@ -311,8 +318,9 @@ def approx_user_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _deployment_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     """Job output folder for the deployment whose tables live in ``tables_dir``."""
-    key = re.sub(r"[^A-Za-z0-9._-]", "_", tables_dir.rstrip("/"))
-    return job_dir(spark, key, *parts)
+    path = tables_dir.rstrip("/")
+    name = re.sub(r"[^A-Za-z0-9._-]", "_", path.rsplit("/", 1)[-1])
+    return job_dir(spark, f"{name}-{hashlib.sha256(path.encode()).hexdigest()[:16]}", *parts)
 
 
 def stored_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -331,9 +339,9 @@ def segment_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.segment_dashboard(stored_cleaned(spark, tables_dir), title_rules(spark, tables_dir), dept_rules(spark, tables_dir))
 
 
-def document_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+def document_json_export(spark: SparkSession, tables_dir: str, config: ReportConfig = REPORT_CONFIG) -> DataFrame:
     return dashboard.result_documents(
-        stored_cleaned(spark, tables_dir), title_rules(spark, tables_dir), dept_rules(spark, tables_dir), REPORT_CONFIG
+        stored_cleaned(spark, tables_dir), title_rules(spark, tables_dir), dept_rules(spark, tables_dir), config
     )
 
 
@@ -350,7 +358,7 @@ def snapshot_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, tables_dir: str, config: ReportConfig = REPORT_CONFIG) -> DataFrame:
     """Archive to snapshot to the five JSON documents (written and returned)."""
     return refresh.dashboard_refresh(
         spark,
@@ -360,7 +368,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         dept_rules(spark, tables_dir),
         snapshot_store(spark, tables_dir),
         _deployment_dir(spark, tables_dir, "documents"),
-        REPORT_CONFIG,
+        config,
     )
 
 

@@ -1,8 +1,7 @@
 """Full refresh: newest usable export archive to snapshot to result documents.
 
 1. Find the newest usable archive (a CSV report with the required headers;
-   latest download first, ties to the greatest name). Only the member list
-   and header line of each archive are read for this.
+   latest download first, ties to the greatest name).
 2. Unpack that archive, clean its rows (row id = record number) and publish
    them as the new snapshot version. When no archive is usable, or the
    newest one is already the current version, the current snapshot stays.
@@ -33,24 +32,14 @@ CLEAN_SCHEMA = (
 )
 
 
-# How many of the newest archives are opened first when looking for a usable
-# one; only if none of them is usable are all archives opened.
-FIRST_CANDIDATES = 8
+def newest_usable_archive(archives: DataFrame) -> DataFrame:
+    """At most one row (archive_name, exported_at, content_hash): the archive to load.
 
-
-def newest_usable_archive(archives: DataFrame, candidates: int | None = None) -> DataFrame:
-    """At most one row (archive_name, exported_at): the archive to load.
-
-    With ``candidates``, only the newest that many archives are opened; their
-    names are chosen from the name and time columns alone, so other
-    archives' bytes are not read.
+    All archives are checked, each by one task; the newest that can be read wins.
     """
-    pool = archives
-    if candidates is not None:
-        newest = archives.select("archive_name", "exported_at").orderBy(F.desc("exported_at"), F.desc("archive_name")).limit(candidates)
-        pool = archives.join(newest.select("archive_name"), "archive_name", "left_semi")
-    usable = archive_status(pool).filter(F.col("status") == STATUS_OK)
-    return usable.orderBy(F.desc("exported_at"), F.desc("archive_name")).limit(1).select("archive_name", "exported_at")
+    usable = archive_status(archives).filter(F.col("status") == STATUS_OK)
+    newest = usable.orderBy(F.desc("exported_at"), F.desc("archive_name")).limit(1).select("archive_name", "exported_at")
+    return newest.join(archives.select("archive_name", F.sha2("content", 256).alias("content_hash")), "archive_name")
 
 
 def refresh_snapshot(
@@ -63,14 +52,15 @@ def refresh_snapshot(
 
     Returns the current snapshot afterwards: the new one, or the previous
     one (possibly empty) when no archive is usable. When the newest usable
-    archive is the one already published, nothing is unpacked or written.
+    archive is already published, cleaned with the same domains and settings,
+    nothing is written.
     """
-    chosen = newest_usable_archive(archives, FIRST_CANDIDATES).collect() or newest_usable_archive(archives).collect()
+    chosen = newest_usable_archive(archives).collect()
     if not chosen:
         previous = store.read()
         return previous if previous is not None else store.spark.createDataFrame([], CLEAN_SCHEMA)
     name, exported_at = chosen[0]["archive_name"], chosen[0]["exported_at"]
-    version = version_name(name, exported_at)
+    version = version_name(name, exported_at, repr((chosen[0]["content_hash"], sorted(consumer_domains), config)))
     if store.current_version() == version:
         return store.read()
     rows = scan_archives(archives.filter(F.col("archive_name") == name))

@@ -9,6 +9,7 @@ setting gets a fresh folder of its own.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,3 +44,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared folder and read it from there.
+
+    Unlike a plan that still has to run, a stored table has a size that Spark
+    knows when it plans a join: a small one is broadcast, and if both sides are
+    shuffled, Spark can split the partitions of keys that most rows have.
+    """
+    path = job_dir(df.sparkSession, "stored", f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -44,10 +44,17 @@ def _report_member(zf):
 
 
 def _open_report(content):
-    """(zipfile, member, reader, header_map, problem) for one archive."""
+    """(zipfile, member, reader, header_map, problem) for one archive.
+
+    The whole report is read once before any row is used, so that an archive
+    damaged or wrongly encoded anywhere is reported and yields no partial report.
+    """
     import csv
     import io
     import zipfile
+    import zlib
+
+    csv.field_size_limit(2**31 - 1)
 
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
@@ -56,8 +63,16 @@ def _open_report(content):
     member = _report_member(zf)
     if member is None:
         return zf, None, None, None, (STATUS_NO_CSV, "archive has no CSV member")
-    text = io.TextIOWrapper(zf.open(member), encoding="utf-8-sig", newline="")
-    reader = csv.reader(text)
+
+    def open_reader():
+        return csv.reader(io.TextIOWrapper(zf.open(member), encoding="utf-8-sig", newline=""))
+
+    try:
+        for _ in open_reader():
+            pass
+    except (zipfile.BadZipFile, zlib.error, csv.Error, UnicodeDecodeError, EOFError, OSError, RuntimeError) as exc:
+        return zf, member, None, None, (STATUS_UNREADABLE, str(exc))
+    reader = open_reader()
     header = next(reader, None) or []
     names = [h.strip() for h in header]
     mapping = dict(EXPORT_HEADERS)
@@ -133,7 +148,7 @@ def archive_status(archives: DataFrame) -> DataFrame:
 
     ``status`` is ``ok``, ``no_csv_member`` (a failed export),
     ``missing_headers`` (a CSV without a required header) or ``unreadable``.
-    Only the member list and the header line are read.
+    Every report is read to its end, but no rows are built.
     """
     return archives.select("archive_name", F.col("exported_at").cast("timestamp_ntz").alias("exported_at"), "content").mapInPandas(
         _status_batches, STATUS_SCHEMA

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 COMMIT_SCHEMA = "batch_id bigint, attempt string, label string, committed_at bigint"
 NO_BATCH = -1
+PATH_NOT_FOUND = "PATH_NOT_FOUND"
 
 
 def new_attempt() -> str:
@@ -44,7 +45,9 @@ def read_commits(spark: SparkSession, log_path: str) -> DataFrame:
     """Every commit record (empty when nothing was committed yet)."""
     try:
         return spark.read.schema(COMMIT_SCHEMA).parquet(log_path)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != PATH_NOT_FOUND:
+            raise
         return spark.createDataFrame([], COMMIT_SCHEMA)
 
 

@@ -10,10 +10,10 @@ to a missing-value token become null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from enrollview.config import DEFAULT_CONFIG, EXPORT_HEADERS, RAW_COLUMNS, ReportConfig
+from enrollview.config import DEFAULT_CONFIG, EXPORT_HEADERS, RAW_COLUMNS, REQUIRED_HEADERS, ReportConfig
 from enrollview.functions.text import null_if_missing
 
 BOM = "﻿"
@@ -29,9 +29,8 @@ def normalize_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def read_report_csv(spark: SparkSession, path: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Read report CSV files under ``path`` as raw text rows."""
-    df = (
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return (
         spark.read.option("header", True)
         .option("multiLine", True)
         .option("quote", '"')
@@ -41,11 +40,31 @@ def read_report_csv(spark: SparkSession, path: str, config: ReportConfig = DEFAU
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
-        .csv(path)
     )
-    df = normalize_headers(df)
-    tokens = list(config.missing_tokens)
-    return df.select(*[null_if_missing(F.col(f"`{c}`"), tokens).alias(c) for c in df.columns])
+
+
+def read_report_csv(spark: SparkSession, path: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Read report CSV files under ``path`` as raw text rows.
+
+    Files may differ in their columns and their order: those with the same
+    header are read together, and all are joined by column name. A file that
+    lacks a required header is refused by name; empty files have no rows.
+    """
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for file in spark.read.text(path).inputFiles():
+        header = tuple(_reader(spark).csv(file).columns)
+        if header:
+            layouts.setdefault(header, []).append(file)
+    required = {name: dict(EXPORT_HEADERS)[name] for name in REQUIRED_HEADERS}
+    tokens, found = list(config.missing_tokens), None
+    for files in layouts.values():
+        df = normalize_headers(_reader(spark).csv(files))
+        missing = [name for name, column in required.items() if column not in df.columns]
+        if missing:
+            raise ValueError(f"{files[0]} lacks the headers {', '.join(missing)}")
+        df = df.select(*[null_if_missing(F.col(f"`{c}`"), tokens).alias(c) for c in df.columns])
+        found = df if found is None else found.unionByName(df, allowMissingColumns=True)
+    return spark.createDataFrame([], ", ".join(f"{c} string" for c in RAW_COLUMNS)) if found is None else found
 
 
 def csv_scan(spark: SparkSession, path: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:

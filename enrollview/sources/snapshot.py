@@ -12,6 +12,7 @@ place for the operator to expire.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,11 @@ COMMITS = "commits"
 VERSIONS = "versions"
 
 
-def version_name(archive_name: str, exported_at) -> str:
+def version_name(archive_name: str, exported_at, inputs: str = "") -> str:
+    """A version's folder name; ``inputs`` stands for all else that its rows depend on."""
     stamp = exported_at.strftime("%Y%m%dT%H%M%S") if exported_at is not None else "undated"
-    return f"{stamp}-{re.sub(r'[^A-Za-z0-9._-]', '_', archive_name)}"
+    digest = hashlib.sha256(inputs.encode()).hexdigest()[:16]
+    return f"{stamp}-{digest}-{re.sub(r'[^A-Za-z0-9._-]', '_', archive_name)}"
 
 
 class SnapshotStore:

@@ -50,10 +50,13 @@ def start_running_counts(
     checkpoint_path: str,
     config: ReportConfig = DEFAULT_CONFIG,
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start counting rows of Parquet files arriving under ``source_dir``."""
-    stream = spark.readStream.schema(raw_schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
+    reader = spark.readStream.schema(raw_schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(source_dir)
     counts = enrollment_counts(stream, consumer_domains, config)
 
     root = table_path.rstrip("/")

@@ -34,7 +34,7 @@ from enrollview.sources.archives import (
     binary_files_as_archives,
     scan_archives,
 )
-from enrollview.sources.commits import append_commit, committed_rows, is_committed, new_attempt, read_commits
+from enrollview.sources.commits import PATH_NOT_FOUND, append_commit, committed_rows, is_committed, new_attempt, read_commits
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 BATCH_COLUMNS = ", batch_id bigint, attempt string"
@@ -44,7 +44,9 @@ def _committed(spark: SparkSession, output_dir: str, part: str, schema: str) ->
     """The committed attempts' rows of one part of the output."""
     try:
         rows = spark.read.schema(schema + BATCH_COLUMNS).parquet(f"{output_dir}/{part}")
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != PATH_NOT_FOUND:
+            raise
         rows = spark.createDataFrame([], schema + BATCH_COLUMNS)
     return committed_rows(rows, read_commits(spark, f"{output_dir}/commits"))
 

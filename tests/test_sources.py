@@ -229,3 +229,56 @@ def test_documents_switch_as_a_whole(spark, tmp_path):
     write_documents(spark.createDataFrame([("a", "{}"), ("b", "[]")], "name string, json string"), root)
     write_documents(spark.createDataFrame([("a", '{"x":1}')], "name string, json string"), root)
     assert sorted(map(tuple, current_documents(spark, root).collect())) == [("a", '{"x":1}')]
+
+
+def test_damaged_archives_are_reported_and_long_fields_are_read(spark, tmp_path):
+    long_title = HEADER + "\nu7,u7@x.example," + "long " * 28_000 + ",2024-01-01,Completed,Dev,Active\n"
+    late_byte = PLAIN * 40_000 + b"u8,\xff\xfe,C8,2024-01-01\n"
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("report.csv", PLAIN * 5_000)
+    damaged = bytearray(packed.getvalue())
+    damaged[len(damaged) // 2] ^= 0xFF
+    archives = _archives(
+        spark, [("long.zip", _zip([("r.csv", long_title.encode())])), ("late.zip", _zip([("r.csv", late_byte)])), ("body.zip", bytes(damaged))]
+    )
+    rows = scan_archives(archives).collect()
+    assert [(r["username"], len(r["course_title"])) for r in rows] == [("u7", 140_000)]
+    assert {r["archive_name"]: r["status"] for r in archive_status(archives).collect()} == {"long.zip": "ok", "late.zip": "unreadable", "body.zip": "unreadable"}
+    snapshot = refresh_snapshot(archives, (), SnapshotStore(spark, str(tmp_path / "snapshot")))
+    assert [r["username"] for r in snapshot.collect()] == ["u7"]
+
+
+def test_snapshot_follows_domains_and_content(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path / "snapshot"))
+    first = _archives(spark, [("a.zip", _zip([("r.csv", PLAIN)]))])
+    assert {r["company_enriched"] for r in refresh_snapshot(first, (), store).collect()} == {"x.example", ""}
+    assert {r["company_enriched"] for r in refresh_snapshot(first, ("x.example",), store).collect()} == {""}
+    changed = _archives(spark, [("a.zip", _zip([("r.csv", PLAIN.replace(b"u1,", b"u9,"))]))])
+    assert {r["username"] for r in refresh_snapshot(changed, ("x.example",), store).collect()} == {"u9", "u2"}
+
+
+def test_csv_files_of_different_layouts(spark, tmp_path):
+    (tmp_path / "old.csv").write_text("Username,Email,Course title,Enrollment Date,Completion Date\nu1,u1@x.example,C,2022-01-01,2022-02-01\n")
+    (tmp_path / "new.csv").write_text("Email,Course Last Access Date,Username,Enrollment Date,Course title\nu2@x.example,2024-02-01,u2,2024-01-01,C\n")
+    rows = {r["username"]: (r["email"], r["completion_date"], r["course_last_access"]) for r in csv_scan(spark, str(tmp_path)).collect()}
+    assert rows == {"u1": ("u1@x.example", "2022-02-01", None), "u2": ("u2@x.example", None, "2024-02-01")}
+    (tmp_path / "bad.csv").write_text("Username,Email,Course title\nu3,u3@x.example,C\n")
+    with pytest.raises(ValueError, match="bad.csv lacks the headers Enrollment Date"):
+        csv_scan(spark, str(tmp_path))
+
+
+def test_comparison_ranges_of_each_day(spark):
+    from enrollview.operators.periods import period_windows_by_day
+
+    days = spark.createDataFrame([(dt.date(2024, 3, 31),), (dt.date(2024, 3, 31),), (None,)], "as_of date")
+    found = {(r["period"], r["side"]): (str(r["start"]), str(r["end"]), r["label"]) for r in period_windows_by_day(days).collect()}
+    assert {k: v[:2] for k, v in found.items()} == {
+        ("wow", "current"): ("2024-03-25", "2024-04-01"),
+        ("wow", "prior"): ("2024-03-18", "2024-03-25"),
+        ("mom", "current"): ("2024-03-01", "2024-04-01"),
+        ("mom", "prior"): ("2024-02-01", "2024-03-01"),
+        ("yoy", "current"): ("2023-03-01", "2024-04-01"),
+        ("yoy", "prior"): ("2022-03-01", "2023-03-01"),
+    }
+    assert found[("mom", "prior")][2] == "February 2024"

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from enrollview.llm.store import small_table, stored
+from enrollview.llm.store import small_table
+from enrollview.session import stored
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 MAX_EPOCHS = 3.0

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from enrollview.llm.store import small_table, stored
+from enrollview.llm.store import small_table
+from enrollview.session import stored
 
 #: A group of equal texts stays in one shard if it has at most this share of a shard's bytes.
 WHOLE_GROUP_SHARE = 0.02

@@ -1,26 +1,10 @@
-"""Intermediate tables in the cluster's shared folder, and small lookup tables."""
+"""Lookup tables made on the driver."""
 
 from __future__ import annotations
 
-import uuid
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from enrollview.session import job_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder under the shared checkpoint folder and read it from there.
-
-    Later steps scan the stored columns they need; a lost executor costs a
-    re-read, and values that differ between runs of a plan (partition
-    numbers, for one) are fixed.
-    """
-    path = job_dir(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex[:12]}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def small_table(spark: SparkSession, rows: list[tuple], schema: pa.Schema) -> DataFrame:
     """A DataFrame of rows made on the driver, whose size Spark knows when it plans joins."""

@@ -22,8 +22,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrollview.llm.store import stored
-from enrollview.session import job_dir
+from enrollview.session import job_dir, stored
 
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/lengths.bin"
 #: A shorter payload is written again rather than referred to.

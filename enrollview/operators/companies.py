@@ -2,13 +2,11 @@
 
 Company rows are external rows with a non-empty company. Windows (``all``,
 ``last24`` = 730 days, ``last90`` = 90 days) are anchored at the latest
-enrollment of the whole table, a scalar subquery evaluated once. Windows
-nest, so each row is tagged in one pass with the windows it belongs to and
-exploded before a single aggregation by (window, company). The distinct
-learner count is planned by Spark as a shuffle on (window, company,
-username) followed by one on (window, company), so a company holding a large
-share of learners is spread over many tasks. Every leaderboard, total and
-insight is derived from that one per-company aggregate.
+enrollment of the whole table, a scalar subquery evaluated once. Rows are
+grouped once by company and learner, with one conditional count per window,
+then by company, so no row is copied and a company holding a large share of
+learners is spread over many tasks. Every leaderboard, total and insight is
+derived from that one per-company aggregate.
 
 Rates and intensities here round half to even after scaling; the window
 totals and the concentration share round like decimal formatting.
@@ -24,7 +22,7 @@ from enrollview.functions.dates import DAY_ISO, ts_literal
 from enrollview.functions.numbers import pct, ratio, round_decimal, round_half_even
 from enrollview.functions.text import strip
 from enrollview.operators.ranking import top_k
-from enrollview.operators.segments import explode_windows, latest_enrollment
+from enrollview.operators.segments import in_trailing_window, latest_enrollment
 from enrollview.session import materialize
 
 
@@ -48,10 +46,19 @@ def window_frame(spark, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     )
 
 
-def _tagged(clean: DataFrame, config: ReportConfig) -> DataFrame:
-    return explode_windows(
-        company_rows(clean), clean, [F.col("company_enriched").alias("company"), "username", "status"], config
-    )
+def _windowed(clean: DataFrame, config: ReportConfig) -> DataFrame:
+    """Company rows with one boolean column ``in0``, ``in1``, ... per look-back window."""
+    inside = [in_trailing_window(clean, days).alias(f"in{i}") for i, (_, days) in enumerate(config.windows)]
+    return company_rows(clean).select(F.col("company_enriched").alias("company"), "username", completed().alias("done"), *inside)
+
+
+def _window_rows(per_company: DataFrame, measures: list[str], config: ReportConfig) -> DataFrame:
+    """One row per company and window it has rows in, from columns ``<measure><window number>``."""
+    cells = [
+        F.struct(F.lit(name).alias("window"), *[F.col(f"{m}{i}").alias(m) for m in measures])
+        for i, (name, _) in enumerate(config.windows)
+    ]
+    return per_company.select("company", F.inline(F.array(*cells))).filter(F.col("enroll") > 0)
 
 
 def _rate(complete: Column, enroll: Column) -> Column:
@@ -60,11 +67,16 @@ def _rate(complete: Column, enroll: Column) -> Column:
 
 def company_metrics(clean: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per window and company: learners, enrollments, completions, rate, intensity."""
-    agg = _tagged(clean, config).groupBy("window", "company").agg(
-        F.count_distinct("username").alias("users"),
-        F.count(F.lit(1)).alias("enroll"),
-        F.count_if(completed()).alias("complete"),
+    n = range(len(config.windows))
+    per_learner = _windowed(clean, config).groupBy("company", "username").agg(
+        *[F.count_if(f"in{i}").alias(f"enroll{i}") for i in n],
+        *[F.count_if(F.col(f"in{i}") & F.col("done")).alias(f"complete{i}") for i in n],
     )
+    per_company = per_learner.groupBy("company").agg(
+        *[F.count_if(F.col("username").isNotNull() & (F.col(f"enroll{i}") > 0)).alias(f"users{i}") for i in n],
+        *[F.sum(f"{m}{i}").alias(f"{m}{i}") for m in ("enroll", "complete") for i in n],
+    )
+    agg = _window_rows(per_company, ["users", "enroll", "complete"], config)
     return agg.select(
         "window",
         "company",
@@ -274,8 +286,12 @@ def approx_company_users(clean: DataFrame, config: ReportConfig = DEFAULT_CONFIG
     Learners are counted with mergeable sketches, which combine map-side and
     need no shuffle of usernames.
     """
-    learners = F.theta_sketch_estimate(F.theta_sketch_agg("username", SKETCH_LG_K))
-    counts = _tagged(clean, config).groupBy("window", "company").agg(learners.alias("users_est"), F.count(F.lit(1)).alias("enroll"))
+    n = range(len(config.windows))
+    per_company = _windowed(clean, config).groupBy("company").agg(
+        *[F.theta_sketch_estimate(F.theta_sketch_agg(F.when(F.col(f"in{i}"), F.col("username")), SKETCH_LG_K)).alias(f"users_est{i}") for i in n],
+        *[F.count_if(f"in{i}").alias(f"enroll{i}") for i in n],
+    )
+    counts = _window_rows(per_company, ["users_est", "enroll"], config)
     return counts.select("window", "company", F.coalesce(F.col("users_est"), F.lit(0)).cast("double").alias("users_est"), F.col("enroll").cast("bigint").alias("enroll"))
 
 

@@ -5,7 +5,9 @@ an empty segment reads as zeros. Row counts and distinct learners add up
 across active and legacy (a learner is in exactly one of them), so they are
 aggregated once by ``is_active`` and summed for ``all``. Distinct companies
 do not add up and are counted after the fan-out, on the per-company
-aggregate rather than on the rows.
+aggregate rather than on the rows. Learner KPIs read
+:func:`~enrollview.operators.segments.learner_facts`, company KPIs
+:func:`~enrollview.operators.segments.value_counts`.
 
 Rates are percentages rounded to 1 decimal the way decimal formatting of the
 exact binary value rounds; ``profile_kpis.avg_completions`` rounds half to
@@ -18,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from enrollview.config import DEFAULT_CONFIG, ReportConfig
+from enrollview.functions.dates import month_start
 from enrollview.functions.numbers import pct, ratio, round_decimal, round_half_even
 from enrollview.functions.rules import Rule
 from enrollview.functions.sqltext import dept_sql, even_round_sql, pct_sql, py_round_sql, with_cleaned
@@ -28,24 +31,19 @@ def completed() -> Column:
     return F.col("status") == "Completed"
 
 
-def external_kpis(clean: DataFrame) -> DataFrame:
+def external_kpis(counts: DataFrame) -> DataFrame:
     """Totals by status, completion rate and distinct companies, external rows.
 
-    ``unique_companies`` counts ``''`` (no company) as one company.
+    ``counts`` are value counts of ``company_enriched``; ``unique_companies``
+    counts ``''`` (no company) as one company.
     """
-    ext = clean.filter(~F.col("is_internal"))
-    per_company = ext.groupBy("is_active", "company_enriched").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(completed()).alias("completed"),
-        F.count_if(F.col("status") == "In Progress").alias("in_progress"),
-        F.count_if(F.col("status") == "Enrolled").alias("enrolled_only"),
-    )
+    per_company = counts.filter(~F.col("is_internal") & (F.col("dimension") == "company_enriched"))
     totals = fan_out(per_company).groupBy("segment").agg(
-        F.sum("total").alias("total"),
-        F.sum("completed").alias("completed"),
+        F.sum("enrollments").alias("total"),
+        F.sum("completions").alias("completed"),
         F.sum("in_progress").alias("in_progress"),
         F.sum("enrolled_only").alias("enrolled_only"),
-        F.count_distinct("company_enriched").alias("unique_companies"),
+        F.count_distinct("value").alias("unique_companies"),
     )
     out = all_segments(totals, ["total", "completed", "in_progress", "enrolled_only", "unique_companies"])
     return out.select(
@@ -59,19 +57,19 @@ def external_kpis(clean: DataFrame) -> DataFrame:
     )
 
 
-def internal_kpis(clean: DataFrame) -> DataFrame:
+def internal_kpis(learners: DataFrame) -> DataFrame:
     """Totals, completion rate, distinct staff and completions per staff member.
 
     ``avg_comp`` divides all completed rows, including rows without a
     username, by the distinct usernames.
     """
-    internal = clean.filter(F.col("is_internal"))
+    int_total = F.col("total") - F.col("ext_total")
     totals = additive_by_segment(
-        internal,
+        learners,
         [
-            F.count(F.lit(1)).alias("total"),
-            F.count_if(completed()).alias("completed"),
-            F.count_distinct("username").alias("unique_users"),
+            F.sum(int_total).alias("total"),
+            F.sum(F.col("completed") - F.col("ext_completed")).alias("completed"),
+            F.count_if(F.col("username").isNotNull() & (int_total > 0)).alias("unique_users"),
         ],
     )
     out = all_segments(totals, ["total", "completed", "unique_users"])
@@ -85,16 +83,16 @@ def internal_kpis(clean: DataFrame) -> DataFrame:
     )
 
 
-def overall_kpis(clean: DataFrame) -> DataFrame:
+def overall_kpis(learners: DataFrame) -> DataFrame:
     """Totals over both audiences, with the external and internal split."""
     totals = additive_by_segment(
-        clean,
+        learners,
         [
-            F.count(F.lit(1)).alias("total"),
-            F.count_if(completed()).alias("completed"),
-            F.count_distinct("username").alias("unique_users"),
-            F.count_if(~F.col("is_internal")).alias("ext_total"),
-            F.count_if(F.col("is_internal")).alias("int_total"),
+            F.sum("total").alias("total"),
+            F.sum("completed").alias("completed"),
+            F.count("username").alias("unique_users"),
+            F.sum("ext_total").alias("ext_total"),
+            F.sum(F.col("total") - F.col("ext_total")).alias("int_total"),
         ],
     )
     out = all_segments(totals, ["total", "completed", "unique_users", "ext_total", "int_total"])
@@ -109,20 +107,20 @@ def overall_kpis(clean: DataFrame) -> DataFrame:
     )
 
 
-def profile_kpis(clean: DataFrame) -> DataFrame:
+def profile_kpis(learners: DataFrame) -> DataFrame:
     """External learners, completions per learner and mobile usage.
 
     ``mobile_pct`` divides mobile *rows* by distinct *learners*, so it can
     exceed 100. ``avg_completions`` counts only completed rows that have a
     username.
     """
-    ext = clean.filter(~F.col("is_internal"))
+    named = F.col("username").isNotNull()
     totals = additive_by_segment(
-        ext,
+        learners,
         [
-            F.count_distinct("username").alias("total_users"),
-            F.count_if(completed() & F.col("username").isNotNull()).alias("user_completions"),
-            F.count_if(F.col("mobile") == "YES").alias("mobile_yes"),
+            F.count_if(named & (F.col("ext_total") > 0)).alias("total_users"),
+            F.sum(F.when(named, F.col("ext_completed"))).alias("user_completions"),
+            F.sum("ext_mobile").alias("mobile_yes"),
         ],
     )
     out = all_segments(totals, ["total_users", "user_completions", "mobile_yes"])
@@ -145,13 +143,18 @@ def classify_department(clean: DataFrame, dept_rules: tuple[Rule, ...], config:
     return with_department(clean, dept_rules, config).select(F.col("row_id").alias("row_no"), "dept")
 
 
-def department_summary(clean: DataFrame, dept_rules: tuple[Rule, ...], config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Internal enrollments, completions and rate per department present."""
-    per = additive_by_segment(
-        with_department(clean, dept_rules, config),
-        [F.count(F.lit(1)).alias("enrollments"), F.count_if(completed()).alias("completions")],
-        keys=["dept"],
+def department_counts(clean: DataFrame, dept_rules: tuple[Rule, ...], config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Internal enrollments and completions by activity, department and month of enrollment."""
+    rows = with_department(clean, dept_rules, config).withColumn("month", month_start("enrollment_date"))
+    return rows.groupBy("is_active", "dept", "month").agg(
+        F.count(F.lit(1)).alias("enrollments"), F.count_if(completed()).alias("completions")
     )
+
+
+def department_summary(departments: DataFrame) -> DataFrame:
+    """Internal enrollments, completions and rate per department present."""
+    sums = [F.sum(c).alias(c) for c in ("enrollments", "completions")]
+    per = additive_by_segment(departments, sums, keys=["dept"])
     return per.select(
         "segment",
         "dept",

@@ -8,8 +8,8 @@ ranges are::
     yoy  current [m - 1 year, d+1)     prior [m - 2 years, m - 1 year)
 
 Ranges follow the reporting day, not the data. The six ranges are literal
-bounds, so every count is a conditional count inside one aggregation over
-the rows (no range join) and one over the per-learner latest access.
+bounds, so every count is a conditional count inside the one aggregation of
+the rows by learner (no range join); logins read the learners' latest access.
 """
 
 from __future__ import annotations
@@ -68,22 +68,24 @@ def _within(c: Column, start: Column, end: Column) -> Column:
     return (c >= start.cast("timestamp_ntz")) & (c < end.cast("timestamp_ntz"))
 
 
-def _period_counts(clean: DataFrame, config: ReportConfig) -> DataFrame:
+def period_measures(config: ReportConfig = DEFAULT_CONFIG) -> list[Column]:
+    """Enrollments (``e0`` to ``e5``) and completions (``c0`` to ``c5``) in the six ranges, as measures of learner facts."""
+    out = []
+    for i, (_, _, start, end, _) in enumerate(period_windows(config)):
+        out.append(F.count_if(_within(F.col("enrollment_date"), start, end)).alias(f"e{i}"))
+        out.append(F.count_if((F.col("status") == "Completed") & _within(F.col("completion_date"), start, end)).alias(f"c{i}"))
+    return out
+
+
+def _period_counts(learners: DataFrame, config: ReportConfig) -> DataFrame:
     specs = period_windows(config)
-    row_aggs, user_aggs = [], []
-    for i, (_, _, start, end, _) in enumerate(specs):
-        row_aggs.append(F.count_if(_within(F.col("enrollment_date"), start, end)).alias(f"e{i}"))
-        row_aggs.append(F.count_if((F.col("status") == "Completed") & _within(F.col("completion_date"), start, end)).alias(f"c{i}"))
-        user_aggs.append(F.count_if(_within(F.col("latest"), start, end)).alias(f"l{i}"))
-    rows = additive_by_segment(clean, row_aggs)
-    latest = (
-        clean.filter(F.col("username").isNotNull() & F.col("last_access").isNotNull())
-        .groupBy("username", "is_active")
-        .agg(F.max("last_access").alias("latest"))
-    )
-    users = additive_by_segment(latest, user_aggs)
-    counts = [f"e{i}" for i in range(len(specs))] + [f"c{i}" for i in range(len(specs))] + [f"l{i}" for i in range(len(specs))]
-    wide = segment_frame(clean.sparkSession).join(rows, "segment", "left").join(users, "segment", "left").fillna(0, subset=counts)
+    sums = [F.sum(f"{kind}{i}").alias(f"{kind}{i}") for kind in "ec" for i in range(len(specs))]
+    logins = [
+        F.count_if(F.col("username").isNotNull() & _within(F.col("latest_access"), start, end)).alias(f"l{i}")
+        for i, (_, _, start, end, _) in enumerate(specs)
+    ]
+    counts = [f"{kind}{i}" for kind in "ecl" for i in range(len(specs))]
+    wide = segment_frame(learners.sparkSession).join(additive_by_segment(learners, [*sums, *logins]), "segment", "left").fillna(0, subset=counts)
     cells = [
         F.struct(
             F.lit(p).alias("period"),
@@ -99,31 +101,29 @@ def _period_counts(clean: DataFrame, config: ReportConfig) -> DataFrame:
     return wide.select("segment", "segment_order", F.inline(F.array(*cells)))
 
 
-def last_login(clean: DataFrame) -> DataFrame:
+def last_login(learners: DataFrame) -> DataFrame:
     """Latest access per segment as ``Mon DD, YYYY``; an em dash when none."""
-    per = fan_out(clean.groupBy("is_active").agg(F.max("last_access").alias("latest"))).groupBy("segment").agg(
+    per = fan_out(learners.groupBy("is_active").agg(F.max("latest_access").alias("latest"))).groupBy("segment").agg(
         F.max("latest").alias("latest")
     )
     out = all_segments(per, ())
     return out.select("segment", F.coalesce(F.date_format("latest", DAY_DISPLAY), F.lit(NO_LOGIN)).alias("last_login"))
 
 
-def segment_comparison(clean: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Period counts and last login for each segment: 18 rows."""
-    counts = _period_counts(clean, config)
-    out = counts.join(last_login(clean), "segment", "left").orderBy("segment_order", "period_order")
-    return out.select("segment", "period", "side", "label", "enrollments", "completions", "logins", "last_login")
+def segment_comparison(learners: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Period counts and last login for each segment: 18 rows.
 
+    ``learners`` are learner facts with the :func:`period_measures` of the
+    same ``config``.
+    """
+    counts = _period_counts(learners, config)
+    out = counts.join(last_login(learners), "segment", "left").orderBy("segment_order", "period_order")
+    return out.select("segment", "period", "side", "label", "enrollments", "completions", "logins", "last_login")
 
-def period_comparison(clean: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Period counts over the whole table (the ``all`` segment).
 
-    The activity flag is not needed here; rows without it are counted as one
-    segment.
-    """
-    if "is_active" not in clean.columns:
-        clean = clean.withColumn("is_active", F.lit(False))
-    counts = _period_counts(clean, config).filter(F.col("segment") == "all").orderBy("period_order")
+def period_comparison(learners: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Period counts over the whole table (the ``all`` segment); ``learners`` as for :func:`segment_comparison`."""
+    counts = _period_counts(learners, config).filter(F.col("segment") == "all").orderBy("period_order")
     return counts.select("period", "side", "label", "enrollments", "completions", "logins")
 
 

@@ -3,9 +3,8 @@
 A profile is one row per external learner: the company and job title of the
 learner's first external row (smallest row id, deterministic even when an
 export repeats a page), the role derived from that title, and enrollment and
-completion counts. It is a single ``groupBy("username")`` with partial
-aggregation (``min`` over a struct led by the row id picks the first row),
-so a learner with a huge number of rows never lands whole in one task.
+completion counts, all taken from
+:func:`~enrollview.operators.segments.learner_facts`.
 Histogram, role summary and top learners aggregate the profiles, which are
 far fewer than the rows.
 """
@@ -23,9 +22,6 @@ from enrollview.operators.cleaning import with_title_group
 from enrollview.operators.ranking import top_k
 from enrollview.operators.segments import additive_by_segment, fan_out
 
-def completed() -> Column:
-    return F.col("status") == "Completed"
-
 # Completion buckets of the histogram: (order, label, lowest count, highest count).
 COMPLETION_BUCKETS: tuple[tuple[int, str, int, int | None], ...] = (
     (1, "0 courses", 0, 0),
@@ -44,22 +40,15 @@ def classify_title(clean: DataFrame, title_rules: tuple[Rule, ...], config: Repo
     )
 
 
-def user_profiles(clean: DataFrame, title_rules: tuple[Rule, ...], config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def user_profiles(learners: DataFrame, title_rules: tuple[Rule, ...], config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """One profile per external learner with a username."""
-    ext = clean.filter(~F.col("is_internal") & F.col("username").isNotNull())
-    agg = ext.groupBy("username").agg(
-        F.min(F.struct("row_id", "company_enriched", "job_title")).alias("first"),
-        F.count(F.lit(1)).alias("enrollments"),
-        F.count_if(completed()).alias("completions"),
-        F.bool_or("is_active").alias("is_active"),
-    )
-    flat = agg.select(
+    flat = learners.filter(F.col("username").isNotNull() & (F.col("ext_total") > 0)).select(
         "username",
-        F.col("first.row_id").alias("first_row_id"),
-        F.col("first.company_enriched").alias("company"),
-        F.col("first.job_title").alias("job_title"),
-        F.col("enrollments").cast("bigint").alias("enrollments"),
-        F.col("completions").cast("bigint").alias("completions"),
+        F.col("first_external.row_id").alias("first_row_id"),
+        F.col("first_external.company_enriched").alias("company"),
+        F.col("first_external.job_title").alias("job_title"),
+        F.col("ext_total").alias("enrollments"),
+        F.col("ext_completed").alias("completions"),
         "is_active",
     )
     return with_title_group(flat, "job_title", title_rules, config).select(

@@ -1,7 +1,8 @@
 """Top-k rankings per segment: courses, companies, branches.
 
-Every ranking is computed on an aggregate (one row per key and segment), so
-the fact table is read once with partial aggregation. ``row_number() <= k``
+Every ranking reads :func:`~enrollview.operators.segments.value_counts` (one
+row per value, audience and activity), so the fact table is read once with
+partial aggregation. ``row_number() <= k``
 over a per-segment window is planned with a partial ``WindowGroupLimit``
 before the shuffle, so each task forwards at most k rows per segment. Ties
 are broken by the label, ascending, so results are deterministic.
@@ -18,8 +19,6 @@ from enrollview.config import DEFAULT_CONFIG, ReportConfig
 from enrollview.functions.sqltext import with_cleaned
 from enrollview.operators.segments import additive_by_segment
 
-COMPLETED = "Completed"
-
 
 def top_k(df: DataFrame, partition: Sequence[str], order: Sequence[Column], k: int | None) -> DataFrame:
     """Add ``rank`` (1-based, bigint) within ``partition`` and keep ranks ``<= k``.
@@ -37,43 +36,43 @@ def top_k(df: DataFrame, partition: Sequence[str], order: Sequence[Column], k: i
     return out if k is None else out.filter(F.col("rank") <= k)
 
 
-def top_courses(rows: DataFrame, k: int) -> DataFrame:
+def top_courses(counts: DataFrame, k: int) -> DataFrame:
     """Courses by completed rows, per segment, top ``k``."""
-    done = rows.filter((F.col("status") == COMPLETED) & F.col("course").isNotNull())
-    per = additive_by_segment(done, [F.count(F.lit(1)).alias("completions")], keys=["course"])
+    done = counts.filter((F.col("dimension") == "course") & F.col("value").isNotNull() & (F.col("completions") > 0))
+    per = additive_by_segment(done, [F.sum("completions").alias("completions")], keys=["value"]).withColumnRenamed("value", "course")
     ranked = top_k(per, ["segment"], [F.desc("completions"), F.asc("course")], k)
     return ranked.select("segment", "rank", "course", "completions")
 
 
-def external_top_courses(clean: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    return top_courses(clean.filter(~F.col("is_internal")), config.top_courses_ext)
+def external_top_courses(counts: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return top_courses(counts.filter(~F.col("is_internal")), config.top_courses_ext)
+
+
+def internal_top_courses(counts: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return top_courses(counts.filter(F.col("is_internal")), config.top_courses_int)
 
 
-def internal_top_courses(clean: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    return top_courses(clean.filter(F.col("is_internal")), config.top_courses_int)
+def overall_top_courses(counts: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return top_courses(counts, config.top_courses_all)
 
 
-def overall_top_courses(clean: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    return top_courses(clean, config.top_courses_all)
+def _external_by(counts: DataFrame, dimension: str, name: str) -> DataFrame:
+    """External enrollments and completions per segment and value of ``dimension``."""
+    ext = counts.filter(~F.col("is_internal") & (F.col("dimension") == dimension))
+    sums = [F.sum(c).alias(c) for c in ("enrollments", "completions")]
+    return additive_by_segment(ext, sums, keys=["value"]).withColumnRenamed("value", name)
 
 
-def external_top_companies(clean: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def external_top_companies(counts: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Companies by external enrollments, with completions; ``''`` is a company."""
-    ext = clean.filter(~F.col("is_internal"))
-    per = additive_by_segment(
-        ext,
-        [F.count(F.lit(1)).alias("enrollments"), F.count_if(F.col("status") == COMPLETED).alias("completions")],
-        keys=["company_enriched"],
-    ).withColumnRenamed("company_enriched", "company")
+    per = _external_by(counts, "company_enriched", "company")
     ranked = top_k(per, ["segment"], [F.desc("enrollments"), F.asc("company")], config.top_companies_ext)
     return ranked.select("segment", "rank", "company", "enrollments", "completions")
 
 
-def branch_distribution(clean: DataFrame) -> DataFrame:
+def branch_distribution(counts: DataFrame) -> DataFrame:
     """External enrollments per branch, every branch, largest first."""
-    ext = clean.filter(~F.col("is_internal"))
-    per = additive_by_segment(ext, [F.count(F.lit(1)).alias("enrollments")], keys=["branch"])
-    ranked = top_k(per, ["segment"], [F.desc("enrollments"), F.asc("branch")], None)
+    ranked = top_k(_external_by(counts, "branch", "branch"), ["segment"], [F.desc("enrollments"), F.asc("branch")], None)
     return ranked.select("segment", "rank", "branch", "enrollments")
 
 

@@ -6,6 +6,10 @@ keys), which Spark combines map-side, and only then fan the small result out
 to the three segments: ``all`` is the union of the other two. Measures that
 add up (row counts, distinct learners) are summed; others (distinct
 companies, extremes) are re-aggregated after the fan-out.
+
+Reports about learners read :func:`learner_facts`, one grouping of the cleaned
+rows by username that finds the activity flag along the way; no row is joined.
+Reports about courses, companies and branches read :func:`value_counts`.
 """
 
 from __future__ import annotations
@@ -58,44 +62,81 @@ def all_segments(totals: DataFrame, zero_cols: Iterable[str]) -> DataFrame:
     return out.orderBy("segment_order").drop("segment_order")
 
 
-def user_activity_segments(clean: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per learner: latest access, segment, row count, any internal row."""
+def learner_facts(rows: DataFrame, config: ReportConfig = DEFAULT_CONFIG, measures: Iterable[Column] = ()) -> DataFrame:
+    """One row per learner, and one for all rows without a username, with what learner reports add up.
+
+    ``rows`` are all cleaned rows, with or without the activity flag. Rows are
+    combined map-side, so a username with very many of them costs one partial
+    row per task; measures that a report does not read are never computed.
+    ``first_external`` is the external row with the smallest id. Further
+    ``measures`` are aggregates over the rows. Rows without a username are
+    never active.
+    """
+    external, done = ~F.col("is_internal"), F.col("status") == "Completed"
+    facts = rows.groupBy("username").agg(
+        F.max("last_access").alias("latest_access"),
+        F.min("enrollment_date").alias("first_enrollment"),
+        F.max("enrollment_date").alias("last_enrollment"),
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(done).alias("completed"),
+        F.count_if(external).alias("ext_total"),
+        F.count_if(external & done).alias("ext_completed"),
+        F.count_if(external & (F.col("mobile") == "YES")).alias("ext_mobile"),
+        F.min(F.when(external, F.struct("row_id", "company_enriched", "job_title"))).alias("first_external"),
+        *measures,
+    )
+    active = F.col("username").isNotNull() & (F.col("latest_access") > ts_literal(config.cutover))
+    return facts.withColumn("is_active", F.coalesce(active, F.lit(False)))
+
+
+def value_counts(clean: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Rows by status for each value of each of the text ``columns``, counted in one pass.
+
+    Columns: is_active, is_internal, dimension (the column's name), value,
+    enrollments, completions, in_progress, enrolled_only.
+    """
+    status = F.col("status")
+    cells = F.inline(F.array(*[F.struct(F.lit(c).alias("dimension"), F.col(c).alias("value")) for c in columns]))
     return (
-        clean.filter(F.col("username").isNotNull())
-        .groupBy("username")
+        clean.select("is_active", "is_internal", "status", cells)
+        .groupBy("is_active", "is_internal", "dimension", "value")
         .agg(
-            F.max("last_access").alias("latest_access"),
-            F.count(F.lit(1)).alias("rows"),
-            F.bool_or("is_internal").alias("is_internal_any"),
-        )
-        .select(
-            "username",
-            "latest_access",
-            F.when(F.col("latest_access") > ts_literal(config.cutover), F.lit("active")).otherwise(F.lit("legacy")).alias("segment"),
-            "rows",
-            "is_internal_any",
+            F.count(F.lit(1)).alias("enrollments"),
+            F.count_if(status == "Completed").alias("completions"),
+            F.count_if(status == "In Progress").alias("in_progress"),
+            F.count_if(status == "Enrolled").alias("enrolled_only"),
         )
     )
 
 
-def user_segments(clean: DataFrame) -> DataFrame:
+def user_activity_segments(learners: DataFrame) -> DataFrame:
+    """One row per learner: latest access, segment, row count, any internal row."""
+    return learners.filter(F.col("username").isNotNull()).select(
+        "username",
+        "latest_access",
+        segment_of(F.col("is_active")).alias("segment"),
+        F.col("total").alias("rows"),
+        (F.col("total") > F.col("ext_total")).alias("is_internal_any"),
+    )
+
+
+def user_segments(learners: DataFrame) -> DataFrame:
     """Active, legacy and total learners and the legacy share, one row."""
-    per_flag = clean.filter(F.col("username").isNotNull()).groupBy("is_active").agg(F.count_distinct("username").alias("n"))
-    out = per_flag.agg(
-        F.coalesce(F.sum(F.when(F.col("is_active"), F.col("n"))), F.lit(0)).cast("bigint").alias("active_users"),
-        F.coalesce(F.sum(F.when(~F.col("is_active"), F.col("n"))), F.lit(0)).cast("bigint").alias("legacy_users"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_users"),
+    out = learners.filter(F.col("username").isNotNull()).agg(
+        F.count_if("is_active").alias("active_users"),
+        F.count_if(~F.col("is_active")).alias("legacy_users"),
+        F.count(F.lit(1)).alias("total_users"),
     )
     return out.withColumn("legacy_pct", round_decimal(pct(F.col("legacy_users"), F.col("total_users")), 1))
 
 
-def dataset_summary(clean: DataFrame) -> DataFrame:
+def dataset_summary(learners: DataFrame) -> DataFrame:
     """Rows, distinct learners and the enrollment month span, one row."""
-    agg = clean.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("username").alias("users"),
-        F.min("enrollment_date").alias("first"),
-        F.max("enrollment_date").alias("last"),
+    agg = learners.agg(
+        F.coalesce(F.sum("total"), F.lit(0)).alias("rows"),
+        F.count("username").alias("users"),
+        F.min("first_enrollment").alias("first"),
+        F.max("last_enrollment").alias("last"),
     )
     span = F.when(
         F.col("first").isNotNull(),

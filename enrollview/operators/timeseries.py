@@ -2,11 +2,11 @@
 
 The spine of a segment runs from the month of its first to the month of its
 last enrollment (all rows of the segment, both audiences) with no gaps.
-Series are counted in one pass: each row contributes an enrollment-month
-event and a completion-month event (``inline`` of a two-element array, a
-narrow step before the partial aggregation), grouped by ``is_active`` and
-month, fanned out to segments on the small result and left-joined from the
-spine. Activity outside the spine is dropped, as on the dashboard.
+Series read :func:`month_counts`, made in one pass: each row contributes an
+enrollment-month event and a completion-month event (``inline`` of a
+two-element array, a narrow step before the partial aggregation). These counts
+are fanned out to segments and left-joined from the spine. Logins read the
+learner facts. Activity outside the spine is dropped, as on the dashboard.
 """
 
 from __future__ import annotations
@@ -15,18 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enrollview.functions.dates import MONTH_LABEL, month_start
-from enrollview.functions.rules import Rule
 from enrollview.functions.sqltext import dept_sql, with_cleaned
-from enrollview.operators.kpis import with_department
-from enrollview.config import DEFAULT_CONFIG, ReportConfig
 from enrollview.operators.segments import additive_by_segment, fan_out
 
 SERIES = ("enrollments", "completions", "in_progress")
 
 
-def month_spine(clean: DataFrame) -> DataFrame:
-    """Every month from each segment's first to last enrollment, labelled."""
-    bounds = clean.groupBy("is_active").agg(F.min("enrollment_date").alias("lo"), F.max("enrollment_date").alias("hi"))
+def month_spine(spans: DataFrame) -> DataFrame:
+    """Every month from each segment's first to last enrollment, labelled.
+
+    ``spans`` has ``is_active``, ``first_enrollment`` and ``last_enrollment``,
+    as learner facts do.
+    """
+    bounds = spans.groupBy("is_active").agg(F.min("first_enrollment").alias("lo"), F.max("last_enrollment").alias("hi"))
     per_segment = fan_out(bounds).groupBy("segment").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
     months = per_segment.select(
         "segment",
@@ -35,11 +36,12 @@ def month_spine(clean: DataFrame) -> DataFrame:
     return months.select("segment", "month", F.date_format("month", MONTH_LABEL).alias("label"))
 
 
-def _month_events(rows: DataFrame) -> DataFrame:
-    """Counts per segment and month: enrollments, completions, in-progress."""
+def month_counts(clean: DataFrame) -> DataFrame:
+    """Enrollments, completions and in-progress rows by activity, audience and month."""
     status = F.col("status")
-    events = rows.select(
+    events = clean.select(
         "is_active",
+        "is_internal",
         F.inline(
             F.array(
                 F.struct(
@@ -57,18 +59,19 @@ def _month_events(rows: DataFrame) -> DataFrame:
             )
         ),
     ).filter(F.col("month").isNotNull())
-    return additive_by_segment(events, [F.sum(c).alias(c) for c in SERIES], keys=["month"])
+    return events.groupBy("is_active", "is_internal", "month").agg(*[F.sum(c).alias(c) for c in SERIES])
+
+
+def _counted_spine(months: DataFrame) -> DataFrame:
+    """The spine of the months in which the month counts have an enrollment."""
+    enrolled = months.filter(F.col("enrollments") > 0)
+    return month_spine(enrolled.select("is_active", F.col("month").alias("first_enrollment"), F.col("month").alias("last_enrollment")))
 
 
-def _logins(rows: DataFrame) -> DataFrame:
+def _logins(learners: DataFrame) -> DataFrame:
     """Learners per segment by the month of their latest access."""
-    latest = (
-        rows.filter(F.col("username").isNotNull() & F.col("last_access").isNotNull())
-        .groupBy("username", "is_active")
-        .agg(F.max("last_access").alias("latest"))
-        .withColumn("month", month_start("latest"))
-    )
-    return additive_by_segment(latest, [F.count(F.lit(1)).alias("logins")], keys=["month"])
+    seen = learners.filter(F.col("username").isNotNull() & F.col("latest_access").isNotNull())
+    return additive_by_segment(seen.withColumn("month", month_start("latest_access")), [F.count(F.lit(1)).alias("logins")], keys=["month"])
 
 
 def _on_spine(spine: DataFrame, counts: DataFrame, columns: list[str]) -> DataFrame:
@@ -78,53 +81,42 @@ def _on_spine(spine: DataFrame, counts: DataFrame, columns: list[str]) -> DataFr
     ).orderBy("segment", "month")
 
 
-def monthly_series(clean: DataFrame, rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Series ``columns`` of ``rows`` on the spine built from ``clean``."""
-    spine = month_spine(clean)
-    counts = None
-    event_cols = [c for c in columns if c in SERIES]
-    if event_cols:
-        counts = _month_events(rows).select("segment", "month", *event_cols)
-    if "logins" in columns:
-        logins = _logins(rows)
-        counts = logins if counts is None else counts.join(logins, ["segment", "month"], "full")
-    return _on_spine(spine, counts, columns)
+def _series(months: DataFrame, columns: list[str]) -> DataFrame:
+    return additive_by_segment(months, [F.sum(c).alias(c) for c in columns], keys=["month"])
 
 
-def monthly_enrollments(clean: DataFrame) -> DataFrame:
-    return monthly_series(clean, clean, ["enrollments"])
+def monthly_enrollments(months: DataFrame) -> DataFrame:
+    return _on_spine(_counted_spine(months), _series(months, ["enrollments"]), ["enrollments"])
 
 
-def monthly_completions(clean: DataFrame) -> DataFrame:
-    return monthly_series(clean, clean, ["completions"])
+def monthly_completions(months: DataFrame) -> DataFrame:
+    return _on_spine(_counted_spine(months), _series(months, ["completions"]), ["completions"])
 
 
-def monthly_in_progress(clean: DataFrame) -> DataFrame:
-    return monthly_series(clean, clean, ["in_progress"])
+def monthly_in_progress(months: DataFrame) -> DataFrame:
+    return _on_spine(_counted_spine(months), _series(months, ["in_progress"]), ["in_progress"])
 
 
-def monthly_logins(clean: DataFrame) -> DataFrame:
-    return monthly_series(clean, clean, ["logins"])
+def monthly_logins(learners: DataFrame) -> DataFrame:
+    return _on_spine(month_spine(learners), _logins(learners), ["logins"])
 
 
-def external_monthly(clean: DataFrame) -> DataFrame:
+def external_monthly(months: DataFrame) -> DataFrame:
     """External series on the spine of all the segment's rows."""
-    return monthly_series(clean, clean.filter(~F.col("is_internal")), ["enrollments", "completions", "in_progress"])
+    return _on_spine(_counted_spine(months), _series(months.filter(~F.col("is_internal")), list(SERIES)), list(SERIES))
 
 
-def overall_monthly(clean: DataFrame) -> DataFrame:
-    return monthly_series(clean, clean, ["enrollments", "completions", "logins"])
+def overall_monthly(months: DataFrame, learners: DataFrame) -> DataFrame:
+    """Enrollments, completions and last logins of both audiences."""
+    counts = _series(months, ["enrollments", "completions"]).join(_logins(learners), ["segment", "month"], "full")
+    return _on_spine(_counted_spine(months), counts, ["enrollments", "completions", "logins"])
 
 
-def department_monthly(clean: DataFrame, dept_rules: tuple[Rule, ...], config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Internal enrollments per department present and spine month."""
-    per = additive_by_segment(
-        with_department(clean, dept_rules, config).withColumn("month", month_start("enrollment_date")),
-        [F.count(F.lit(1)).alias("enrollments")],
-        keys=["dept", "month"],
-    )
+def department_monthly(departments: DataFrame, spans: DataFrame) -> DataFrame:
+    """Internal enrollments per department present and month of the spine of ``spans``."""
+    per = additive_by_segment(departments, [F.sum("enrollments").alias("enrollments")], keys=["dept", "month"])
     present = per.select("segment", "dept").distinct()
-    grid = present.join(month_spine(clean).select("segment", "month"), "segment")
+    grid = present.join(month_spine(spans).select("segment", "month"), "segment")
     out = grid.join(per.filter(F.col("month").isNotNull()), ["segment", "dept", "month"], "left")
     return out.select(
         "segment", "dept", "month", F.coalesce(F.col("enrollments"), F.lit(0)).cast("bigint").alias("enrollments")

@@ -1,8 +1,8 @@
 """The whole dashboard: per-segment sections and the five result documents.
 
-Every section is built from the report operators on the same cleaned table
-(normally the stored snapshot, so each report reads only the columns it
-needs). Rankings and series are small per segment or window (top-k lists,
+The cleaned table (normally the stored snapshot) is first reduced to a few
+aggregates (:func:`shared_aggregates`), each in one pass over it, and stored;
+every section then reads those with the report operators. Rankings and series are small per segment or window (top-k lists,
 months, departments, branches); they are collapsed into sorted arrays with
 ``collect_list`` over those small aggregates only, never over rows.
 Nesting happens at the end, when a document is serialised with ``to_json``.
@@ -10,13 +10,15 @@ Nesting happens at the end, when a document is serialised with ``to_json``.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from enrollview.config import DEFAULT_CONFIG, ReportConfig
 from enrollview.functions.rules import Rule
 from enrollview.operators import anomalies, companies, kpis, periods, profiles, ranking, segments, timeseries
-from enrollview.session import materialize
+from enrollview.session import stored
 
 DOCUMENT_NAMES = ("DS", "META", "ZP", "CO", "CMP")
 
@@ -44,36 +46,51 @@ def _or_empty(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def segment_dashboard(
-    clean: DataFrame,
-    title_rules: tuple[Rule, ...],
-    dept_rules: tuple[Rule, ...],
-    config: ReportConfig = DEFAULT_CONFIG,
-) -> DataFrame:
+@dataclass(frozen=True)
+class Aggregates:
+    """Stored aggregates of one cleaned table, read by all sections."""
+
+    learners: DataFrame
+    values: DataFrame
+    months: DataFrame
+    departments: DataFrame
+
+
+def shared_aggregates(clean: DataFrame, dept_rules: tuple[Rule, ...], config: ReportConfig = DEFAULT_CONFIG) -> Aggregates:
+    """Reduce the cleaned table to what the sections read (jobs run here)."""
+    return Aggregates(
+        learners=stored(segments.learner_facts(clean, config, periods.period_measures(config)), "learners"),
+        values=stored(segments.value_counts(clean, ["course", "company_enriched", "branch"]), "value-counts"),
+        months=stored(timeseries.month_counts(clean), "month-counts"),
+        departments=stored(kpis.department_counts(clean, dept_rules, config), "department-counts"),
+    )
+
+
+def segment_dashboard(facts: Aggregates, title_rules: tuple[Rule, ...], config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per segment: month labels and the ext, int, profiles, all sections."""
-    months = _items(timeseries.month_spine(clean), ["segment"], ["month"], ["label"], "months").select(
+    months = _items(timeseries.month_spine(facts.learners), ["segment"], ["month"], ["label"], "months").select(
         "segment", F.transform("months", lambda m: m["label"]).alias("months")
     )
 
-    ext_series = _items(timeseries.external_monthly(clean), ["segment"], ["month"], ["enrollments", "completions", "in_progress"], "monthly")
+    ext_series = _items(timeseries.external_monthly(facts.months), ["segment"], ["month"], ["enrollments", "completions", "in_progress"], "monthly")
     ext = _or_empty(
         _section(
-            kpis.external_kpis(clean),
+            kpis.external_kpis(facts.values),
             [
                 ext_series,
-                _items(ranking.external_top_courses(clean, config), ["segment"], ["rank"], ["course", "completions"], "top_courses"),
-                _items(ranking.external_top_companies(clean, config), ["segment"], ["rank"], ["company", "enrollments", "completions"], "top_companies"),
+                _items(ranking.external_top_courses(facts.values, config), ["segment"], ["rank"], ["course", "completions"], "top_courses"),
+                _items(ranking.external_top_companies(facts.values, config), ["segment"], ["rank"], ["company", "enrollments", "completions"], "top_companies"),
             ],
         ),
         ["monthly", "top_courses", "top_companies"],
     )
 
-    dept_series = timeseries.department_monthly(clean, dept_rules, config)
+    dept_series = timeseries.department_monthly(facts.departments, facts.learners)
     internal = _or_empty(
         _section(
-            kpis.internal_kpis(clean),
+            kpis.internal_kpis(facts.learners),
             [
-                _items(kpis.department_summary(clean, dept_rules, config), ["segment"], ["dept"], ["enrollments", "completions", "rate"], "departments"),
+                _items(kpis.department_summary(facts.departments), ["segment"], ["dept"], ["enrollments", "completions", "rate"], "departments"),
                 _items(
                     _items(dept_series, ["segment", "dept"], ["month"], ["enrollments"], "series").select(
                         "segment", "dept", F.transform("series", lambda s: s["enrollments"]).alias("data")
@@ -83,21 +100,21 @@ def segment_dashboard(
                     ["data"],
                     "dept_monthly",
                 ),
-                _items(ranking.internal_top_courses(clean, config), ["segment"], ["rank"], ["course", "completions"], "top_courses"),
+                _items(ranking.internal_top_courses(facts.values, config), ["segment"], ["rank"], ["course", "completions"], "top_courses"),
             ],
         ),
         ["departments", "dept_monthly", "top_courses"],
     )
 
-    prof = materialize(profiles.user_profiles(clean, title_rules, config))
+    prof = stored(profiles.user_profiles(facts.learners, title_rules, config), "profiles")
     profile = _or_empty(
         _section(
-            kpis.profile_kpis(clean),
+            kpis.profile_kpis(facts.learners),
             [
                 _items(profiles.completion_histogram(prof), ["segment"], ["bucket_order"], ["bucket", "users"], "histogram"),
                 _items(profiles.title_group_summary(prof), ["segment"], ["rank"], ["title_group", "users", "enrollments", "completions", "rate"], "title_groups"),
                 _items(profiles.top_users(prof, config), ["segment"], ["rank"], ["username", "company", "job_title", "completions", "enrollments"], "top_users"),
-                _items(ranking.branch_distribution(clean), ["segment"], ["rank"], ["branch", "enrollments"], "branches"),
+                _items(ranking.branch_distribution(facts.values), ["segment"], ["rank"], ["branch", "enrollments"], "branches"),
             ],
         ),
         ["histogram", "title_groups", "top_users", "branches"],
@@ -105,16 +122,16 @@ def segment_dashboard(
 
     overall = _or_empty(
         _section(
-            kpis.overall_kpis(clean),
+            kpis.overall_kpis(facts.learners),
             [
-                _items(timeseries.overall_monthly(clean), ["segment"], ["month"], ["enrollments", "completions", "logins"], "monthly"),
-                _items(ranking.overall_top_courses(clean, config), ["segment"], ["rank"], ["course", "completions"], "top_courses"),
+                _items(timeseries.overall_monthly(facts.months, facts.learners), ["segment"], ["month"], ["enrollments", "completions", "logins"], "monthly"),
+                _items(ranking.overall_top_courses(facts.values, config), ["segment"], ["rank"], ["course", "completions"], "top_courses"),
             ],
         ),
         ["monthly", "top_courses"],
     )
 
-    out = segments.segment_frame(clean.sparkSession)
+    out = segments.segment_frame(prof.sparkSession)
     out = out.join(months, "segment", "left").withColumn("months", F.coalesce("months", F.array().cast("array<string>")))
     for name, section in (("ext", ext), ("int", internal), ("profiles", profile), ("all", overall)):
         out = out.join(_struct_of(section, "segment", name), "segment", "left")
@@ -150,14 +167,21 @@ def result_documents(
 ) -> DataFrame:
     """The five result documents as rows of (name, compact JSON text).
 
-    DS: per segment, the dashboard sections. META: learner segment counts.
+    DS: per segment, the dashboard sections. META: learner segment counts,
+    and the rows, learners and date span of the table.
     ZP: zero-progress anomalies. CO: the company view per window. CMP: period
     comparisons per segment.
     """
-    dash = segment_dashboard(clean, title_rules, dept_rules, config)
+    facts = shared_aggregates(clean, dept_rules, config)
+    dash = segment_dashboard(facts, title_rules, config)
     ds = _keyed_document(dash, "segment", F.struct("months", "ext", "int", "profiles", "all"))
 
-    meta = segments.user_segments(clean).select(F.to_json(F.struct("*")).alias("json"))
+    meta = _merged_object(
+        [
+            ("learners", segments.user_segments(facts.learners).select(F.to_json(F.struct("*")).alias("json"))),
+            ("dataset", segments.dataset_summary(facts.learners).select(F.to_json(F.struct("*")).alias("json"))),
+        ]
+    )
 
     zp = _merged_object(
         [
@@ -182,7 +206,7 @@ def result_documents(
     co_view = companies.company_windows(clean, config)
     co = _keyed_document(co_view, "window", F.struct(*[c for c in co_view.columns if c != "window"]))
 
-    cmp_rows = periods.segment_comparison(clean, config)
+    cmp_rows = periods.segment_comparison(facts.learners, config)
     per_segment = cmp_rows.groupBy("segment").agg(
         F.first("last_login").alias("last_login"),
         F.map_from_entries(

@@ -55,11 +55,33 @@ def cleaned(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT
     return cleaning.clean_enrollments(raw_export(spark, tables_dir), consumer_domains(spark, tables_dir), config)
 
 
+def learners(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT_CONFIG, measures=()) -> DataFrame:
+    """What learner reports read: one grouping of the rows by username, no join."""
+    return segments.learner_facts(cleaned_rows(spark, tables_dir, config), config, measures)
+
+
+def course_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.value_counts(cleaned(spark, tables_dir), ["course"])
+
+
+def company_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.value_counts(cleaned(spark, tables_dir), ["company_enriched"])
+
+
+def month_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeseries.month_counts(cleaned(spark, tables_dir))
+
+
+def department_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpis.department_counts(cleaned(spark, tables_dir), dept_rules(spark, tables_dir))
+
+
 # Cleaning steps, each as its own view of the rows.
 
 
 def clean_enrollments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaned(spark, tables_dir)
+    """Clean the export, store the table in the shared folder and read it from there."""
+    return stored_cleaned(spark, tables_dir)
 
 
 def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,19 +122,19 @@ def classify_department(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_activity_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.user_activity_segments(cleaned_rows(spark, tables_dir))
+    return segments.user_activity_segments(learners(spark, tables_dir))
 
 
 def user_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.user_segments(cleaned(spark, tables_dir))
+    return segments.user_segments(learners(spark, tables_dir))
 
 
 def user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.user_profiles(cleaned(spark, tables_dir), title_rules(spark, tables_dir))
+    return profiles.user_profiles(learners(spark, tables_dir), title_rules(spark, tables_dir))
 
 
 def dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.dataset_summary(cleaned_rows(spark, tables_dir))
+    return segments.dataset_summary(learners(spark, tables_dir))
 
 
 def trailing_window(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,94 +145,90 @@ def trailing_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def month_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return timeseries.month_spine(cleaned(spark, tables_dir))
+    return timeseries.month_spine(learners(spark, tables_dir))
 
 
 def monthly_enrollments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return timeseries.monthly_enrollments(cleaned(spark, tables_dir))
+    return timeseries.monthly_enrollments(month_counts(spark, tables_dir))
 
 
 def monthly_completions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return timeseries.monthly_completions(cleaned(spark, tables_dir))
+    return timeseries.monthly_completions(month_counts(spark, tables_dir))
 
 
 def monthly_in_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return timeseries.monthly_in_progress(cleaned(spark, tables_dir))
+    return timeseries.monthly_in_progress(month_counts(spark, tables_dir))
 
 
 def monthly_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return timeseries.monthly_logins(cleaned(spark, tables_dir))
+    return timeseries.monthly_logins(learners(spark, tables_dir))
 
 
 def external_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return timeseries.external_monthly(cleaned(spark, tables_dir))
+    return timeseries.external_monthly(month_counts(spark, tables_dir))
 
 
 def overall_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return timeseries.overall_monthly(cleaned(spark, tables_dir))
+    return timeseries.overall_monthly(month_counts(spark, tables_dir), learners(spark, tables_dir))
 
 
 def department_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return timeseries.department_monthly(cleaned(spark, tables_dir), dept_rules(spark, tables_dir))
+    return timeseries.department_monthly(department_counts(spark, tables_dir), learners(spark, tables_dir))
 
 
 # Segment KPIs and rankings.
 
 
 def external_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.external_kpis(cleaned(spark, tables_dir))
+    return kpis.external_kpis(company_counts(spark, tables_dir))
 
 
 def internal_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.internal_kpis(cleaned(spark, tables_dir))
+    return kpis.internal_kpis(learners(spark, tables_dir))
 
 
 def overall_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.overall_kpis(cleaned(spark, tables_dir))
+    return kpis.overall_kpis(learners(spark, tables_dir))
 
 
 def profile_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.profile_kpis(cleaned(spark, tables_dir))
+    return kpis.profile_kpis(learners(spark, tables_dir))
 
 
 def department_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.department_summary(cleaned(spark, tables_dir), dept_rules(spark, tables_dir))
+    return kpis.department_summary(department_counts(spark, tables_dir))
 
 
 def external_top_courses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ranking.external_top_courses(cleaned(spark, tables_dir))
+    return ranking.external_top_courses(course_counts(spark, tables_dir))
 
 
 def internal_top_courses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ranking.internal_top_courses(cleaned(spark, tables_dir))
+    return ranking.internal_top_courses(course_counts(spark, tables_dir))
 
 
 def overall_top_courses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ranking.overall_top_courses(cleaned(spark, tables_dir))
+    return ranking.overall_top_courses(course_counts(spark, tables_dir))
 
 
 def external_top_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ranking.external_top_companies(cleaned(spark, tables_dir))
+    return ranking.external_top_companies(company_counts(spark, tables_dir))
 
 
 def branch_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ranking.branch_distribution(cleaned(spark, tables_dir))
-
-
-def _profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.user_profiles(cleaned(spark, tables_dir), title_rules(spark, tables_dir))
+    return ranking.branch_distribution(segments.value_counts(cleaned(spark, tables_dir), ["branch"]))
 
 
 def completion_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.completion_histogram(_profiles(spark, tables_dir))
+    return profiles.completion_histogram(user_profiles(spark, tables_dir))
 
 
 def title_group_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.title_group_summary(_profiles(spark, tables_dir))
+    return profiles.title_group_summary(user_profiles(spark, tables_dir))
 
 
 def top_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.top_users(_profiles(spark, tables_dir))
+    return profiles.top_users(user_profiles(spark, tables_dir))
 
 
 # Zero-progress anomalies (whole table, no activity flag needed).
@@ -288,7 +306,7 @@ def approx_company_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def period_comparison(spark: SparkSession, tables_dir: str, config: ReportConfig = REPORT_CONFIG) -> DataFrame:
-    return periods.period_comparison(cleaned_rows(spark, tables_dir), config)
+    return periods.period_comparison(learners(spark, tables_dir, config, periods.period_measures(config)), config)
 
 
 def period_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,11 +316,11 @@ def period_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def last_login(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return periods.last_login(cleaned(spark, tables_dir))
+    return periods.last_login(learners(spark, tables_dir))
 
 
 def segment_comparison(spark: SparkSession, tables_dir: str, config: ReportConfig = REPORT_CONFIG) -> DataFrame:
-    return periods.segment_comparison(cleaned(spark, tables_dir), config)
+    return periods.segment_comparison(learners(spark, tables_dir, config, periods.period_measures(config)), config)
 
 
 def zip_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,7 +354,8 @@ def stored_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def segment_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.segment_dashboard(stored_cleaned(spark, tables_dir), title_rules(spark, tables_dir), dept_rules(spark, tables_dir))
+    facts = dashboard.shared_aggregates(stored_cleaned(spark, tables_dir), dept_rules(spark, tables_dir))
+    return dashboard.segment_dashboard(facts, title_rules(spark, tables_dir))
 
 
 def document_json_export(spark: SparkSession, tables_dir: str, config: ReportConfig = REPORT_CONFIG) -> DataFrame:
@@ -358,8 +377,11 @@ def snapshot_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def dashboard_refresh(spark: SparkSession, tables_dir: str, config: ReportConfig = REPORT_CONFIG) -> DataFrame:
-    """Archive to snapshot to the five JSON documents (written and returned)."""
+def dashboard_refresh(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Archive to snapshot to the five JSON documents (written and returned).
+
+    Periods are compared as of the current day unless ``config`` names another.
+    """
     return refresh.dashboard_refresh(
         spark,
         tables.read_table(spark, tables_dir, tables.EXPORT_ARCHIVE),

@@ -22,7 +22,7 @@ ledger, one row per archive, not the rows table.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -51,10 +51,10 @@ def _committed(spark: SparkSession, output_dir: str, part: str, schema: str) ->
     return committed_rows(rows, read_commits(spark, f"{output_dir}/commits"))
 
 
-def _one_per_name(archives: DataFrame) -> DataFrame:
-    """Keep one file per archive name within a batch (the earliest path)."""
-    w = Window.partitionBy("archive_name").orderBy("exported_at", "path")
-    return archives.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1).drop("_n", "path")
+def _new_paths(batch: DataFrame, taken_before: DataFrame) -> DataFrame:
+    """The files to read: the earliest of each archive name that no committed batch took."""
+    first = batch.groupBy("archive_name").agg(F.min_by("path", F.struct("exported_at", "path")).alias("path"))
+    return first.join(taken_before, "archive_name", "left_anti")
 
 
 def write_batch(batch: DataFrame, batch_id: int, output_dir: str) -> None:
@@ -64,18 +64,16 @@ def write_batch(batch: DataFrame, batch_id: int, output_dir: str) -> None:
     if is_committed(spark, f"{output_dir}/commits", batch_id):
         return
     taken_before = _committed(spark, output_dir, "archives", "archive_name string").select("archive_name")
-    archives = _one_per_name(batch.select("archive_name", "exported_at", "content", "path"))
-    archives = archives.join(taken_before, "archive_name", "left_anti").persist()
-    try:
-        attempt = new_attempt()
-        folder = f"batch_id={batch_id}/attempt={attempt}"
-        scan_archives(archives).write.mode("errorifexists").parquet(f"{output_dir}/rows/{folder}")
-        failures = archive_status(archives).filter(F.col("status") != STATUS_OK)
-        failures.write.mode("errorifexists").parquet(f"{output_dir}/failures/{folder}")
-        archives.select("archive_name").write.mode("errorifexists").parquet(f"{output_dir}/archives/{folder}")
-        append_commit(spark, f"{output_dir}/commits", attempt, batch_id=batch_id)
-    finally:
-        archives.unpersist()
+    attempt = new_attempt()
+    folder = f"batch_id={batch_id}/attempt={attempt}"
+    taken = f"{output_dir}/archives/{folder}"
+    _new_paths(batch, taken_before).write.mode("errorifexists").parquet(taken)
+    chosen = spark.read.schema("archive_name string, path string").parquet(taken).select("path")
+    archives = batch.join(chosen, "path", "left_semi").select("archive_name", "exported_at", "content")
+    scan_archives(archives).write.mode("errorifexists").parquet(f"{output_dir}/rows/{folder}")
+    failures = archive_status(archives).filter(F.col("status") != STATUS_OK)
+    failures.write.mode("errorifexists").parquet(f"{output_dir}/failures/{folder}")
+    append_commit(spark, f"{output_dir}/commits", attempt, batch_id=batch_id)
 
 
 def start_archive_ingest(

@@ -19,26 +19,26 @@ def _by_segment(df):
 
 def test_active_plus_legacy_is_all(clean):
     for report, cols in (
-        (kpis.overall_kpis(clean), ["total", "completed", "unique_users", "ext_total", "int_total"]),
-        (kpis.external_kpis(clean), ["total", "completed", "in_progress", "enrolled_only"]),
-        (kpis.internal_kpis(clean), ["total", "completed", "unique_users"]),
-        (kpis.profile_kpis(clean), ["total_users", "mobile_yes"]),
+        (kpis.overall_kpis(segments.learner_facts(clean)), ["total", "completed", "unique_users", "ext_total", "int_total"]),
+        (kpis.external_kpis(segments.value_counts(clean, ["company_enriched"])), ["total", "completed", "in_progress", "enrolled_only"]),
+        (kpis.internal_kpis(segments.learner_facts(clean)), ["total", "completed", "unique_users"]),
+        (kpis.profile_kpis(segments.learner_facts(clean)), ["total_users", "mobile_yes"]),
     ):
         s = _by_segment(report)
         for c in cols:
             assert s["active"][c] + s["legacy"][c] == s["all"][c], c
-    u = segments.user_segments(clean).first()
+    u = segments.user_segments(segments.learner_facts(clean)).first()
     assert u["active_users"] + u["legacy_users"] == u["total_users"]
 
 
 def test_audiences_add_up(clean):
-    for r in kpis.overall_kpis(clean).collect():
+    for r in kpis.overall_kpis(segments.learner_facts(clean)).collect():
         assert r["ext_total"] + r["int_total"] == r["total"]
 
 
 def test_histogram_and_roles_sum_to_learners(spark, clean, odd):
-    prof = profiles.user_profiles(clean, jobs.title_rules(spark, odd))
-    totals = {r["segment"]: r["total_users"] for r in kpis.profile_kpis(clean).collect()}
+    prof = profiles.user_profiles(segments.learner_facts(clean), jobs.title_rules(spark, odd))
+    totals = {r["segment"]: r["total_users"] for r in kpis.profile_kpis(segments.learner_facts(clean)).collect()}
     hist, roles = {}, {}
     for r in profiles.completion_histogram(prof).collect():
         hist[r["segment"]] = hist.get(r["segment"], 0) + r["users"]
@@ -53,12 +53,16 @@ def test_bulk_learner_list_matches_kpi(clean):
 
 def test_repartitioning_changes_nothing(spark, odd, clean):
     shuffled = clean.repartition(13, "course")
-    for fn in (kpis.external_kpis, kpis.overall_kpis, segments.dataset_summary):
-        assert sorted(map(tuple, fn(clean).collect())) == sorted(map(tuple, fn(shuffled).collect()))
+    for fn, facts in (
+        (kpis.external_kpis, lambda rows: segments.value_counts(rows, ["company_enriched"])),
+        (kpis.overall_kpis, segments.learner_facts),
+        (segments.dataset_summary, segments.learner_facts),
+    ):
+        assert sorted(map(tuple, fn(facts(clean)).collect())) == sorted(map(tuple, fn(facts(shuffled)).collect()))
 
 
 def test_approximate_counts_are_close(spark, odd, clean):
-    exact = segments.user_segments(clean).first()
+    exact = segments.user_segments(segments.learner_facts(clean)).first()
     approx = segments.approx_user_segments(clean).first()
     for c in ("active_users", "legacy_users", "total_users"):
         assert abs(approx[c] - exact[c]) <= 0.05 * exact[c]

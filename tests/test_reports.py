@@ -10,6 +10,7 @@ from enrollview.config import ReportConfig
 from enrollview.functions.rules import load_rules
 from enrollview.operators import anomalies, companies, kpis, periods, profiles, ranking, segments, timeseries
 from enrollview.operators.cleaning import clean_enrollments
+from enrollview.operators.segments import learner_facts, value_counts
 from enrollview.sources import tables
 from tests.rows import learner, raw_rows
 
@@ -39,7 +40,7 @@ def test_ratio_rounding_modes(spark):
 
 def test_empty_segment_reads_as_zeros(spark):
     clean = _clean(spark, [dict(username="u", email="u@x.example", user_last_access=LEGACY, enrollment_status="Completed")])
-    got = {r["segment"]: r for r in kpis.external_kpis(clean).collect()}
+    got = {r["segment"]: r for r in kpis.external_kpis(value_counts(clean, ["company_enriched"])).collect()}
     assert set(got) == {"all", "active", "legacy"}
     assert (got["active"]["total"], got["active"]["completion_rate"], got["active"]["unique_companies"]) == (0, 0.0, 0)
     assert (got["all"]["total"], got["all"]["completed"], got["all"]["completion_rate"]) == (1, 1, 100.0)
@@ -50,7 +51,7 @@ def test_status_is_case_sensitive_and_other_statuses_count_only_in_total(spark):
         dict(username="u", email="u@x.example", enrollment_status=s, user_last_access=LEGACY)
         for s in ["Completed", "completed", "In Progress", "Enrolled", "Waiting List"]
     ]
-    r = [x for x in kpis.external_kpis(_clean(spark, rows)).collect() if x["segment"] == "all"][0]
+    r = [x for x in kpis.external_kpis(value_counts(_clean(spark, rows), ["company_enriched"])).collect() if x["segment"] == "all"][0]
     assert (r["total"], r["completed"], r["in_progress"], r["enrolled_only"]) == (5, 1, 1, 1)
 
 
@@ -60,14 +61,14 @@ def test_completed_row_without_course_counts_in_totals_only(spark):
         dict(username="u", email="u@x.example", course_title="C1", enrollment_status="Completed", user_last_access=LEGACY),
     ]
     clean = _clean(spark, rows)
-    courses = [r for r in ranking.external_top_courses(clean).collect() if r["segment"] == "all"]
+    courses = [r for r in ranking.external_top_courses(value_counts(clean, ["course"])).collect() if r["segment"] == "all"]
     assert [(r["course"], r["completions"]) for r in courses] == [("C1", 1)]
-    assert [r["completed"] for r in kpis.external_kpis(clean).collect() if r["segment"] == "all"] == [2]
+    assert [r["completed"] for r in kpis.external_kpis(value_counts(clean, ["company_enriched"])).collect() if r["segment"] == "all"] == [2]
 
 
 def test_mobile_share_divides_rows_by_learners(spark):
     rows = learner("m", 3, email="m@x.example", mobile_access="Yes", user_last_access=LEGACY)
-    r = [x for x in kpis.profile_kpis(_clean(spark, rows)).collect() if x["segment"] == "all"][0]
+    r = [x for x in kpis.profile_kpis(learner_facts(_clean(spark, rows))).collect() if x["segment"] == "all"][0]
     assert (r["total_users"], r["mobile_yes"], r["mobile_pct"]) == (1, 3, 300.0)
 
 
@@ -76,7 +77,7 @@ def test_completion_histogram_buckets(spark, title_rules):
     for i, n in enumerate([0, 1, 2, 3, 4, 5, 6, 10, 11]):
         rows += learner(f"u{i}", n, email=f"u{i}@x.example", enrollment_status="Completed", user_last_access=LEGACY)
         rows += learner(f"u{i}", 1, email=f"u{i}@x.example", enrollment_status="Enrolled", user_last_access=LEGACY)
-    hist = profiles.completion_histogram(profiles.user_profiles(_clean(spark, rows), title_rules)).collect()
+    hist = profiles.completion_histogram(profiles.user_profiles(learner_facts(_clean(spark, rows)), title_rules)).collect()
     assert [r["users"] for r in hist if r["segment"] == "all"] == [1, 1, 2, 2, 2, 1]
     assert [r["users"] for r in hist if r["segment"] == "active"] == [0] * 6
     assert len(hist) == 18
@@ -88,7 +89,7 @@ def test_first_row_sets_title_and_company(spark, title_rules):
         dict(row_no=9, username="u", email="u@x.example", job_title="Engineer", company_name="Later Co", user_last_access=LEGACY),
         dict(row_no=5, username="u", email="u@x.example", job_title=None, company_name="First Co", user_last_access=LEGACY),
     ]
-    p = profiles.user_profiles(_clean(spark, rows), title_rules).first()
+    p = profiles.user_profiles(learner_facts(_clean(spark, rows)), title_rules).first()
     assert (p["first_row_id"], p["company"], p["job_title"], p["title_group"], p["enrollments"]) == (5, "First Co", "", "Not Specified", 3)
 
 
@@ -99,7 +100,7 @@ def test_top_users_ties_go_to_first_appearance_and_skip_missing_usernames(spark,
         dict(row_no=2, username=None, email="n@x.example", enrollment_status="Completed", user_last_access=LEGACY),
         dict(row_no=4, username="c", email="c@x.example", company_name="nan", job_title=" None ", user_last_access=LEGACY),
     ]
-    top = [r for r in profiles.top_users(profiles.user_profiles(_clean(spark, rows), title_rules)).collect() if r["segment"] == "all"]
+    top = [r for r in profiles.top_users(profiles.user_profiles(learner_facts(_clean(spark, rows)), title_rules)).collect() if r["segment"] == "all"]
     top.sort(key=lambda r: r["rank"])
     assert [r["username"] for r in top] == ["a", "b", "c"]
     assert (top[2]["completions"], top[2]["job_title"]) == (0, "")
@@ -112,7 +113,7 @@ def test_repeated_row_ids_rank_learners_by_name(spark, title_rules):
         dict(row_no=7, username="amy", email="a@x.example", enrollment_status="Completed", user_last_access=LEGACY),
         dict(row_no=7, username="amy", email="a@x.example", company_name="Beta", user_last_access=LEGACY),
     ]
-    prof = profiles.user_profiles(_clean(spark, rows), title_rules)
+    prof = profiles.user_profiles(learner_facts(_clean(spark, rows)), title_rules)
     top = sorted((r for r in profiles.top_users(prof).collect() if r["segment"] == "all"), key=lambda r: r["rank"])
     assert [r["username"] for r in top] == ["amy", "zed"]
     assert top[0]["company"] == "Beta"
@@ -147,16 +148,16 @@ def test_trailing_window_without_dates_keeps_every_row(spark):
 
 def test_month_spine_keeps_the_last_month(spark):
     rows = [dict(enrollment_date="2024-01-15 10:00:00"), dict(enrollment_date="2024-03-03 09:00:00")]
-    spine = [r for r in timeseries.month_spine(_clean(spark, rows)).collect() if r["segment"] == "all"]
+    spine = [r for r in timeseries.month_spine(learner_facts(_clean(spark, rows))).collect() if r["segment"] == "all"]
     assert [r["label"] for r in sorted(spine, key=lambda r: r["month"])] == ["Jan 2024", "Feb 2024", "Mar 2024"]
 
 
 def test_completions_outside_the_spine_are_dropped(spark):
     rows = [dict(enrollment_date="2024-01-15", completion_date="2024-06-01", enrollment_status="Completed")]
     clean = _clean(spark, rows)
-    series = [r for r in timeseries.monthly_completions(clean).collect() if r["segment"] == "all"]
+    series = [r for r in timeseries.monthly_completions(timeseries.month_counts(clean)).collect() if r["segment"] == "all"]
     assert sum(r["completions"] for r in series) == 0
-    assert [r["completed"] for r in kpis.overall_kpis(clean).collect() if r["segment"] == "all"] == [1]
+    assert [r["completed"] for r in kpis.overall_kpis(learner_facts(clean)).collect() if r["segment"] == "all"] == [1]
 
 
 def test_week_over_week_ranges_are_half_open(spark):
@@ -165,7 +166,9 @@ def test_week_over_week_ranges_are_half_open(spark):
         dict(username="b", enrollment_date="2025-04-02 00:00:00"),
         dict(username="c", enrollment_date="2025-04-09 00:00:00"),
     ]
-    cmp = periods.period_comparison(_clean(spark, rows), ReportConfig(as_of=dt.date(2025, 4, 8))).collect()
+    config = ReportConfig(as_of=dt.date(2025, 4, 8))
+    learners = learner_facts(_clean(spark, rows), config, periods.period_measures(config))
+    cmp = periods.period_comparison(learners, config).collect()
     wow = {r["side"]: r for r in cmp if r["period"] == "wow"}
     assert (wow["current"]["enrollments"], wow["prior"]["enrollments"]) == (1, 1)
     assert (wow["current"]["label"], wow["prior"]["label"]) == ("Apr 2 – Apr 8", "Mar 26 – Apr 1")
@@ -176,7 +179,7 @@ def test_week_over_week_ranges_are_half_open(spark):
 
 def test_last_login_format_and_empty_segment(spark):
     rows = [dict(username="a", user_last_access="2024-04-08 10:00:00")]
-    got = {r["segment"]: r["last_login"] for r in periods.last_login(_clean(spark, rows)).collect()}
+    got = {r["segment"]: r["last_login"] for r in periods.last_login(learner_facts(_clean(spark, rows))).collect()}
     assert got == {"all": "Apr 08, 2024", "active": "—", "legacy": "Apr 08, 2024"}
 
 

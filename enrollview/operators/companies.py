@@ -48,8 +48,9 @@ def window_frame(spark, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
 
 def _windowed(clean: DataFrame, config: ReportConfig) -> DataFrame:
     """Company rows with one boolean column ``in0``, ``in1``, ... per look-back window."""
-    inside = [in_trailing_window(clean, days).alias(f"in{i}") for i, (_, days) in enumerate(config.windows)]
-    return company_rows(clean).select(F.col("company_enriched").alias("company"), "username", completed().alias("done"), *inside)
+    inside = [in_trailing_window(F.col("latest"), days).alias(f"in{i}") for i, (_, days) in enumerate(config.windows)]
+    rows = company_rows(clean).withColumn("latest", latest_enrollment(clean))
+    return rows.select(F.col("company_enriched").alias("company"), "username", completed().alias("done"), *inside)
 
 
 def _window_rows(per_company: DataFrame, measures: list[str], config: ReportConfig) -> DataFrame:

@@ -150,43 +150,25 @@ def latest_enrollment(clean: DataFrame) -> Column:
     return clean.select(F.max("enrollment_date")).scalar()
 
 
-def in_trailing_window(clean: DataFrame, days: int | None) -> Column:
-    """Row filter: enrolled within ``days`` of the table's latest enrollment.
+def in_trailing_window(latest: Column, days: int | None) -> Column:
+    """Row filter: enrolled within ``days`` of the ``latest`` enrollment of the table.
 
     Inclusive and exact to the second (``M - days * 24h``). Without any parsed
     enrollment date no row is filtered out.
     """
     if days is None:
         return F.lit(True)
-    latest = latest_enrollment(clean)
     cutoff = latest - F.make_dt_interval(F.lit(days))
     return latest.isNull() | (F.col("enrollment_date") >= cutoff)
 
 
-def window_membership(clean: DataFrame, config: ReportConfig = DEFAULT_CONFIG, include_all: bool = True) -> Column:
-    """Array of window names, null where the row is outside that window.
-
-    Windows nest, so one pass tags each row with every window it falls in
-    instead of scanning the table once per window; explode it with
-    :func:`explode_windows`.
-    """
-    tags = [
-        F.when(in_trailing_window(clean, days), F.lit(name))
-        for name, days in config.windows
-        if include_all or days is not None
-    ]
-    return F.array(*tags)
-
-
-def explode_windows(rows: DataFrame, clean: DataFrame, columns, config: ReportConfig = DEFAULT_CONFIG, include_all: bool = True) -> DataFrame:
-    """One row per (row, window it belongs to), with ``columns`` kept."""
-    tagged = rows.select(F.explode(window_membership(clean, config, include_all)).alias("window"), *columns)
-    return tagged.filter(F.col("window").isNotNull())
-
-
 def trailing_window(clean: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rows in each trailing look-back window (``last24`` and ``last90``)."""
-    return explode_windows(clean, clean, ["row_id", "enrollment_date"], config, include_all=False)
+    latest = F.col("latest")
+    tags = [F.when(in_trailing_window(latest, days), F.lit(name)) for name, days in config.windows if days is not None]
+    rows = clean.select("row_id", "enrollment_date", latest_enrollment(clean).alias("latest"))
+    tagged = rows.select(F.explode(F.array(*tags)).alias("window"), "row_id", "enrollment_date")
+    return tagged.filter(F.col("window").isNotNull())
 
 
 def approx_user_segments(rows: DataFrame, config: ReportConfig = DEFAULT_CONFIG, lg_k: int = 12) -> DataFrame:

@@ -124,8 +124,9 @@ def clean_rows(
     consumer_domains: tuple[str, ...],
     config: ReportConfig = DEFAULT_CONFIG,
     row_id: str = "row_no",
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Per-row cleaning: every cleaned column except ``is_active``.
+    """Per-row cleaning: every cleaned column except ``is_active``, then the columns to ``keep`` as they are.
 
     Narrow: no shuffle, one codegen stage. Texts equal to a missing-value
     token become null first; then defaults, trimming, lenient parsing of
@@ -151,6 +152,7 @@ def clean_rows(
         strip(F.col("course_last_access")).alias("_course_access"),
         strip(F.col("user_last_access")).alias("_user_access"),
         F.lower(F.split_part(F.col("email"), F.lit("@"), F.lit(2))).alias("_domain"),
+        *keep,
     )
     # The typed company, trimmed, keeps its case; otherwise the text between
     # the first "@" of the e-mail and the next one, lower-cased and not
@@ -179,6 +181,7 @@ def clean_rows(
         parse_trimmed_timestamp(F.col("_user_access")).alias("last_access"),
         internal_expr(F.col("email"), config).alias("is_internal"),
         company.alias("company_enriched"),
+        *keep,
     )
 
 
@@ -207,9 +210,10 @@ def clean_enrollments(
     consumer_domains: tuple[str, ...],
     config: ReportConfig = DEFAULT_CONFIG,
     row_id: str = "row_no",
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """The typed enrollment table every report reads (one row per raw row)."""
-    return flag_active(clean_rows(raw, consumer_domains, config, row_id), config).select(*CLEAN_COLUMNS)
+    """The typed enrollment table every report reads (one row per raw row), with the columns to ``keep``."""
+    return flag_active(clean_rows(raw, consumer_domains, config, row_id, keep), config).select(*CLEAN_COLUMNS, *keep)
 
 
 def _column_view_sql(columns: str, flagged: bool = False) -> str:

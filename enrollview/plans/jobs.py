@@ -17,12 +17,26 @@ from pyspark.sql import functions as F
 
 from enrollview.config import DEFAULT_CONFIG, ReportConfig
 from enrollview.functions.rules import load_domains, load_rules
-from enrollview.operators import anomalies, cleaning, companies, kpis, periods, profiles, quality, ranking, segments, timeseries
+from enrollview.operators import (
+    anomalies,
+    cleaning,
+    cohorts,
+    companies,
+    directory,
+    history,
+    kpis,
+    periods,
+    profiles,
+    quality,
+    ranking,
+    segments,
+    timeseries,
+)
 from enrollview.sources import tables
 from enrollview.plans import dashboard, refresh
-from enrollview.session import job_dir, materialize
+from enrollview.session import job_dir, materialize, stored
 from enrollview.sources.archives import failed_exports as archive_failures
-from enrollview.sources.archives import scan_archives
+from enrollview.sources.archives import archive_status, scan_archives, scan_dated_archives, scan_report_files
 from enrollview.sources.commits import new_attempt
 from enrollview.sources.snapshot import SnapshotStore
 
@@ -302,6 +316,16 @@ def approx_company_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return companies.approx_company_users(cleaned_rows(spark, tables_dir))
 
 
+def company_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names and mail domains of each company, with their learners."""
+    return directory.company_directory(cleaned_rows(spark, tables_dir), consumer_domains(spark, tables_dir))
+
+
+def completion_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completions of each month's enrollments by the months that they took."""
+    return cohorts.completion_cohorts(cleaned_rows(spark, tables_dir))
+
+
 # Period comparison (reporting day fixed for repeatable reports).
 
 
@@ -394,6 +418,35 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, config: ReportConfig
     )
 
 
+# All archived exports. Their reports name no companies, so no consumer domains are read.
+
+
+def enrollment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge all archived exports into a history of statuses, store it as the current table and read it."""
+    raw = scan_dated_archives(tables.read_table(spark, tables_dir, tables.EXPORT_ARCHIVE))
+    rows = cleaning.clean_rows(raw, (), row_id="line_no", keep=history.EXPORT_ORDER)
+    return SnapshotStore(spark, _deployment_dir(spark, tables_dir, "history")).publish(history.enrollment_history(rows), "all-exports")
+
+
+def refresh_history(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The headline figures of a dashboard refresh on the day of each archive."""
+    archives = tables.read_table(spark, tables_dir, tables.EXPORT_ARCHIVE)
+    rows = cleaning.clean_rows(scan_archives(archives), (), config, row_id="line_no", keep=("archive_name",))
+    columns = ("archive_name", "username", "status", "enrollment_date", "completion_date", "last_access")
+    return history.refresh_history(archive_status(archives), stored(rows.select(*columns), "archived-rows"), config)
+
+
+def load_report_files(files: DataFrame, domains: tuple[str, ...], config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The cleaned enrollment table of saved report CSV files (file_name, content), keyed by file_name and line_no.
+
+    List a folder with :func:`enrollview.sources.archives.report_files`;
+    :func:`enrollview.sources.archives.rejected_files` names the unusable ones.
+    """
+    raw = scan_report_files(files)
+    clean = cleaning.clean_enrollments(raw, domains, config, row_id="line_no", keep=("file_name",))
+    return clean.select("file_name", F.col("row_id").alias("line_no"), *[c for c in cleaning.CLEAN_COLUMNS if c != "row_id"])
+
+
 # Data quality of the inputs.
 
 

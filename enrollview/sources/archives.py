@@ -1,4 +1,4 @@
-"""Export archives (ZIP downloads of the report) to raw text rows.
+"""Export archives (ZIP downloads of the report) and saved report files to raw text rows.
 
 An archive row carries the file name, the download time and the ZIP bytes,
 as a ``binaryFile`` listing or a table of archives gives them. Unpacking
@@ -6,7 +6,8 @@ runs in ``mapInPandas``: each task opens its archives, picks the report
 member (the first ``.csv`` member in any case, in archive order), streams it
 through the C ``csv`` reader without holding the decompressed text, and
 emits rows in chunks. Parallelism comes from the number of archives; no
-archive bytes are shuffled.
+archive bytes are shuffled. Report CSV files saved without an archive go
+through the same reader.
 
 The functions that run on executors use only the standard library and
 pandas, and this module is shipped by value, so executors need no copy of
@@ -18,7 +19,7 @@ from __future__ import annotations
 import sys
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrollview.config import EXPORT_HEADERS, MISSING_TOKENS, RAW_COLUMNS, REQUIRED_HEADERS
@@ -43,11 +44,11 @@ def _report_member(zf):
     return None
 
 
-def _open_report(content):
-    """(zipfile, member, reader, header_map, problem) for one archive.
+def _open_report(content, zipped=True):
+    """(member name, reader, header positions, problem) for one archive or report file.
 
-    The whole report is read once before any row is used, so that an archive
-    damaged or wrongly encoded anywhere is reported and yields no partial report.
+    The whole report is read once before any row is used, so that one damaged
+    or wrongly encoded anywhere is reported and yields no partial report.
     """
     import csv
     import io
@@ -55,43 +56,46 @@ def _open_report(content):
     import zlib
 
     csv.field_size_limit(2**31 - 1)
-
-    try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
-    except (zipfile.BadZipFile, OSError) as exc:
-        return None, None, None, None, (STATUS_UNREADABLE, str(exc))
-    member = _report_member(zf)
-    if member is None:
-        return zf, None, None, None, (STATUS_NO_CSV, "archive has no CSV member")
+    name = None
+    if zipped:
+        try:
+            zf = zipfile.ZipFile(io.BytesIO(content))
+        except (zipfile.BadZipFile, OSError) as exc:
+            return None, None, None, (STATUS_UNREADABLE, str(exc))
+        member = _report_member(zf)
+        if member is None:
+            return None, None, None, (STATUS_NO_CSV, "archive has no CSV member")
+        name = member.filename
 
     def open_reader():
-        return csv.reader(io.TextIOWrapper(zf.open(member), encoding="utf-8-sig", newline=""))
+        stream = zf.open(member) if zipped else io.BytesIO(content)
+        return csv.reader(io.TextIOWrapper(stream, encoding="utf-8-sig", newline=""))
 
     try:
         for _ in open_reader():
             pass
     except (zipfile.BadZipFile, zlib.error, csv.Error, UnicodeDecodeError, EOFError, OSError, RuntimeError) as exc:
-        return zf, member, None, None, (STATUS_UNREADABLE, str(exc))
+        return name, None, None, (STATUS_UNREADABLE, str(exc))
     reader = open_reader()
     header = next(reader, None) or []
     names = [h.strip() for h in header]
     mapping = dict(EXPORT_HEADERS)
     positions = {}
-    for i, name in enumerate(names):
-        column = mapping.get(name)
+    for i, text in enumerate(names):
+        column = mapping.get(text)
         if column is not None and column not in positions:
             positions[column] = i
     missing = [h for h in REQUIRED_HEADERS if mapping[h] not in positions]
     if missing:
-        return zf, member, None, None, (STATUS_MISSING_HEADERS, "missing headers: " + ", ".join(missing))
-    return zf, member, reader, positions, None
+        return name, None, None, (STATUS_MISSING_HEADERS, "missing headers: " + ", ".join(missing))
+    return name, reader, positions, None
 
 
-def _records(name, content):
-    """Yield pandas chunks of the raw rows of one archive's report CSV."""
+def _records(content, zipped=True):
+    """Yield pandas chunks of the raw rows of one report, numbered from 1."""
     import pandas as pd
 
-    _, _, reader, positions, problem = _open_report(content)
+    _, reader, positions, problem = _open_report(content, zipped)
     if problem is not None:
         return
     missing = frozenset(MISSING_TOKENS)
@@ -107,18 +111,39 @@ def _records(name, content):
         for i in index:
             v = record[i] if i is not None and i < width else None
             values.append(None if v is None or v in missing else v)
-        buf.append([name, line_no, *values])
+        buf.append([line_no, *values])
         if len(buf) >= CHUNK_ROWS:
-            yield pd.DataFrame(buf, columns=["archive_name", "line_no", *RAW_COLUMNS])
+            yield pd.DataFrame(buf, columns=["line_no", *RAW_COLUMNS])
             buf = []
     if buf:
-        yield pd.DataFrame(buf, columns=["archive_name", "line_no", *RAW_COLUMNS])
+        yield pd.DataFrame(buf, columns=["line_no", *RAW_COLUMNS])
 
 
 def _unpack_batches(batches):
+    """Raw rows of each archive, with the archive's other columns repeated on them."""
+    for pdf in batches:
+        for row in pdf.to_dict("records"):
+            content = row.pop("content")
+            for chunk in _records(bytes(content)):
+                yield chunk.assign(**row)
+
+
+def _file_batches(batches):
     for pdf in batches:
-        for name, content in zip(pdf["archive_name"], pdf["content"]):
-            yield from _records(name, bytes(content))
+        for name, content in zip(pdf["file_name"], pdf["content"]):
+            for chunk in _records(bytes(content), zipped=False):
+                yield chunk.assign(file_name=name)
+
+
+def _file_status_batches(batches):
+    import pandas as pd
+
+    for pdf in batches:
+        out = []
+        for name, content in zip(pdf["file_name"], pdf["content"]):
+            problem = _open_report(bytes(content), zipped=False)[-1]
+            out.append([name, *(problem if problem is not None else (STATUS_OK, None))])
+        yield pd.DataFrame(out, columns=["file_name", "status", "problem"])
 
 
 def _status_batches(batches):
@@ -127,9 +152,9 @@ def _status_batches(batches):
     for pdf in batches:
         out = []
         for name, exported_at, content in zip(pdf["archive_name"], pdf["exported_at"], pdf["content"]):
-            _, member, _, _, problem = _open_report(bytes(content))
+            member, _, _, problem = _open_report(bytes(content))
             status, text = problem if problem is not None else (STATUS_OK, None)
-            out.append([name, exported_at, member.filename if member is not None else None, status, text])
+            out.append([name, exported_at, member, status, text])
         yield pd.DataFrame(out, columns=["archive_name", "exported_at", "member", "status", "problem"])
 
 
@@ -143,6 +168,12 @@ def scan_archives(archives: DataFrame) -> DataFrame:
     return archives.select("archive_name", "content").mapInPandas(_unpack_batches, RAW_SCHEMA)
 
 
+def scan_dated_archives(archives: DataFrame) -> DataFrame:
+    """:func:`scan_archives` with each archive's download time on its rows."""
+    dated = archives.select("archive_name", F.col("exported_at").cast("timestamp_ntz").alias("exported_at"), "content")
+    return dated.mapInPandas(_unpack_batches, f"exported_at timestamp_ntz, {RAW_SCHEMA}")
+
+
 def archive_status(archives: DataFrame) -> DataFrame:
     """One row per archive: its report member and whether it can be read.
 
@@ -160,6 +191,27 @@ def failed_exports(archives: DataFrame) -> DataFrame:
     return archive_status(archives).filter(F.col("status") != STATUS_OK)
 
 
+def report_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of a folder of saved reports: file_name, content."""
+    files = spark.read.format("binaryFile").load(folder)
+    return files.select(F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"), "content")
+
+
+def scan_report_files(files: DataFrame) -> DataFrame:
+    """Raw rows of report CSV files (file_name, content), keyed by (file_name, line_no).
+
+    Each file's values follow its own headers, so old and new layouts mix.
+    Unusable files yield no rows (see :func:`rejected_files`).
+    """
+    return files.select("file_name", "content").mapInPandas(_file_batches, RAW_SCHEMA.replace("archive_name", "file_name", 1))
+
+
+def rejected_files(files: DataFrame) -> DataFrame:
+    """Report files that yield no rows, with the reason: unreadable, or the headers that they lack."""
+    status = files.select("file_name", "content").mapInPandas(_file_status_batches, "file_name string, status string, problem string")
+    return status.filter(F.col("status") != STATUS_OK)
+
+
 def binary_files_as_archives(files: DataFrame) -> DataFrame:
     """Adapt a ``binaryFile`` listing (path, modificationTime, length, content).
 

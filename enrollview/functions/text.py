@@ -33,10 +33,19 @@ def strip(col: Column | str) -> Column:
     return F.trim(c, F.lit(WHITESPACE_CHARS))
 
 
-def null_if_missing(col: Column | str, tokens: Iterable[str]) -> Column:
-    """Null when the text equals one of the missing-value tokens exactly."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(~c.isin(list(tokens)), c)
+def sql_text(value: str) -> str:
+    """``value`` as a Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def null_if_missing(column: str, tokens: Iterable[str]) -> Column:
+    """Null when the text in ``column`` equals one of the missing-value tokens exactly.
+
+    Written as SQL text: a literal column for every token would take Python
+    longer to build than small tables take to read.
+    """
+    name = "`" + column.replace("`", "``") + "`"
+    return F.expr(f"CASE WHEN {name} NOT IN ({', '.join(map(sql_text, tokens))}) THEN {name} END")
 
 
 def null_missing_columns(df, columns: Iterable[str], tokens: Iterable[str]):

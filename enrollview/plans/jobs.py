@@ -64,18 +64,28 @@ def cleaned_rows(spark: SparkSession, tables_dir: str, config: ReportConfig = DE
     return cleaning.clean_rows(raw_export(spark, tables_dir), consumer_domains(spark, tables_dir), config)
 
 
+def rows_without_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`cleaned_rows` for reports that name no companies: the consumer domains are not read."""
+    return cleaning.clean_rows(raw_export(spark, tables_dir), ()).drop("company_enriched")
+
+
 def cleaned(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """The cleaned enrollment table, computed from the raw export."""
     return cleaning.clean_enrollments(raw_export(spark, tables_dir), consumer_domains(spark, tables_dir), config)
 
 
+def flagged_without_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`rows_without_company` with the activity flag."""
+    return cleaning.flag_active(rows_without_company(spark, tables_dir))
+
+
 def learners(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT_CONFIG, measures=()) -> DataFrame:
     """What learner reports read: one grouping of the rows by username, no join."""
     return segments.learner_facts(cleaned_rows(spark, tables_dir, config), config, measures)
 
 
 def course_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.value_counts(cleaned(spark, tables_dir), ["course"])
+    return segments.value_counts(flagged_without_company(spark, tables_dir), ["course"])
 
 
 def company_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,11 +93,11 @@ def company_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def month_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return timeseries.month_counts(cleaned(spark, tables_dir))
+    return timeseries.month_counts(flagged_without_company(spark, tables_dir))
 
 
 def department_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.department_counts(cleaned(spark, tables_dir), dept_rules(spark, tables_dir))
+    return kpis.department_counts(flagged_without_company(spark, tables_dir), dept_rules(spark, tables_dir))
 
 
 # Cleaning steps, each as its own view of the rows.
@@ -99,25 +109,25 @@ def clean_enrollments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaned_rows(spark, tables_dir).select(
+    return rows_without_company(spark, tables_dir).select(
         F.col("row_id").alias("row_no"), "enrollment_date", "completion_date", "last_access"
     )
 
 
 def coerce_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaned_rows(spark, tables_dir).select(F.col("row_id").alias("row_no"), "progress")
+    return rows_without_company(spark, tables_dir).select(F.col("row_id").alias("row_no"), "progress")
 
 
 def clean_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaned_rows(spark, tables_dir).select(F.col("row_id").alias("row_no"), "status", "mobile", "branch", "job_title")
+    return rows_without_company(spark, tables_dir).select(F.col("row_id").alias("row_no"), "status", "mobile", "branch", "job_title")
 
 
 def flag_internal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaned_rows(spark, tables_dir).select(F.col("row_id").alias("row_no"), "is_internal")
+    return rows_without_company(spark, tables_dir).select(F.col("row_id").alias("row_no"), "is_internal")
 
 
 def flag_active(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaned(spark, tables_dir).select(F.col("row_id").alias("row_no"), "username", "is_active")
+    return flagged_without_company(spark, tables_dir).select(F.col("row_id").alias("row_no"), "username", "is_active")
 
 
 def enrich_company(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,11 +135,11 @@ def enrich_company(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classify_title(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.classify_title(cleaned_rows(spark, tables_dir), title_rules(spark, tables_dir))
+    return profiles.classify_title(rows_without_company(spark, tables_dir), title_rules(spark, tables_dir))
 
 
 def classify_department(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.classify_department(cleaned_rows(spark, tables_dir), dept_rules(spark, tables_dir))
+    return kpis.classify_department(rows_without_company(spark, tables_dir), dept_rules(spark, tables_dir))
 
 
 # Learners and segments.
@@ -152,7 +162,7 @@ def dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trailing_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.trailing_window(cleaned_rows(spark, tables_dir))
+    return segments.trailing_window(rows_without_company(spark, tables_dir))
 
 
 # Monthly series.
@@ -230,7 +240,7 @@ def external_top_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def branch_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ranking.branch_distribution(segments.value_counts(cleaned(spark, tables_dir), ["branch"]))
+    return ranking.branch_distribution(segments.value_counts(flagged_without_company(spark, tables_dir), ["branch"]))
 
 
 def completion_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,19 +259,19 @@ def top_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zero_progress_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return anomalies.zero_progress_kpis(cleaned_rows(spark, tables_dir))
+    return anomalies.zero_progress_kpis(rows_without_company(spark, tables_dir))
 
 
 def zero_progress_top_courses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return anomalies.zero_progress_top_courses(cleaned_rows(spark, tables_dir))
+    return anomalies.zero_progress_top_courses(rows_without_company(spark, tables_dir))
 
 
 def zero_progress_top_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return anomalies.zero_progress_top_dates(cleaned_rows(spark, tables_dir))
+    return anomalies.zero_progress_top_dates(rows_without_company(spark, tables_dir))
 
 
 def bulk_enrolled_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return anomalies.bulk_enrolled_users(cleaned_rows(spark, tables_dir))
+    return anomalies.bulk_enrolled_users(rows_without_company(spark, tables_dir))
 
 
 # Company view (not segmented, so no activity flag needed).
@@ -318,12 +328,12 @@ def approx_company_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def company_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names and mail domains of each company, with their learners."""
-    return directory.company_directory(cleaned_rows(spark, tables_dir), consumer_domains(spark, tables_dir))
+    return directory.company_directory(rows_without_company(spark, tables_dir), consumer_domains(spark, tables_dir))
 
 
 def completion_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completions of each month's enrollments by the months that they took."""
-    return cohorts.completion_cohorts(cleaned_rows(spark, tables_dir))
+    return cohorts.completion_cohorts(rows_without_company(spark, tables_dir))
 
 
 # Period comparison (reporting day fixed for repeatable reports).
@@ -352,7 +362,7 @@ def zip_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_user_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.approx_user_segments(cleaned_rows(spark, tables_dir))
+    return segments.approx_user_segments(rows_without_company(spark, tables_dir))
 
 
 # Whole-dashboard plans.

@@ -62,7 +62,7 @@ def read_report_csv(spark: SparkSession, path: str, config: ReportConfig = DEFAU
         missing = [name for name, column in required.items() if column not in df.columns]
         if missing:
             raise ValueError(f"{files[0]} lacks the headers {', '.join(missing)}")
-        df = df.select(*[null_if_missing(F.col(f"`{c}`"), tokens).alias(c) for c in df.columns])
+        df = df.select(*[null_if_missing(c, tokens).alias(c) for c in df.columns])
         found = df if found is None else found.unionByName(df, allowMissingColumns=True)
     return spark.createDataFrame([], ", ".join(f"{c} string" for c in RAW_COLUMNS)) if found is None else found
 

@@ -33,13 +33,18 @@ BLOCKS = CONTAINERS | frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is text up to their end tag, whatever it looks like.
 RAW_TEXT = frozenset("script style noscript textarea title iframe template xmp".split())
-#: Elements that never belong to the main text.
+#: Elements that stand beside the main text.
 ASIDE = frozenset("aside audio button canvas dialog footer form head header menu nav object select svg video".split())
 #: Words in class, id or role that mark menus, adverts, notices, reader comments and the like.
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Those of them whose text is not the main one, even if it is longer.
+_FIRM_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|comments?|cookies?|consent|disqus|modal|newsletter|popup|promo\w*|related|replies|sponsor\w*|subscribe)(?:$|[\s_-])",
+    re.IGNORECASE,
+)
 _NEVER_ASIDE = frozenset(("html", "body", "main", "article"))
 
 
@@ -55,6 +60,14 @@ class Block:
         return " ".join("".join(self.pieces).split())
 
 
+@dataclass
+class _Aside:
+    """An element that looks like an aside: the one around it (-1 for none), and whether much text alone does not speak against it."""
+
+    outer: int
+    firm: bool
+
+
 def _path_step(tag: str, attributes: str) -> str:
     """Tag and sorted classes with numbers left out, so that ``div.post-12`` and ``div.post-7`` are one."""
     found = _CLASS.search(attributes) if attributes else None
@@ -62,31 +75,65 @@ def _path_step(tag: str, attributes: str) -> str:
     return ".".join([tag, *classes])
 
 
+def _is_named(names: re.Pattern, attributes: str) -> bool:
+    return bool(attributes) and any(names.search("".join(x)) for x in _NAMES.findall(attributes))
+
+
 def _is_aside(tag: str, attributes: str) -> bool:
-    if tag in ASIDE:
-        return True
-    return bool(attributes) and tag not in _NEVER_ASIDE and any(ASIDE_NAMES.search("".join(x)) for x in _NAMES.findall(attributes))
+    return tag in ASIDE or tag not in _NEVER_ASIDE and _is_named(ASIDE_NAMES, attributes)
+
+
+def _around_content(asides: list[_Aside], chars: list[int], mains: list[int], articles: list[int]) -> set[int]:
+    """Those of ``asides`` that surround the content of the page instead of standing beside it.
+
+    They hold a main element, an article while none stands outside of asides, or
+    most of the text. Adverts, comments and the like have articles and long texts
+    of their own, and must hold an article and nearly all text. ``chars`` is the
+    text outside links directly in each aside, and last that in none; ``mains``
+    and ``articles`` are the asides in which such elements stand.
+    """
+
+    def chain(aside: int) -> list[int]:
+        found = []
+        while aside >= 0:
+            found.append(aside)
+            aside = asides[aside].outer
+        return found
+
+    def with_inner(counted) -> list[int]:
+        sums = chars.copy()
+        for i in range(len(asides) - 1, -1, -1):
+            if counted(i):
+                sums[asides[i].outer] += sums[i]
+        return sums
+
+    around = {i for aside in set(mains) for i in chain(aside)}
+    chains = [[i for i in chain(aside) if i not in around] for aside in set(articles)]
+    least, all_chars = min(map(len, chains), default=0), with_inner(lambda i: True)
+    holders = {i for found in chains if len(found) == least for i in found}
+    around |= {i for i in holders if not asides[i].firm or all_chars[i] > 0.9 * all_chars[-1]}
+    plain_chars = with_inner(lambda i: i in around or not asides[i].firm)
+    return around | {i for i, aside in enumerate(asides) if not aside.firm and 2 * plain_chars[i] > plain_chars[-1]}
 
 
 def read_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, without markup and asides."""
-    blocks: list[Block] = []
-    #: Open elements: tag, paths of the containers up to here, whether they are in an aside.
-    open_elements: list[tuple[str, tuple[str, ...], bool]] = [("", (), False)]
+    #: Open elements: tag, paths of the containers up to here, the aside they are in (-1 for none).
+    open_elements: list[tuple[str, tuple[str, ...], int]] = [("", (), -1)]
+    asides: list[_Aside] = []
+    mains: list[int] = []
+    articles: list[int] = []
+    #: Texts in order: block, text, aside, whether it is in a link.
+    texts: list[tuple[Block, str, int, int]] = []
     block, in_link, at = Block(()), 0, 0
 
     def start_block() -> None:
         nonlocal block
-        if block.pieces:
-            blocks.append(block)
         block = Block(open_elements[-1][1])
 
     def add(text: str) -> None:
-        if text and not open_elements[-1][2]:
-            text = html.unescape(text) if "&" in text else text
-            block.pieces.append(text)
-            if in_link:
-                block.link_chars += len(text)
+        if text:
+            texts.append((block, html.unescape(text) if "&" in text else text, open_elements[-1][2], in_link))
 
     while token := _TOKEN.search(page, at):
         add(page[at : token.start()])
@@ -111,11 +158,17 @@ def read_blocks(page: str) -> list[Block]:
             while open_elements[-1][0] in ("head", "p"):
                 open_elements.pop()
         _, paths, aside = open_elements[-1]
-        aside_here = aside or _is_aside(tag, token["attributes"])
-        if tag not in VOID and (aside_here or tag in CONTAINERS):
-            if tag in CONTAINERS and not aside_here:
+        if tag == "main":
+            mains.append(aside)
+        elif tag == "article" and not _is_named(_FIRM_NAMES, token["attributes"]):
+            articles.append(aside)
+        if tag not in VOID and _is_aside(tag, token["attributes"]):
+            asides.append(_Aside(aside, tag in ASIDE and tag != "form" or _is_named(_FIRM_NAMES, token["attributes"])))
+            aside = len(asides) - 1
+        if tag not in VOID and (aside >= 0 or tag in CONTAINERS):
+            if tag in CONTAINERS:
                 paths = (*paths, (paths[-1] + ">" if paths else "") + _path_step(tag, token["attributes"]))
-            open_elements.append((tag, paths, aside_here))
+            open_elements.append((tag, paths, aside))
         if tag in BLOCKS:
             start_block()
         elif tag == "br":
@@ -123,7 +176,21 @@ def read_blocks(page: str) -> list[Block]:
         elif tag == "a":
             in_link = 1
     add(page[at:])
-    start_block()
+
+    chars = [0] * (len(asides) + 1)
+    for _, text, aside, linked in texts:
+        chars[aside] += 0 if linked else len(text.strip())
+    around = _around_content(asides, chars, mains, articles) if asides else set()
+    shown = [False] * len(asides) + [True]
+    for i, aside in enumerate(asides):
+        shown[i] = i in around and shown[aside.outer]
+    blocks: list[Block] = []
+    for block, text, aside, linked in texts:
+        if shown[aside]:
+            if not block.pieces:
+                blocks.append(block)
+            block.pieces.append(text)
+            block.link_chars += len(text) if linked else 0
     return blocks
 
 
@@ -164,7 +231,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
     the greater path in code-point order). A page that has no text there, or
     whose url names no host, is read at its own best container. Character
     references are decoded, white space within a block becomes one space, and
-    blocks are joined by line feeds. A null or empty page has an empty text;
+    blocks are joined by line feeds. Menus, forms, adverts, comments and the like
+    are left out unless they surround the content of the page. A null or empty page has an empty text;
     repeated rows vote and are read one by one; other columns are not used.
     """
     pages = with_host_and_path(pages.select("page_id", "url", "html"))

@@ -39,6 +39,23 @@ def test_text_of_a_short_article_is_not_that_of_a_longer_box(spark):
     assert found[3] == "Brief."
 
 
+def _text_of(page: str) -> str:
+    blocks = html_text.read_blocks(page)
+    return html_text.text_at(blocks, html_text.best_container(blocks))
+
+
+def test_elements_around_the_content_are_no_asides():
+    story = "<p>A story of some length, told in one go.</p>"
+    told = "A story of some length, told in one go."
+    comments = f'<div class="comments"><article class="comment-body">{"I disagree at length. " * 20}</article></div>'
+    sidebar = '<div class="sidebar">Weather: fair</div>'
+    assert _text_of(f'<body><div class="layout has-sidebar"><article>{story}</article>{sidebar}{comments}</div></body>') == told
+    assert _text_of(f'<body><div class="no-ads"><main>{story}</main></div>{comments}</body>') == told
+    assert _text_of(f'<body><div class="no-ads"><article>{story}</article></div></body>') == told
+    assert _text_of(f'<body><form action="/"><nav>Menu</nav><div class="text">{story}</div>{sidebar}{comments}</form></body>') == told
+    assert _text_of(f'<body><div class="text">{story}</div>{sidebar}{comments}<form>Search</form></body>') == told
+
+
 RULES = (UrlRule("block", "net/"), UrlRule("allow", "example.net/en/"), UrlRule("block", "example.com/de/"), UrlRule("allow", "org/fr/"))
 
 

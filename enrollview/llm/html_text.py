@@ -2,7 +2,8 @@
 
 Each page scores its containers by the text that stands in them outside links.
 The paths of the best ones (tags and classes, without numbers) are votes, and
-every page of a host is then read at the path that won there.
+every page of a host is then read at the path that won there, together with the
+rest of the article around it.
 """
 
 from __future__ import annotations
@@ -204,6 +205,30 @@ def best_container(blocks: list[Block]) -> str:
     return max(scores, key=lambda path: (scores[path], path), default="")
 
 
+def whole_container(blocks: list[Block], path: str) -> str:
+    """The path of the article that ``path`` is a part of.
+
+    That is the nearest article element around it, or else the main element.
+    Without either, a container belongs to the one around it as long as most of
+    the text that this one adds stands directly in it, not in other containers.
+    """
+    around = next((block.paths[: block.paths.index(path) + 1] for block in blocks if path in block.paths), ())
+    tags = [step[len(outer) :].lstrip(">").split(".")[0] for outer, step in zip(("", *around), around)]
+    for tag in ("article", "main"):
+        if tag in tags:
+            return around[len(tags) - 1 - tags[::-1].index(tag)]
+    for outer in reversed(around[:-1]):
+        direct = boxed = 0
+        for block in blocks:
+            if outer in block.paths and path not in block.paths:
+                chars = max(len(block.text()) - block.link_chars, 0)
+                direct, boxed = (direct + chars, boxed) if block.paths[-1] == outer else (direct, boxed + chars)
+        if boxed > direct:
+            break
+        path = outer
+    return path
+
+
 def text_at(blocks: list[Block], path: str) -> str:
     """The blocks inside containers of ``path``, one line each."""
     lines = (block.text() for block in blocks if not path or path in block.paths)
@@ -218,9 +243,11 @@ def _vote(pages: pa.Array) -> pa.Array:
 @F.arrow_udf(StringType())
 def _read_at(pages: pa.Array, paths: pa.Array) -> pa.Array:
     texts = []
-    for page, path in zip(pages, paths):
-        blocks = read_blocks(page.as_py() or "")
-        texts.append((path.as_py() and text_at(blocks, path.as_py())) or text_at(blocks, best_container(blocks)))
+    for page, winner in zip(pages, paths):
+        blocks, path = read_blocks(page.as_py() or ""), winner.as_py()
+        if not path or not text_at(blocks, path):
+            path = best_container(blocks)
+        texts.append(text_at(blocks, whole_container(blocks, path)))
     return pa.array(texts, pa.string())
 
 
@@ -228,7 +255,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """The main text of every page: page_id, url, text, n_chars.
 
     The path with the most votes of a host is read on all its pages (ties go to
-    the greater path in code-point order). A page that has no text there, or
+    the greater path in code-point order), with the rest of the article that it is
+    a part of (see ``whole_container``). A page that has no text there, or
     whose url names no host, is read at its own best container. Character
     references are decoded, white space within a block becomes one space, and
     blocks are joined by line feeds. Menus, forms, adverts, comments and the like

@@ -56,6 +56,15 @@ def test_elements_around_the_content_are_no_asides():
     assert _text_of(f'<body><div class="text">{story}</div>{sidebar}{comments}<form>Search</form></body>') == told
 
 
+def test_title_and_lead_beside_the_body_of_an_article_stay(spark):
+    inner = f'<h1>Title</h1><p>Lead</p><div class="body"><p>{"The story goes on. " * 20}</p></div><p>End</p>'
+    box = '<div class="box">About this site, which is read by many.</div>'
+    pages = [f"<body><article>{inner}</article>{box}</body>", f"<body><main>{inner}</main>{box}</body>", f'<body><div class="post">{inner}</div>{box}</body>']
+    rows = [(10 * i + j, f"http://host{i}.example/{j}", page) for i, page in enumerate(pages) for j in range(3)]
+    found = html_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text.split("\n")[:2] + r.text.split("\n")[3:] for r in found} == {i: ["Title", "Lead", "End"] for i, _, _ in rows}
+
+
 RULES = (UrlRule("block", "net/"), UrlRule("allow", "example.net/en/"), UrlRule("block", "example.com/de/"), UrlRule("allow", "org/fr/"))
 
 

@@ -1,7 +1,7 @@
 """Judge urls by rules for hosts and paths, and by learned templates of paths.
 
 Each host gets a tree of path templates. A segment that few urls of a branch
-share becomes a wildcard, sibling branches with similar shares of bad pages are
+share becomes a wildcard unless its labelled pages differ from the others, sibling branches with similar shares of bad pages are
 merged, and a branch is blocked if the smoothed share of good pages among its
 labelled ones is too low.
 """
@@ -37,8 +37,9 @@ class UrlRule:
 class TemplateSettings:
     """How templates are built and judged.
 
-    A segment stays in a template if at least ``min_urls`` urls and ``min_share``
-    of its branch have it. Segments after the first ``depth`` form one wildcard.
+    A segment stays in a template if at least ``min_urls`` urls have it, and these
+    are ``min_share`` of its branch or have another share of bad pages than the
+    rest of the branch, by ``min_z`` standard errors. Segments after the first ``depth`` form one wildcard.
     A branch is merged with its siblings unless their shares of bad pages differ
     by ``min_z`` standard errors. Every branch starts with ``prior_pages`` pages
     of the average share and is blocked below ``min_purity`` good pages.
@@ -60,6 +61,15 @@ def with_host_and_path(pages: DataFrame) -> DataFrame:
     return pages.withColumns({"host": host, "path": F.regexp_extract(url, pattern, 2)})
 
 
+def _difference(n: Column, n_bad: Column, all_n: Column, all_bad: Column, average: Column | float) -> tuple[Column, Column]:
+    """How far the share of bad pages in a part of a branch is from that in the rest, and the standard error of this."""
+    # Both shares have one page of the average added.
+    others = all_n - n + 1
+    pooled = (all_bad + 2 * average) / (all_n + 2)
+    difference = (n_bad + average) / (n + 1) - (all_bad - n_bad + average) / others
+    return F.abs(difference), F.sqrt(pooled * (1 - pooled) * (1 / n + 1 / others))
+
+
 def _with_templates(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
     """Add ``parent`` and ``branch``: the template of a path without and with its last segment."""
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
@@ -68,10 +78,13 @@ def _with_templates(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
     urls = urls.withColumns({"parent": F.lit(""), "branch": F.lit("")})
     for level in range(min(settings.depth, urls.agg(F.max(F.size("segments"))).first()[0] or 0)):
         urls = urls.withColumn("segment", F.get("segments", F.lit(level)))
-        counts = urls.filter("segment IS NOT NULL").groupBy("host", "branch", "segment").agg(F.count("*").alias("urls"))
+        counts = urls.filter("segment IS NOT NULL").groupBy("host", "branch", "segment")
+        counts = counts.agg(F.count("*").alias("urls"), F.count("bad").alias("n"), F.count_if("bad").alias("n_bad"))
         counts = stored(counts, "segments")
-        branches = counts.groupBy("host", "branch").agg(F.sum("urls").alias("all_urls"))
-        common = (F.col("urls") >= settings.min_urls) & (F.col("urls") >= settings.min_share * F.col("all_urls"))
+        branches = counts.groupBy("host", "branch").agg(F.sum("urls").alias("all_urls"), F.sum("n").alias("all_n"), F.sum("n_bad").alias("all_bad"))
+        difference, error = _difference(*map(F.col, ("n", "n_bad", "all_n", "all_bad")), F.try_divide("all_bad", "all_n"))
+        differs = F.when(F.col("n") > 0, (difference > 0) & (difference >= settings.min_z * error)).otherwise(False)
+        common = (F.col("urls") >= settings.min_urls) & ((F.col("urls") >= settings.min_share * F.col("all_urls")) | differs)
         literal = stored(counts.join(branches, ["host", "branch"]).filter(common).select("host", "branch", "segment", F.col("segment").alias("literal")), "literals")
         urls = urls.join(literal, ["host", "branch", "segment"], "left")
         longer = F.concat("branch", F.lit("/"), F.coalesce("literal", F.lit(WILDCARD)))
@@ -88,13 +101,8 @@ def _judged_branches(labelled: DataFrame, settings: TemplateSettings) -> DataFra
     average = (n_bad or 0) / (n or 1)
     siblings = counts.groupBy("host", "parent").agg(F.sum("n").alias("all_n"), F.sum("n_bad").alias("all_bad"))
     counts = counts.join(siblings, ["host", "parent"])
-    # The shares of a branch and of its siblings, each with one page of the average added.
-    others = F.col("all_n") - F.col("n") + 1
-    own_share = (F.col("n_bad") + average) / (F.col("n") + 1)
-    other_share = (F.col("all_bad") - F.col("n_bad") + average) / others
-    pooled = (F.col("all_bad") + 2 * average) / (F.col("all_n") + 2)
-    error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("n") + 1 / others))
-    similar = (F.col("all_n") > F.col("n")) & (F.abs(own_share - other_share) < settings.min_z * error)
+    difference, error = _difference(*map(F.col, ("n", "n_bad", "all_n", "all_bad")), average)
+    similar = (F.col("all_n") > F.col("n")) & (difference < settings.min_z * error)
     counts = counts.withColumn("merged", F.when(similar, F.lit(WILDCARD)).otherwise(F.col("branch")))
     merged = counts.groupBy("host", "parent", "merged").agg(F.sum("n").alias("merged_n"), F.sum("n_bad").alias("merged_bad"))
     good = F.col("merged_n") - F.col("merged_bad") + settings.prior_pages * (1 - average)

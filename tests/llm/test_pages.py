@@ -92,6 +92,13 @@ def test_templates_of_bad_pages_are_blocked(spark):
     assert found.groupby("template").verdict.unique().map(list).to_dict() == {"/spam/*/*": ["block"], "/news/*/*": ["allow"], "/blog/*/*": ["allow"]}
 
 
+def test_a_bad_section_among_many_is_blocked(spark):
+    rows = [(i, f"http://a.example/s{i % 100}/{i}", i % 100 == 7 if i % 3 else None) for i in range(6000)]
+    found = url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string, bad boolean"), ()).collect()
+    assert {r.page_id % 100 for r in found if r.verdict == "block"} == {7}
+    assert all(r.verdict == "block" for r in found if r.page_id % 100 == 7)
+
+
 def test_pages_come_back_from_their_archives(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc_archives, "RANGE_BYTES", 3000)
     same, rows = "é" * 600, [(i, f"http://x.example/{i} b\n", f"<p>{i}</p>" * (i * 20)) for i in range(60)]

@@ -107,7 +107,7 @@ def _shared(sets: list[np.ndarray]) -> np.ndarray:
 def _count_links_of(similarity: float):
     def count_links(group: pa.Table) -> pa.Table:
         """Verify all pairs of one pair of blocks: per class its links, and the least class that it is connected to here."""
-        ids, block = group["class_id"].to_numpy(), group["block"].to_numpy()
+        ids, keys, block = group["class_id"].to_numpy(), group["text_key"].to_numpy(), group["block"].to_numpy()
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in group["ngrams"].combine_chunks()]
         bands = group["bands"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         sizes, shared = np.array([len(s) for s in sets], np.float64), _shared(sets)
@@ -120,11 +120,13 @@ def _count_links_of(similarity: float):
         for b in range(bands.shape[1] - 1, -1, -1):
             first[bands[:, b][:, None] == bands[:, b][None, :]] = b
         counted = linked & (first >= 0) & (np.take_along_axis(bands, np.maximum(first, 0), 1) == group["bucket"][0].as_py())
-        root, before = ids.copy(), None
+        in_order = np.lexsort((keys, ids))
+        root, before = np.argsort(in_order), None
         while before is None or (root != before).any():
             before = root
-            root = np.minimum(root, np.where(linked, root[None, :], np.iinfo(np.int64).max).min(1))
-        return pa.table({"class_id": ids, "texts": counted.sum(1).astype(np.int64), "documents": counted @ group["copies"].to_numpy(), "root": root})
+            root = np.minimum(root, np.where(linked, root[None, :], len(ids)).min(1))
+        root = in_order[root]
+        return pa.table({"class_id": ids, "text_key": keys, "texts": counted.sum(1).astype(np.int64), "documents": counted @ group["copies"].to_numpy(), "root_id": ids[root], "root_key": keys[root]})
 
     return count_links
 
@@ -141,45 +143,61 @@ def ngram_links(docs: DataFrame, similarity: float = SIMILARITY, recall: float =
 
     A text of one to four words is one n-gram. A text without words, or null,
     is alone in its class and group, as is a row without doc_id. Repeated rows
-    are copies. Other columns of ``docs`` are not used.
+    are copies, and different texts with one doc_id are classes of their own.
+    Other columns of ``docs`` are not used.
     """
+    return _links_of_rows(docs, similarity, recall).drop("text_key", "group_key")
+
+
+def _links_of_rows(docs: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """``ngram_links`` with ``text_key``, a hash that tells texts with the same doc_id apart, and ``group_key``, that of the group's least row."""
     bands, rows = choose_bands(similarity, recall)
-    sketched = docs.select("doc_id", _sketch_udf(bands, rows)(F.col("text")).alias("sketch")).select("doc_id", "sketch.*")
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    sketched = keyed.select("doc_id", "text_key", _sketch_udf(bands, rows)(F.col("text")).alias("sketch")).select("doc_id", "text_key", "sketch.*")
     sketched = stored(sketched, "sketches")
     classes = sketched.filter("doc_id IS NOT NULL AND ngrams IS NOT NULL").groupBy("ngrams")
-    classes = stored(classes.agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies"), F.any_value("bands").alias("bands")), "classes")
+    # A class is known by its least row, as a doc_id can have several texts.
+    least_row = F.min(F.struct(F.col("doc_id").alias("class_id"), "text_key")).alias("node")
+    classes = stored(classes.agg(least_row, F.count("*").alias("copies"), F.any_value("bands").alias("bands")), "classes")
 
     # Buckets with the same members need one visit; the first band's is kept.
-    met = classes.select("class_id", F.posexplode("bands").alias("band", "bucket")).groupBy("bucket")
+    met = classes.select("node", F.posexplode("bands").alias("band", "bucket")).groupBy("bucket")
     met = met.agg(
         F.min("band").alias("band"),
         F.count("*").alias("members"),
-        F.sum(F.xxhash64("class_id").cast("decimal(38,0)")).alias("who"),
-        F.min("class_id").alias("least"),
+        F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("who"),
+        F.min("node.class_id").alias("least"),
     ).filter("members > 1")
     buckets = met.groupBy("members", "who", "least").agg(F.min(F.struct("band", "bucket")).alias("kept")).select("kept.bucket", "members")
-    entries = classes.select("class_id", F.explode("bands").alias("bucket")).join(buckets, "bucket")
-    visits = entries.groupBy("class_id").agg(F.collect_list(F.struct("bucket", "members")).alias("visits"))
-    visits = visits.join(classes.select("class_id", "copies", "bands", F.col("ngrams").alias("set_key")), "class_id")
+    entries = classes.select("node", F.explode("bands").alias("bucket")).join(buckets, "bucket")
+    visits = entries.groupBy("node").agg(F.collect_list(F.struct("bucket", "members")).alias("visits"))
+    visits = stored(visits.join(classes.select("node", "copies", "bands"), "node").select("node.*", "copies", "bands", "visits"), "visits")
+
+    def texts_of(visits: DataFrame) -> DataFrame:
+        return keyed.withColumnRenamed("doc_id", "class_id").join(visits, ["class_id", "text_key"])
 
-    texts = docs.select(F.col("doc_id").alias("class_id"), "text").join(visits, "class_id")
+    # One text per class: only classes with copies can have their least row more than once.
+    repeated = texts_of(visits.filter("copies > 1")).dropDuplicates(["class_id", "text_key"])
+    texts = texts_of(visits.filter("copies = 1")).unionByName(repeated)
     blocks = F.ceil(F.col("visit.members") / BLOCK_CLASSES).cast("int")
     meetings = (
         texts.withColumn("ngrams", _packed_ngrams("text"))
-        .select("class_id", "copies", "bands", "ngrams", F.explode("visits").alias("visit"))
-        .withColumn("block", F.pmod(F.xxhash64("class_id"), blocks).cast("int"))
+        .select("class_id", "text_key", "copies", "bands", "ngrams", F.explode("visits").alias("visit"))
+        .withColumn("block", F.pmod(F.xxhash64("class_id", "text_key"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("class_id", "copies", "bands", "ngrams", "block", F.col("visit.bucket").alias("bucket"), F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .withColumns({"bucket": F.col("visit.bucket"), "low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .drop("visit", "other")
     )
-    verified = meetings.groupBy("bucket", "low", "high").applyInArrow(_count_links_of(similarity), "class_id long, texts long, documents long, root long")
-    verified = stored(verified, "links")
-    groups = connected_components(verified.select(F.col("class_id").alias("a"), F.col("root").alias("b")))
-    links = verified.groupBy("class_id").agg(F.sum("texts").alias("texts"), F.sum("documents").alias("documents"))
+    link_columns = "class_id long, text_key long, texts long, documents long, root_id long, root_key long"
+    verified = stored(meetings.groupBy("bucket", "low", "high").applyInArrow(_count_links_of(similarity), link_columns), "links")
+    node, root = F.struct("class_id", "text_key"), F.struct(F.col("root_id").alias("class_id"), F.col("root_key").alias("text_key"))
+    groups = connected_components(verified.select(node.alias("a"), root.alias("b")))
+    links = verified.groupBy(node.alias("node")).agg(F.sum("texts").alias("texts"), F.sum("documents").alias("documents"))
     of_class = (
-        classes.select("ngrams", "class_id", "copies")
-        .join(links, "class_id", "left")
-        .join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
-        .select("ngrams", "class_id", "copies", "texts", "documents", "root")
+        classes.select("ngrams", "node", "copies")
+        .join(links, "node", "left")
+        .join(groups, "node", "left")
+        .select("ngrams", "node.class_id", "copies", "texts", "documents", F.coalesce("root", "node").alias("root"))
     )
 
     def or_zero(name: str) -> Column:
@@ -187,15 +205,17 @@ def ngram_links(docs: DataFrame, similarity: float = SIMILARITY, recall: float =
 
     known = F.when(F.col("doc_id").isNotNull(), F.col("ngrams"))
     return (
-        sketched.select("doc_id", known.alias("set_key"))
+        sketched.select("doc_id", "text_key", known.alias("set_key"))
         .join(of_class, F.col("set_key") == F.col("ngrams"), "left")
         .select(
             "doc_id",
+            "text_key",
             F.coalesce("class_id", "doc_id").alias("class_id"),
             F.coalesce("copies", F.lit(1)).alias("copies"),
             or_zero("texts").alias("linked_texts"),
             (or_zero("documents") + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
-            F.coalesce("root", "class_id", "doc_id").alias("group_id"),
+            F.coalesce("root.class_id", "doc_id").alias("group_id"),
+            F.coalesce("root.text_key", "text_key").alias("group_key"),
         )
     )
 
@@ -203,8 +223,9 @@ def ngram_links(docs: DataFrame, similarity: float = SIMILARITY, recall: float =
 def one_of_each_group(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """The documents without near duplicates: of each group the least doc_id stays, with its columns.
 
-    Documents without doc_id or words stay, and so do all repeated rows (same
-    doc_id) of a document that stays.
+    Documents without doc_id or words stay, and so do all repeated rows of a
+    document that stays. Of similar texts with the same doc_id, one stays.
     """
-    spare = ngram_links(docs, similarity, recall).filter("doc_id != group_id").select("doc_id")
-    return docs.join(spare, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    spare = _links_of_rows(docs, similarity, recall).filter("doc_id != group_id OR text_key != group_key")
+    spare = spare.select(F.col("doc_id").alias("spare_id"), F.col("text_key").alias("spare_key"))
+    return docs.join(spare, (docs["doc_id"] == F.col("spare_id")) & (F.xxhash64(docs["text"]) == F.col("spare_key")), "left_anti")

@@ -56,6 +56,26 @@ def test_links_equal_those_of_all_pairs(spark, documents, monkeypatch):
     assert {r.doc_id for r in kept.collect()} == set(group.values())
 
 
+def test_repeated_rows_with_near_copies(spark):
+    base = words(120, 5)
+    one, near, other = " ".join(base), _changed(base, range(2)), text(80, 6)
+    rows = [(1, one), (1, one), (2, near), (2, other), (3, text(70, 8)), (4, text(90, 9)), (4, text(90, 9) + " end")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = ngram_join.ngram_links(frame).collect()
+    assert sorted((r.doc_id, r.copies, r.linked_texts, r.n_links, r.group_id) for r in found) == [
+        (1, 2, 1, 2, 1),
+        (1, 2, 1, 2, 1),
+        (2, 1, 0, 0, 2),
+        (2, 1, 1, 2, 1),
+        (3, 1, 0, 0, 3),
+        (4, 1, 1, 1, 4),
+        (4, 1, 1, 1, 4),
+    ]
+    kept = [tuple(r) for r in ngram_join.one_of_each_group(frame).collect()]
+    assert sorted(r for r in kept if r[0] < 4) == sorted([(1, one), (1, one), (2, other), rows[4]])
+    assert [i for i, _ in kept].count(4) == 1
+
+
 def test_bands_reach_the_target_recall():
     for similarity, recall in ((0.8, 0.999), (0.5, 0.9), (0.9, 0.99)):
         bands, rows = ngram_join.choose_bands(similarity, recall)

@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrollview.llm import decontamination, html_text, language_id, lm_scores, mixing, ngram_join, sharding, url_filter, vector_search, warc_archives
+from enrollview.llm import (
+    decontamination,
+    html_text,
+    language_id,
+    lm_scores,
+    mixing,
+    ngram_join,
+    ranked_search,
+    repeated_bytes,
+    sharding,
+    url_filter,
+    vector_search,
+    warc_archives,
+)
 from enrollview.sources.tables import read_table
 
 #: Weights of the sources in code-point order, repeating.
@@ -82,3 +95,14 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classes, links and groups of documents that share most of their five-word n-grams."""
     return ngram_join.ngram_links(read_table(spark, tables_dir, "documents"))
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 50 bytes that earlier documents have."""
+    found = repeated_bytes.without_repeated_bytes(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that match the words of each benchmark item best."""
+    return ranked_search.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

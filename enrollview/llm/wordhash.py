@@ -8,7 +8,7 @@ hashes on every machine and in every run.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -60,8 +60,8 @@ def _power_table(base: int, length: int) -> np.ndarray:
     return table[:length]
 
 
-def hash_words(texts: pa.Array | pa.ChunkedArray) -> Iterator[Words]:
-    """Word hashes of a column of texts (null: no words), slice by slice in row order."""
+def hash_words(texts: pa.Array | pa.ChunkedArray, lower: Callable = pc.utf8_lower) -> Iterator[Words]:
+    """Word hashes of a column of texts (null: no words), slice by slice in row order; ``lower`` puts them in lower case."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -69,7 +69,7 @@ def hash_words(texts: pa.Array | pa.ChunkedArray) -> Iterator[Words]:
     slice_of = np.concatenate([[0], np.cumsum(sizes)[:-1]]) // SLICE_BYTES if len(sizes) else sizes
     edges = np.flatnonzero(np.diff(slice_of, prepend=-1, append=-1))
     for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
-        yield _hash_slice(start, pc.utf8_lower(texts.slice(start, end - start)))
+        yield _hash_slice(start, lower(texts.slice(start, end - start)))
 
 
 def _hash_slice(first_row: int, texts: pa.LargeStringArray) -> Words:

@@ -4,7 +4,8 @@ A rule table has one row per (rule_order, label, keyword). The first rule, by
 ``rule_order`` and then label, with a keyword that occurs in the text as a
 literal substring assigns its label. Rule tables are configuration: they have a few dozen rows
 and do not grow with the data, so they are read once on the Spark driver and
-turned into an expression that runs inside whole-stage code generation.
+turned into an expression that runs inside whole-stage code generation. Lists
+of mail domains may grow, so they are joined.
 """
 
 from __future__ import annotations
@@ -16,6 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Mail domains as a table with a column ``domain``, or a few given as texts.
+Domains = DataFrame | Sequence[str]
+
+
 @dataclass(frozen=True)
 class Rule:
     order: int
@@ -43,10 +48,24 @@ def load_rules(rule_table: DataFrame) -> tuple[Rule, ...]:
     return rules_from_rows((r["rule_order"], r["label"], r["keyword"]) for r in rows)
 
 
-def load_domains(domain_table: DataFrame) -> tuple[str, ...]:
-    """Read the consumer mail domains into a sorted tuple."""
-    rows = domain_table.select("domain").distinct().collect()
-    return tuple(sorted(r["domain"] for r in rows if r["domain"] is not None))
+def flag_listed_domains(df: DataFrame, column: str, domains: Domains, flag: str) -> DataFrame:
+    """Add boolean ``flag``: whether text ``column`` is one of ``domains``.
+
+    A table of domains is joined, so it may have any size; Spark broadcasts a small one.
+    """
+    if not isinstance(domains, DataFrame):
+        if not domains:
+            return df.withColumn(flag, F.lit(False))
+        domains = df.sparkSession.createDataFrame([(d,) for d in domains], "domain string")
+    listed = domains.select(F.col("domain").alias("_listed")).filter("_listed IS NOT NULL").distinct()
+    return df.join(listed, F.col(column) == F.col("_listed"), "left").withColumn(flag, F.col("_listed").isNotNull()).drop("_listed")
+
+
+def domains_fingerprint(domains: Domains) -> str:
+    """A short text that changes with the set of domains."""
+    if not isinstance(domains, DataFrame):
+        return repr(sorted(set(domains)))
+    return repr(tuple(domains.select("domain").distinct().agg(F.count("domain"), F.sum(F.xxhash64("domain").cast("decimal(38,0)"))).first()))
 
 
 def first_matching_label(text: Column, rules: Sequence[Rule], default: str) -> Column:

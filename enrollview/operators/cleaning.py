@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from enrollview.config import DEFAULT_CONFIG, RAW_COLUMNS, ReportConfig
 from enrollview.functions.dates import parse_trimmed_timestamp, ts_literal
 from enrollview.functions.numbers import trimmed_to_number
-from enrollview.functions.rules import Rule, first_matching_label
+from enrollview.functions.rules import Domains, Rule, first_matching_label, flag_listed_domains
 from enrollview.functions.text import null_missing_columns, strip
 from enrollview.session import stored
 
@@ -121,14 +121,14 @@ def with_department_label(
 
 def clean_rows(
     raw: DataFrame,
-    consumer_domains: tuple[str, ...],
+    consumer_domains: Domains,
     config: ReportConfig = DEFAULT_CONFIG,
     row_id: str = "row_no",
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Per-row cleaning: every cleaned column except ``is_active``, then the columns to ``keep`` as they are.
 
-    Narrow: no shuffle, one codegen stage. Texts equal to a missing-value
+    No row is shuffled while the consumer domains are few enough to be broadcast. Texts equal to a missing-value
     token become null first; then defaults, trimming, lenient parsing of
     numbers and dates, the audience flag and the company. Each trimmed text
     is computed once in a first projection and referenced by the second, so
@@ -157,11 +157,12 @@ def clean_rows(
     # The typed company, trimmed, keeps its case; otherwise the text between
     # the first "@" of the e-mail and the next one, lower-cased and not
     # trimmed, unless it is a consumer mail domain; otherwise "".
+    trimmed = flag_listed_domains(trimmed, "_domain", consumer_domains, "_consumer")
     typed = F.col("_company")
     domain = F.col("_domain")
     company = (
         F.when(typed.isNotNull() & ~typed.isin(list(BLANK_COMPANY_TEXTS)), typed)
-        .when(F.col("email").contains("@"), F.when(domain.isin(list(consumer_domains)), F.lit("")).otherwise(domain))
+        .when(F.col("email").contains("@"), F.when(F.col("_consumer"), F.lit("")).otherwise(domain))
         .otherwise(F.lit(""))
     )
     completion = F.coalesce(parse_trimmed_timestamp(F.col("_completed")), parse_trimmed_timestamp(F.col("_course_access")))
@@ -207,7 +208,7 @@ def flag_active(rows: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataF
 
 def clean_enrollments(
     raw: DataFrame,
-    consumer_domains: tuple[str, ...],
+    consumer_domains: Domains,
     config: ReportConfig = DEFAULT_CONFIG,
     row_id: str = "row_no",
     keep: tuple[str, ...] = (),

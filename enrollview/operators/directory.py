@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enrollview.functions.sqltext import CLEANED_ROWS_SQL, quote, strip_sql
+from enrollview.functions.rules import Domains, flag_listed_domains
 from enrollview.functions.text import WHITESPACE_CLASS, strip
 from enrollview.session import stored
 
@@ -18,16 +19,17 @@ from enrollview.session import stored
 BLANK_NAMES = ("", "nan", "none")
 
 
-def _names_and_domains(rows: DataFrame, consumer_domains: tuple[str, ...]) -> DataFrame:
+def _names_and_domains(rows: DataFrame, consumer_domains: Domains) -> DataFrame:
     """Distinct (username, name, domain) of external rows that have a name or a domain."""
     name = F.regexp_replace(F.lower(strip("company")), f"{WHITESPACE_CLASS}+", " ")
     domain = F.lower(strip(F.split_part(F.col("email"), F.lit("@"), F.lit(2))))
     found = rows.filter(~F.col("is_internal")).select("username", name.alias("name"), domain.alias("domain"))
+    found = flag_listed_domains(found, "domain", consumer_domains, "consumer")
     return (
         found.select(
             "username",
             F.when(~F.col("name").isin(list(BLANK_NAMES)), F.col("name")).alias("name"),
-            F.when(~F.col("domain").isin(["", *consumer_domains]), F.col("domain")).alias("domain"),
+            F.when((F.col("domain") != "") & ~F.col("consumer"), F.col("domain")).alias("domain"),
         )
         .filter("name IS NOT NULL OR domain IS NOT NULL")
         .distinct()
@@ -43,7 +45,7 @@ def _domain_owners(found: DataFrame) -> DataFrame:
     return most.groupBy("domain").agg(F.min(F.struct(-F.col("n"), F.col("name").alias("name")))["name"].alias("owner"))
 
 
-def company_directory(rows: DataFrame, consumer_domains: tuple[str, ...]) -> DataFrame:
+def company_directory(rows: DataFrame, consumer_domains: Domains) -> DataFrame:
     """Each company name and mail domain found, its company, and the learners of both.
 
     ``rows`` are cleaned rows. A domain without a majority name is a company of

@@ -18,22 +18,40 @@ from pyspark.sql import functions as F
 from enrollview.config import DEFAULT_CONFIG, ReportConfig
 from enrollview.functions.sqltext import with_cleaned
 from enrollview.operators.segments import additive_by_segment
+from enrollview.session import stored
+
+
+def rank_all(df: DataFrame, partition: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Add ``rank`` (1-based, bigint) to every row, however many share a ``partition``.
+
+    The rows are sorted over all tasks and stored; each task's share of a partition
+    is numbered by itself and starts after the rows that the tasks before it hold.
+    The columns of ``partition`` are never null.
+    """
+    spread = df.repartitionByRange(*partition, *order).sortWithinPartitions(*partition, *order)
+    pieces = stored(spread.withColumn("_piece", F.spark_partition_id()), "ranked")
+    earlier = Window.partitionBy(*partition).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = pieces.groupBy(*partition, "_piece").agg(F.count("*").alias("_rows"))
+    offsets = sizes.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).drop("_rows")
+    number = F.row_number().over(Window.partitionBy(*partition, "_piece").orderBy(*order))
+    numbered = pieces.withColumn("_number", number).join(offsets, [*partition, "_piece"])
+    return numbered.withColumn("rank", F.col("_before") + F.col("_number")).drop("_piece", "_number", "_before")
 
 
 def top_k(df: DataFrame, partition: Sequence[str], order: Sequence[Column], k: int | None) -> DataFrame:
     """Add ``rank`` (1-based, bigint) within ``partition`` and keep ranks ``<= k``.
 
     With no partition the global top-k goes through ``orderBy().limit()``
-    (per-task top-k, then a merge of at most k rows per task).
+    (per-task top-k, then a merge of at most k rows per task). Without ``k``,
+    all rows are ranked by :func:`rank_all`.
     """
+    if k is None:
+        return rank_all(df, partition, order)
     if not partition:
-        head = df.orderBy(*order)
-        if k is not None:
-            head = head.limit(k)
+        head = df.orderBy(*order).limit(k)
         return head.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     w = Window.partitionBy(*partition).orderBy(*order)
-    out = df.withColumn("rank", F.row_number().over(w).cast("bigint"))
-    return out if k is None else out.filter(F.col("rank") <= k)
+    return df.withColumn("rank", F.row_number().over(w).cast("bigint")).filter(F.col("rank") <= k)
 
 
 def top_courses(counts: DataFrame, k: int) -> DataFrame:

@@ -3,20 +3,23 @@
 Every job takes ``(spark, tables_dir)``; ``tables_dir`` holds the Parquet
 tables described in :mod:`enrollview.sources.tables`. Jobs are lazy: they
 return a DataFrame plan that Spark runs when the caller writes or collects
-it. The rule and domain tables are small configuration and are compiled into
-expressions (see :mod:`enrollview.functions.rules`).
+it. They share one stored cleaned table (see :func:`cleaned`). The rule tables
+are small configuration and are compiled into expressions (see
+:mod:`enrollview.functions.rules`).
 """
 
 from __future__ import annotations
 
 import hashlib
+import inspect
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrollview.config import DEFAULT_CONFIG, ReportConfig
-from enrollview.functions.rules import load_domains, load_rules
+from enrollview.functions import dates, numbers, rules, text
+from enrollview.functions.rules import Domains, load_rules
 from enrollview.operators import (
     anomalies,
     cleaning,
@@ -37,14 +40,13 @@ from enrollview.plans import dashboard, refresh
 from enrollview.session import job_dir, materialize, stored
 from enrollview.sources.archives import failed_exports as archive_failures
 from enrollview.sources.archives import archive_status, scan_archives, scan_dated_archives, scan_report_files
-from enrollview.sources.commits import new_attempt
 from enrollview.sources.snapshot import SnapshotStore
 
 REPORT_CONFIG = ReportConfig(as_of=periods.REPORT_DAY)
 
 
-def consumer_domains(spark: SparkSession, tables_dir: str) -> tuple[str, ...]:
-    return load_domains(tables.read_table(spark, tables_dir, tables.CONSUMER_DOMAINS))
+def consumer_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.read_table(spark, tables_dir, tables.CONSUMER_DOMAINS)
 
 
 def title_rules(spark: SparkSession, tables_dir: str):
@@ -59,33 +61,37 @@ def raw_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_table(spark, tables_dir, tables.ENROLLMENT_EXPORT)
 
 
-def cleaned_rows(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per-row cleaning without the activity flag (no shuffle)."""
-    return cleaning.clean_rows(raw_export(spark, tables_dir), consumer_domains(spark, tables_dir), config)
-
-
-def rows_without_company(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """:func:`cleaned_rows` for reports that name no companies: the consumer domains are not read."""
-    return cleaning.clean_rows(raw_export(spark, tables_dir), ()).drop("company_enriched")
+def _cleaning_version(config: ReportConfig) -> str:
+    """Changes with the settings and the code that cleaning depends on."""
+    modules = (cleaning, dates, numbers, rules, text)
+    settings = (config.cutover, config.internal_domain, config.missing_tokens)
+    return repr(settings) + "".join(inspect.getsource(m) for m in modules)
 
 
 def cleaned(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The cleaned enrollment table, computed from the raw export."""
-    return cleaning.clean_enrollments(raw_export(spark, tables_dir), consumer_domains(spark, tables_dir), config)
+    """The cleaned enrollment table, which all reports share.
 
-
-def flagged_without_company(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """:func:`rows_without_company` with the activity flag."""
-    return cleaning.flag_active(rows_without_company(spark, tables_dir))
+    The first report that needs it cleans the export and stores the table in the
+    shared folder. Later ones, in this session or another, read it from there as
+    long as neither the export, the consumer domains, the settings nor the
+    cleaning code have changed.
+    """
+    inputs = [tables.table_path(tables_dir, name) for name in (tables.ENROLLMENT_EXPORT, tables.CONSUMER_DOMAINS)]
+    version = hashlib.sha256((tables.files_fingerprint(spark, *inputs) + _cleaning_version(config)).encode()).hexdigest()[:32]
+    store = SnapshotStore(spark, _deployment_dir(spark, tables_dir, "cleaned"))
+    found = store.read(version)
+    if found is not None:
+        return found
+    return store.publish(cleaning.clean_enrollments(raw_export(spark, tables_dir), consumer_domains(spark, tables_dir), config), version)
 
 
 def learners(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT_CONFIG, measures=()) -> DataFrame:
     """What learner reports read: one grouping of the rows by username, no join."""
-    return segments.learner_facts(cleaned_rows(spark, tables_dir, config), config, measures)
+    return segments.learner_facts(cleaned(spark, tables_dir, config), config, measures)
 
 
 def course_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.value_counts(flagged_without_company(spark, tables_dir), ["course"])
+    return segments.value_counts(cleaned(spark, tables_dir), ["course"])
 
 
 def company_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,53 +99,53 @@ def company_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def month_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return timeseries.month_counts(flagged_without_company(spark, tables_dir))
+    return timeseries.month_counts(cleaned(spark, tables_dir))
 
 
 def department_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.department_counts(flagged_without_company(spark, tables_dir), dept_rules(spark, tables_dir))
+    return kpis.department_counts(cleaned(spark, tables_dir), dept_rules(spark, tables_dir))
 
 
 # Cleaning steps, each as its own view of the rows.
 
 
 def clean_enrollments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean the export, store the table in the shared folder and read it from there."""
-    return stored_cleaned(spark, tables_dir)
+    """The stored cleaned table."""
+    return cleaned(spark, tables_dir)
 
 
 def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rows_without_company(spark, tables_dir).select(
+    return cleaned(spark, tables_dir).select(
         F.col("row_id").alias("row_no"), "enrollment_date", "completion_date", "last_access"
     )
 
 
 def coerce_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rows_without_company(spark, tables_dir).select(F.col("row_id").alias("row_no"), "progress")
+    return cleaned(spark, tables_dir).select(F.col("row_id").alias("row_no"), "progress")
 
 
 def clean_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rows_without_company(spark, tables_dir).select(F.col("row_id").alias("row_no"), "status", "mobile", "branch", "job_title")
+    return cleaned(spark, tables_dir).select(F.col("row_id").alias("row_no"), "status", "mobile", "branch", "job_title")
 
 
 def flag_internal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rows_without_company(spark, tables_dir).select(F.col("row_id").alias("row_no"), "is_internal")
+    return cleaned(spark, tables_dir).select(F.col("row_id").alias("row_no"), "is_internal")
 
 
 def flag_active(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flagged_without_company(spark, tables_dir).select(F.col("row_id").alias("row_no"), "username", "is_active")
+    return cleaned(spark, tables_dir).select(F.col("row_id").alias("row_no"), "username", "is_active")
 
 
 def enrich_company(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaned_rows(spark, tables_dir).select(F.col("row_id").alias("row_no"), "company_enriched")
+    return cleaned(spark, tables_dir).select(F.col("row_id").alias("row_no"), "company_enriched")
 
 
 def classify_title(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.classify_title(rows_without_company(spark, tables_dir), title_rules(spark, tables_dir))
+    return profiles.classify_title(cleaned(spark, tables_dir), title_rules(spark, tables_dir))
 
 
 def classify_department(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.classify_department(rows_without_company(spark, tables_dir), dept_rules(spark, tables_dir))
+    return kpis.classify_department(cleaned(spark, tables_dir), dept_rules(spark, tables_dir))
 
 
 # Learners and segments.
@@ -162,7 +168,7 @@ def dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trailing_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.trailing_window(rows_without_company(spark, tables_dir))
+    return segments.trailing_window(cleaned(spark, tables_dir))
 
 
 # Monthly series.
@@ -240,7 +246,7 @@ def external_top_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def branch_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ranking.branch_distribution(segments.value_counts(flagged_without_company(spark, tables_dir), ["branch"]))
+    return ranking.branch_distribution(segments.value_counts(cleaned(spark, tables_dir), ["branch"]))
 
 
 def completion_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -259,26 +265,26 @@ def top_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zero_progress_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return anomalies.zero_progress_kpis(rows_without_company(spark, tables_dir))
+    return anomalies.zero_progress_kpis(cleaned(spark, tables_dir))
 
 
 def zero_progress_top_courses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return anomalies.zero_progress_top_courses(rows_without_company(spark, tables_dir))
+    return anomalies.zero_progress_top_courses(cleaned(spark, tables_dir))
 
 
 def zero_progress_top_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return anomalies.zero_progress_top_dates(rows_without_company(spark, tables_dir))
+    return anomalies.zero_progress_top_dates(cleaned(spark, tables_dir))
 
 
 def bulk_enrolled_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return anomalies.bulk_enrolled_users(rows_without_company(spark, tables_dir))
+    return anomalies.bulk_enrolled_users(cleaned(spark, tables_dir))
 
 
 # Company view (not segmented, so no activity flag needed).
 
 
 def _metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return companies.company_metrics(cleaned_rows(spark, tables_dir))
+    return companies.company_metrics(cleaned(spark, tables_dir))
 
 
 def company_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -306,7 +312,7 @@ def companies_by_intensity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recent_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = cleaned_rows(spark, tables_dir)
+    rows = cleaned(spark, tables_dir)
     return companies.recent_companies(rows, companies.company_metrics(rows))
 
 
@@ -319,21 +325,21 @@ def company_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def company_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return companies.company_windows(cleaned_rows(spark, tables_dir))
+    return companies.company_windows(cleaned(spark, tables_dir))
 
 
 def approx_company_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return companies.approx_company_users(cleaned_rows(spark, tables_dir))
+    return companies.approx_company_users(cleaned(spark, tables_dir))
 
 
 def company_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names and mail domains of each company, with their learners."""
-    return directory.company_directory(rows_without_company(spark, tables_dir), consumer_domains(spark, tables_dir))
+    return directory.company_directory(cleaned(spark, tables_dir), consumer_domains(spark, tables_dir))
 
 
 def completion_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completions of each month's enrollments by the months that they took."""
-    return cohorts.completion_cohorts(rows_without_company(spark, tables_dir))
+    return cohorts.completion_cohorts(cleaned(spark, tables_dir))
 
 
 # Period comparison (reporting day fixed for repeatable reports).
@@ -362,7 +368,7 @@ def zip_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_user_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.approx_user_segments(rows_without_company(spark, tables_dir))
+    return segments.approx_user_segments(cleaned(spark, tables_dir))
 
 
 # Whole-dashboard plans.
@@ -375,26 +381,14 @@ def _deployment_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     return job_dir(spark, f"{name}-{hashlib.sha256(path.encode()).hexdigest()[:16]}", *parts)
 
 
-def stored_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean the export once, write it to a new folder in the shared folder, read it back.
-
-    Plans that run many reports over the same rows read this stored table
-    (each report scans only its columns) instead of cleaning again, and a
-    lost executor costs a re-read rather than a recomputation.
-    """
-    path = _deployment_dir(spark, tables_dir, "cleaned", new_attempt())
-    cleaned(spark, tables_dir).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 def segment_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    facts = dashboard.shared_aggregates(stored_cleaned(spark, tables_dir), dept_rules(spark, tables_dir))
+    facts = dashboard.shared_aggregates(cleaned(spark, tables_dir), dept_rules(spark, tables_dir))
     return dashboard.segment_dashboard(facts, title_rules(spark, tables_dir))
 
 
 def document_json_export(spark: SparkSession, tables_dir: str, config: ReportConfig = REPORT_CONFIG) -> DataFrame:
     return dashboard.result_documents(
-        stored_cleaned(spark, tables_dir), title_rules(spark, tables_dir), dept_rules(spark, tables_dir), config
+        cleaned(spark, tables_dir), title_rules(spark, tables_dir), dept_rules(spark, tables_dir), config
     )
 
 
@@ -446,7 +440,7 @@ def refresh_history(spark: SparkSession, tables_dir: str, config: ReportConfig =
     return history.refresh_history(archive_status(archives), stored(rows.select(*columns), "archived-rows"), config)
 
 
-def load_report_files(files: DataFrame, domains: tuple[str, ...], config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def load_report_files(files: DataFrame, domains: Domains, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """The cleaned enrollment table of saved report CSV files (file_name, content), keyed by file_name and line_no.
 
     List a folder with :func:`enrollview.sources.archives.report_files`;

@@ -1,7 +1,7 @@
 """Full refresh: newest usable export archive to snapshot to result documents.
 
 1. Find the newest usable archive (a CSV report with the required headers;
-   latest download first, ties to the greatest name).
+   latest download first, ties to the greatest name), without opening older ones.
 2. Unpack that archive, clean its rows (row id = record number) and publish
    them as the new snapshot version. When no archive is usable, or the
    newest one is already the current version, the current snapshot stays.
@@ -13,11 +13,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from enrollview.config import DEFAULT_CONFIG, ReportConfig
-from enrollview.functions.rules import Rule
+from enrollview.functions.dates import ts_literal
+from enrollview.functions.rules import Domains, Rule, domains_fingerprint
 from enrollview.operators.cleaning import clean_enrollments
 from enrollview.plans.dashboard import result_documents
 from enrollview.sources.archives import STATUS_OK, archive_status, scan_archives
@@ -32,19 +33,36 @@ CLEAN_SCHEMA = (
 )
 
 
-def newest_usable_archive(archives: DataFrame) -> DataFrame:
-    """At most one row (archive_name, exported_at, content_hash): the archive to load.
+def newest_usable_archive(archives: DataFrame) -> Row | None:
+    """(archive_name, exported_at, content_hash) of the archive to load, if any can be read.
 
-    All archives are checked, each by one task; the newest that can be read wins.
+    Archives are opened from the newest backwards, first one, then twice as many
+    each time, until one is usable. Older ones are never read.
     """
-    usable = archive_status(archives).filter(F.col("status") == STATUS_OK)
-    newest = usable.orderBy(F.desc("exported_at"), F.desc("archive_name")).limit(1).select("archive_name", "exported_at")
-    return newest.join(archives.select("archive_name", F.sha2("content", 256).alias("content_hash")), "archive_name")
+    dated = archives.select("archive_name", F.col("exported_at").cast("timestamp_ntz").alias("exported_at"), "content")
+    newest_first = [F.desc("exported_at"), F.desc("archive_name")]
+    older, n = dated, 1
+    while True:
+        names = older.select("archive_name", "exported_at").orderBy(*newest_first).limit(n).collect()
+        if not names:
+            return None
+        opened = dated.filter(F.col("archive_name").isin([r["archive_name"] for r in names]))
+        usable = archive_status(opened).filter(F.col("status") == STATUS_OK).orderBy(*newest_first).first()
+        if usable is not None:
+            chosen = dated.filter(F.col("archive_name") == usable["archive_name"])
+            return chosen.select("archive_name", "exported_at", F.sha2("content", 256).alias("content_hash")).first()
+        last, before = names[-1], F.col("archive_name") < names[-1]["archive_name"]
+        if last["exported_at"] is None:
+            older = dated.filter(F.col("exported_at").isNull() & before)
+        else:
+            day = ts_literal(last["exported_at"])
+            older = dated.filter(F.col("exported_at").isNull() | (F.col("exported_at") < day) | (F.col("exported_at") == day) & before)
+        n *= 2
 
 
 def refresh_snapshot(
     archives: DataFrame,
-    consumer_domains: tuple[str, ...],
+    consumer_domains: Domains,
     store: SnapshotStore,
     config: ReportConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
@@ -55,12 +73,12 @@ def refresh_snapshot(
     archive is already published, cleaned with the same domains and settings,
     nothing is written.
     """
-    chosen = newest_usable_archive(archives).collect()
-    if not chosen:
+    chosen = newest_usable_archive(archives)
+    if chosen is None:
         previous = store.read()
         return previous if previous is not None else store.spark.createDataFrame([], CLEAN_SCHEMA)
-    name, exported_at = chosen[0]["archive_name"], chosen[0]["exported_at"]
-    version = version_name(name, exported_at, repr((chosen[0]["content_hash"], sorted(consumer_domains), config)))
+    name, exported_at = chosen["archive_name"], chosen["exported_at"]
+    version = version_name(name, exported_at, repr((chosen["content_hash"], domains_fingerprint(consumer_domains), config)))
     if store.current_version() == version:
         return store.read()
     rows = scan_archives(archives.filter(F.col("archive_name") == name))
@@ -92,7 +110,7 @@ def current_documents(spark: SparkSession, root: str) -> DataFrame | None:
 def dashboard_refresh(
     spark: SparkSession,
     archives: DataFrame,
-    consumer_domains: tuple[str, ...],
+    consumer_domains: Domains,
     title_rules: tuple[Rule, ...],
     dept_rules: tuple[Rule, ...],
     store: SnapshotStore,

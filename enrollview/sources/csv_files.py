@@ -3,80 +3,85 @@
 Spark's CSV reader, with every field read as text: standard quoting with
 doubled quotes, and quoted fields may hold newlines (``multiLine``; each file
 is then read by one task, so parallelism comes from the number of files).
-Header names are trimmed (a byte-order mark included) and mapped onto the
-snake-case raw columns; unknown headers pass through unchanged. Texts equal
-to a missing-value token become null.
+
+Files may differ in their columns and their order. They are all read in one
+job without headers; the first record of each file then tells the task that
+reads it which column is which. Header names are trimmed (a byte-order mark
+included). Texts equal to a missing-value token become null.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import sys
+from collections.abc import Callable, Iterator
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrollview.config import DEFAULT_CONFIG, EXPORT_HEADERS, RAW_COLUMNS, REQUIRED_HEADERS, ReportConfig
-from enrollview.functions.text import null_if_missing
+from enrollview.functions.text import null_missing_columns
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BOM = "﻿"
+#: Most columns of a file; one with more is refused.
+MAX_COLUMNS = 64
+
+
+def column_places(file: str, header: list[str | None]) -> dict[str, int]:
+    """Where a file has each raw column; a repeated header counts once."""
+    names, places = dict(EXPORT_HEADERS), {}
+    for place, name in enumerate(header):
+        name = (name or "").replace(BOM, "").strip()
+        places.setdefault(names.get(name, name), place)
+    missing = [name for name in REQUIRED_HEADERS if names[name] not in places]
+    if missing:
+        raise ValueError(f"{file} lacks the headers {', '.join(missing)}")
+    if header[MAX_COLUMNS] is not None:
+        raise ValueError(f"{file} has more than {MAX_COLUMNS} columns")
+    return places
 
 
-def normalize_headers(df: DataFrame) -> DataFrame:
-    """Trim header names and map export headers onto raw column names."""
-    mapping = dict(EXPORT_HEADERS)
-    names = []
-    for name in df.columns:
-        trimmed = name.replace(BOM, "").strip()
-        names.append(mapping.get(trimmed, trimmed))
-    return df.toDF(*names)
+def _by_header(columns: list[str]) -> Callable:
+    def arrange(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+        import pyarrow.compute as pc
 
+        current, places = None, {}
+        for batch in batches:
+            runs, start = pc.run_end_encode(batch["file"]), 0
+            for file, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+                records, start = batch.slice(start, end - start), end
+                if file != current:
+                    current, places = file, column_places(file, [records.column(i)[0].as_py() for i in range(MAX_COLUMNS + 1)])
+                    records = records.slice(1)
+                found = [records.column(places[c]) if c in places else pa.nulls(len(records), pa.string()) for c in columns]
+                yield pa.RecordBatch.from_arrays(found, columns)
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return (
-        spark.read.option("header", True)
+    return arrange
+
+
+def csv_scan(spark: SparkSession, path: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Raw rows of the report CSV files under ``path``: row_no and all export columns.
+
+    ``row_no`` is null for files that don't carry it; other unknown columns are
+    left out. A file that lacks a required header is refused by name when the rows
+    are read; empty files have no rows.
+    """
+    fields = ", ".join(f"c{i} string" for i in range(MAX_COLUMNS + 1))
+    records = (
+        spark.read.schema(fields)
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("inferSchema", False)
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
+        .csv(path)
+        .select("*", F.col("_metadata.file_path").alias("file"))
     )
-
-
-def read_report_csv(spark: SparkSession, path: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Read report CSV files under ``path`` as raw text rows.
-
-    Files may differ in their columns and their order: those with the same
-    header are read together, and all are joined by column name. A file that
-    lacks a required header is refused by name; empty files have no rows.
-    """
-    layouts: dict[tuple[str, ...], list[str]] = {}
-    for file in spark.read.text(path).inputFiles():
-        header = tuple(_reader(spark).csv(file).columns)
-        if header:
-            layouts.setdefault(header, []).append(file)
-    required = {name: dict(EXPORT_HEADERS)[name] for name in REQUIRED_HEADERS}
-    tokens, found = list(config.missing_tokens), None
-    for files in layouts.values():
-        df = normalize_headers(_reader(spark).csv(files))
-        missing = [name for name, column in required.items() if column not in df.columns]
-        if missing:
-            raise ValueError(f"{files[0]} lacks the headers {', '.join(missing)}")
-        df = df.select(*[null_if_missing(c, tokens).alias(c) for c in df.columns])
-        found = df if found is None else found.unionByName(df, allowMissingColumns=True)
-    return spark.createDataFrame([], ", ".join(f"{c} string" for c in RAW_COLUMNS)) if found is None else found
-
-
-def csv_scan(spark: SparkSession, path: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Raw rows of report CSV files, all export columns present.
-
-    A ``row_no`` column, when the files carry one, is returned as bigint.
-    """
-    df = read_report_csv(spark, path, config)
-    missing = [c for c in RAW_COLUMNS if c not in df.columns]
-    if missing:
-        df = df.withColumns({c: F.lit(None).cast("string") for c in missing})
-    cols = [F.col(c) for c in RAW_COLUMNS]
-    if "row_no" in df.columns:
-        cols = [F.col("row_no").cast("bigint").alias("row_no"), *cols]
-    return df.select(*cols)
+    columns = ["row_no", *RAW_COLUMNS]
+    rows = records.mapInArrow(_by_header(columns), ", ".join(f"{c} string" for c in columns))
+    return null_missing_columns(rows, RAW_COLUMNS, config.missing_tokens).withColumn("row_no", F.col("row_no").try_cast("bigint"))

@@ -47,9 +47,10 @@ class SnapshotStore:
         record = self._current()
         return None if record is None else record["label"]
 
-    def read(self) -> DataFrame | None:
+    def read(self, version: str | None = None) -> DataFrame | None:
+        """The current table; with a ``version``, only if that is the current one."""
         record = self._current()
-        return None if record is None else self.spark.read.parquet(self._folder(record["label"], record["attempt"]))
+        return None if record is None or version not in (None, record["label"]) else self.spark.read.parquet(self._folder(record["label"], record["attempt"]))
 
     def publish(self, cleaned: DataFrame, version: str) -> DataFrame:
         """Write ``cleaned`` as version ``version`` and make it current."""

@@ -21,11 +21,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from enrollview.config import DEFAULT_CONFIG, ReportConfig
 from enrollview.functions.dates import month_start
+from enrollview.functions.rules import Domains
 from enrollview.sources.commits import append_commit, is_committed, last_commit, new_attempt
 from enrollview.operators.cleaning import clean_rows
 
 
-def enrollment_counts(rows: DataFrame, consumer_domains: tuple[str, ...], config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def enrollment_counts(rows: DataFrame, consumer_domains: Domains, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Enrollments and completions per audience and enrollment month.
 
     Works on a batch or a streaming DataFrame of raw export rows.
@@ -45,7 +46,7 @@ def start_running_counts(
     spark: SparkSession,
     source_dir: str,
     raw_schema: str,
-    consumer_domains: tuple[str, ...],
+    consumer_domains: Domains,
     table_path: str,
     checkpoint_path: str,
     config: ReportConfig = DEFAULT_CONFIG,

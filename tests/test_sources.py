@@ -9,6 +9,8 @@ import uuid
 import zipfile
 
 import pytest
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from enrollview.config import EXPORT_HEADERS, RAW_COLUMNS
 from enrollview.plans.refresh import refresh_snapshot
@@ -264,8 +266,52 @@ def test_csv_files_of_different_layouts(spark, tmp_path):
     rows = {r["username"]: (r["email"], r["completion_date"], r["course_last_access"]) for r in csv_scan(spark, str(tmp_path)).collect()}
     assert rows == {"u1": ("u1@x.example", "2022-02-01", None), "u2": ("u2@x.example", None, "2024-02-01")}
     (tmp_path / "bad.csv").write_text("Username,Email,Course title\nu3,u3@x.example,C\n")
-    with pytest.raises(ValueError, match="bad.csv lacks the headers Enrollment Date"):
-        csv_scan(spark, str(tmp_path))
+    with pytest.raises(PythonException, match="bad.csv lacks the headers Enrollment Date"):
+        csv_scan(spark, str(tmp_path)).collect()
+
+
+def test_many_csv_files_need_one_job(spark, tmp_path):
+    header = ["Username", "Email", "Course title", "Enrollment Date"]
+    for i in range(60):
+        order = header[i % 4 :] + header[: i % 4]
+        values = {"Username": f"u{i}", "Email": "", "Course title": '"two\nlines"', "Enrollment Date": "2024-01-01"}
+        (tmp_path / f"{i}.csv").write_text(",".join(order) + "\n" + (",".join(values[c] for c in order) + "\n") * 3)
+    (tmp_path / "empty.csv").write_text("")
+    (tmp_path / "header-only.csv").write_text(",".join(header) + "\n")
+    spark.sparkContext.setJobGroup("csv", "count the jobs")
+    rows = csv_scan(spark, str(tmp_path)).collect()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("csv")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(r["username"] for r in rows) == sorted(f"u{i}" for i in range(60) for _ in range(3))
+    assert {(r["email"], r["course_title"], r["row_no"]) for r in rows} == {(None, "two\nlines", None)}
+    assert len(jobs) <= 2
+    wide = header + [f"x{i}" for i in range(70)]
+    (tmp_path / "wide.csv").write_text(",".join(wide) + "\n")
+    with pytest.raises(PythonException, match="wide.csv has more than 64 columns"):
+        csv_scan(spark, str(tmp_path)).collect()
+
+
+def test_a_refresh_opens_no_archive_older_than_the_one_it_loads(spark, monkeypatch):
+    from enrollview.plans import refresh
+
+    opened = []
+
+    def watched(archives):
+        opened.extend(r["archive_name"] for r in archives.select("archive_name").collect())
+        return archive_status(archives)
+
+    monkeypatch.setattr(refresh, "archive_status", watched)
+    good, failed = _zip([("r.csv", PLAIN)]), _zip([("x.txt", b"-")])
+    rows = [(f"{i:02}.zip", dt.datetime(2025, 1, 1 + i // 2), good) for i in range(20)] + [("undated.zip", None, good)]
+    archives = spark.createDataFrame(rows, "archive_name string, exported_at timestamp_ntz, content binary")
+    assert refresh.newest_usable_archive(archives)["archive_name"] == "19.zip"
+    assert opened == ["19.zip"]
+    opened.clear()
+    broken = archives.withColumn("content", F.when(F.col("archive_name") >= "17", F.lit(bytearray(failed))).otherwise(F.col("content")))
+    assert refresh.newest_usable_archive(broken.filter("archive_name != 'undated.zip'"))["archive_name"] == "16.zip"
+    assert sorted(opened) == ["13.zip", "14.zip", "15.zip", "16.zip", "17.zip", "18.zip", "19.zip"]
+    none = spark.createDataFrame([("a.zip", None, failed), ("b.zip", None, failed)], archives.schema)
+    assert refresh.newest_usable_archive(none) is None
 
 
 def test_comparison_ranges_of_each_day(spark):

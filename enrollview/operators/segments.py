@@ -171,25 +171,32 @@ def trailing_window(clean: DataFrame, config: ReportConfig = DEFAULT_CONFIG) ->
     return tagged.filter(F.col("window").isNotNull())
 
 
-def approx_user_segments(rows: DataFrame, config: ReportConfig = DEFAULT_CONFIG, lg_k: int = 12) -> DataFrame:
-    """Approximate active, legacy and total learners and the legacy share.
+#: Learners that a sample must hold of the smaller group; their number is then within 5% in more than 99 of 100 samples.
+ENOUGH_SAMPLED = 4000
+#: Usernames fall into so many slots by hash; a sample takes whole slots.
+SAMPLE_SLOTS = 1 << 20
 
-    A learner is active if any row has an access after the cutover, so two
-    mergeable sketches (about 1.6% relative error with 4,096 entries) over the
-    rows suffice; usernames are neither shuffled nor joined.
-    """
-    active = F.when(F.col("last_access") > ts_literal(config.cutover), F.col("username"))
-    sketches = rows.agg(F.theta_sketch_agg("username", lg_k).alias("total"), F.theta_sketch_agg(active, lg_k).alias("active"))
 
-    def learners(sketch: Column) -> Column:
-        return F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("double")
+def approx_user_segments(rows: DataFrame, config: ReportConfig = DEFAULT_CONFIG, enough: int = ENOUGH_SAMPLED) -> DataFrame:
+    """Approximate active, legacy and total learners and the legacy share.
 
-    counts = sketches.select(
-        learners(F.col("active")).alias("active_users"),
-        learners(F.theta_difference("total", "active")).alias("legacy_users"),
-        learners(F.col("total")).alias("total_users"),
-    )
-    return counts.withColumn("legacy_pct", F.coalesce(pct(F.col("legacy_users"), F.col("total_users")), F.lit(0.0)))
+    Learners are sampled by a hash of the username, so all rows of a sampled
+    learner are seen and only those are shuffled. The sample grows until both
+    groups have ``enough`` learners in it; on a small table it is everyone, and the
+    counts are exact. Each sample is a job.
+    """
+    slot, slots = F.pmod(F.xxhash64("username"), F.lit(SAMPLE_SLOTS)), SAMPLE_SLOTS // 64
+    while True:
+        sampled = rows.filter(F.col("username").isNotNull() & (slot < slots)).groupBy("username").agg(F.max("last_access").alias("latest"))
+        active = F.count_if(F.coalesce(F.col("latest") > ts_literal(config.cutover), F.lit(False)))
+        found = sampled.agg(active.alias("active"), F.count("*").alias("total")).first()
+        smaller = min(found["active"], found["total"] - found["active"])
+        if smaller >= enough or slots == SAMPLE_SLOTS:
+            break
+        slots = min(SAMPLE_SLOTS, int(slots * max(4, 1.5 * enough / max(smaller, 1))))
+    counts = {"active_users": found["active"], "legacy_users": found["total"] - found["active"], "total_users": found["total"]}
+    estimates = rows.sparkSession.range(1).select(*[F.lit(n * SAMPLE_SLOTS / slots).alias(name) for name, n in counts.items()])
+    return estimates.withColumn("legacy_pct", F.coalesce(pct(F.col("legacy_users"), F.col("total_users")), F.lit(0.0)))
 
 
 def _segments_sql():

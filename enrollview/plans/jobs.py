@@ -21,6 +21,8 @@ from enrollview.config import DEFAULT_CONFIG, ReportConfig
 from enrollview.functions import dates, numbers, rules, text
 from enrollview.functions.rules import Domains, load_rules
 from enrollview.operators import (
+    accounts,
+    activity,
     anomalies,
     cleaning,
     cohorts,
@@ -28,18 +30,22 @@ from enrollview.operators import (
     directory,
     history,
     kpis,
+    outlook,
     periods,
     profiles,
+    publishing,
     quality,
     ranking,
+    recommendations,
     segments,
     timeseries,
 )
-from enrollview.sources import tables
+from enrollview.sources import erasure, tables
 from enrollview.plans import dashboard, refresh
 from enrollview.session import job_dir, materialize, stored
 from enrollview.sources.archives import failed_exports as archive_failures
 from enrollview.sources.archives import archive_status, scan_archives, scan_dated_archives, scan_report_files
+from enrollview.sources.commits import new_attempt
 from enrollview.sources.snapshot import SnapshotStore
 
 REPORT_CONFIG = ReportConfig(as_of=periods.REPORT_DAY)
@@ -342,6 +348,49 @@ def completion_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.completion_cohorts(cleaned(spark, tables_dir))
 
 
+# Learners beyond the dashboard.
+
+
+def learner_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accounts of each person, tied by e-mail addresses."""
+    return accounts.learner_accounts(cleaned(spark, tables_dir))
+
+
+def active_learners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New, kept and returned learners of each month, from the export and all archived ones."""
+    archived = scan_archives(tables.read_table(spark, tables_dir, tables.EXPORT_ARCHIVE))
+    months = activity.activity_months(raw_export(spark, tables_dir)).union(activity.activity_months(archived)).distinct()
+    return activity.active_learners(months)
+
+
+def course_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return recommendations.course_recommendations(cleaned(spark, tables_dir))
+
+
+def completion_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each enrollment is to be completed."""
+    return outlook.completion_outlook(cleaned(spark, tables_dir))
+
+
+def shareable_enrollments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table for publishing, stored as the current version; its secret is drawn for this run and kept nowhere."""
+    shown = publishing.shareable_enrollments(cleaned(spark, tables_dir), title_rules(spark, tables_dir))
+    return SnapshotStore(spark, _deployment_dir(spark, tables_dir, "shareable")).publish(shown, "shareable")
+
+
+def erase_learners(archives: DataFrame, requests: DataFrame, folder: str) -> DataFrame:
+    """Write all archives without the learners of ``requests`` (username, email) to a new folder under ``folder``.
+
+    Returns the cleared archives, stored. Archives that couldn't be searched are
+    listed under ``folder``/unsearched: they may still hold personal data.
+    """
+    attempt = new_attempt()
+    erased = stored(erasure.erase_learners(archives, requests, requests), "cleared-archives")
+    erasure.write_archive_files(erased, f"{folder}/archives/{attempt}")
+    archive_failures(archives).write.parquet(f"{folder}/unsearched/{attempt}")
+    return erased
+
+
 # Period comparison (reporting day fixed for repeatable reports).
 
 

@@ -25,12 +25,15 @@ from enrollview.functions.text import null_missing_columns
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BOM = "﻿"
-#: Most columns of a file; one with more is refused.
-MAX_COLUMNS = 64
+#: Most columns of a file, unless the caller expects more. Columns that no file has cost time, too.
+MAX_COLUMNS = 30
 
 
 def column_places(file: str, header: list[str | None]) -> dict[str, int]:
-    """Where a file has each raw column; a repeated header counts once."""
+    """Where a file has each raw column; a repeated header counts once.
+
+    The last entry of ``header`` is one column more than a file may have.
+    """
     names, places = dict(EXPORT_HEADERS), {}
     for place, name in enumerate(header):
         name = (name or "").replace(BOM, "").strip()
@@ -38,8 +41,8 @@ def column_places(file: str, header: list[str | None]) -> dict[str, int]:
     missing = [name for name in REQUIRED_HEADERS if names[name] not in places]
     if missing:
         raise ValueError(f"{file} lacks the headers {', '.join(missing)}")
-    if header[MAX_COLUMNS] is not None:
-        raise ValueError(f"{file} has more than {MAX_COLUMNS} columns")
+    if header[-1] is not None:
+        raise ValueError(f"{file} has more than {len(header) - 1} columns")
     return places
 
 
@@ -54,7 +57,7 @@ def _by_header(columns: list[str]) -> Callable:
             for file, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
                 records, start = batch.slice(start, end - start), end
                 if file != current:
-                    current, places = file, column_places(file, [records.column(i)[0].as_py() for i in range(MAX_COLUMNS + 1)])
+                    current, places = file, column_places(file, [c[0].as_py() for c in records.columns[:-1]])
                     records = records.slice(1)
                 found = [records.column(places[c]) if c in places else pa.nulls(len(records), pa.string()) for c in columns]
                 yield pa.RecordBatch.from_arrays(found, columns)
@@ -62,14 +65,14 @@ def _by_header(columns: list[str]) -> Callable:
     return arrange
 
 
-def csv_scan(spark: SparkSession, path: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, config: ReportConfig = DEFAULT_CONFIG, max_columns: int = MAX_COLUMNS) -> DataFrame:
     """Raw rows of the report CSV files under ``path``: row_no and all export columns.
 
     ``row_no`` is null for files that don't carry it; other unknown columns are
     left out. A file that lacks a required header is refused by name when the rows
-    are read; empty files have no rows.
+    are read, and so is one with more than ``max_columns``; empty files have no rows.
     """
-    fields = ", ".join(f"c{i} string" for i in range(MAX_COLUMNS + 1))
+    fields = ", ".join(f"c{i} string" for i in range(max_columns + 1))
     records = (
         spark.read.schema(fields)
         .option("multiLine", True)

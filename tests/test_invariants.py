@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from enrollview.operators import anomalies, kpis, profiles, segments
 from enrollview.plans import jobs
@@ -74,3 +75,13 @@ def test_approximate_counts_are_close(spark, odd, clean):
             assert r["users_est"] == true
         else:
             assert abs(r["users_est"] - true) <= 0.05 * true
+
+
+def test_approximate_segments_of_a_small_legacy_group(spark):
+    for salt in range(3):
+        rows = spark.range(100_000).select(
+            F.concat(F.lit(f"{salt}-"), F.col("id")).alias("username"),
+            F.when(F.col("id") % 10 > 0, "2025-01-01").otherwise("2023-01-01").cast("timestamp_ntz").alias("last_access"),
+        )
+        found = segments.approx_user_segments(rows.union(rows.limit(500))).first()
+        assert abs(found["legacy_users"] - 10_000) < 500 and abs(found["active_users"] - 90_000) < 4_500

@@ -287,8 +287,9 @@ def test_many_csv_files_need_one_job(spark, tmp_path):
     assert len(jobs) <= 2
     wide = header + [f"x{i}" for i in range(70)]
     (tmp_path / "wide.csv").write_text(",".join(wide) + "\n")
-    with pytest.raises(PythonException, match="wide.csv has more than 64 columns"):
+    with pytest.raises(PythonException, match="wide.csv has more than 30 columns"):
         csv_scan(spark, str(tmp_path)).collect()
+    assert csv_scan(spark, str(tmp_path), max_columns=80).count() == 180
 
 
 def test_a_refresh_opens_no_archive_older_than_the_one_it_loads(spark, monkeypatch):

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -24,7 +25,7 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>",
     re.DOTALL,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 CONTAINERS = frozenset("html body main article section div td".split())
@@ -37,10 +38,17 @@ RAW_TEXT = frozenset("script style noscript textarea title iframe template xmp".
 #: Elements that stand beside the main text.
 ASIDE = frozenset("aside audio button canvas dialog footer form head header menu nav object select svg video".split())
 #: Words in class, id or role that mark menus, adverts, notices, reader comments and the like.
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+_ASIDE_WORDS = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
 )
+ASIDE_NAMES = re.compile(rf"(?:^|[\s_-]){_ASIDE_WORDS}(?:$|[\s_-])", re.IGNORECASE)
+#: The same as a whole class or id, such as ``comments`` but not ``share-price``.
+_ASIDE_WHOLE_NAMES = re.compile(rf"(?:^|\s){_ASIDE_WORDS}(?:$|\s)", re.IGNORECASE)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that hold running text.
+TEXT_ELEMENTS = frozenset("p li dt dd pre blockquote figcaption caption tr td th".split())
+#: Elements nested deeper than this count as parts of the one at this depth, as on broken pages that never close them.
+MAX_DEPTH = 64
 #: Those of them whose text is not the main one, even if it is longer.
 _FIRM_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|comments?|cookies?|consent|disqus|modal|newsletter|popup|promo\w*|related|replies|sponsor\w*|subscribe)(?:$|[\s_-])",
@@ -67,6 +75,7 @@ class _Aside:
 
     outer: int
     firm: bool
+    depth: int
 
 
 def _path_step(tag: str, attributes: str) -> str:
@@ -77,11 +86,25 @@ def _path_step(tag: str, attributes: str) -> str:
 
 
 def _is_named(names: re.Pattern, attributes: str) -> bool:
-    return bool(attributes) and any(names.search("".join(x)) for x in _NAMES.findall(attributes))
+    return bool(attributes) and any(names.search("".join(x[1:])) for x in _NAMES.findall(attributes))
+
 
+def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element looks like it stands beside the main text.
 
-def _is_aside(tag: str, attributes: str) -> bool:
-    return tag in ASIDE or tag not in _NEVER_ASIDE and _is_named(ASIDE_NAMES, attributes)
+    Headings are never judged by their names, which often repeat their own text.
+    In an article, the same goes for ids, and for classes of running text, unless
+    the whole name says so.
+    """
+    if tag in ASIDE:
+        return True
+    if not attributes or tag in _NEVER_ASIDE or tag in HEADINGS:
+        return False
+    for name, *value in _NAMES.findall(attributes):
+        strict = in_article and (name.lower() == "id" or tag in TEXT_ELEMENTS)
+        if (_ASIDE_WHOLE_NAMES if strict else ASIDE_NAMES).search("".join(value)):
+            return True
+    return False
 
 
 def _around_content(asides: list[_Aside], chars: list[int], mains: list[int], articles: list[int]) -> set[int]:
@@ -127,6 +150,11 @@ def read_blocks(page: str) -> list[Block]:
     #: Texts in order: block, text, aside, whether it is in a link.
     texts: list[tuple[Block, str, int, int]] = []
     block, in_link, at = Block(()), 0, 0
+    n_open: Counter[str] = Counter()
+
+    def close(depth: int) -> None:
+        n_open.subtract(tag for tag, _, _ in open_elements[depth:])
+        del open_elements[depth:]
 
     def start_block() -> None:
         nonlocal block
@@ -144,9 +172,8 @@ def read_blocks(page: str) -> list[Block]:
             continue
         if token["end"]:
             in_link = 0 if tag == "a" else in_link
-            depth = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i][0] == tag), None)
-            if depth is not None:
-                del open_elements[depth:]
+            if n_open[tag] > 0:
+                close(next(i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i][0] == tag))
             if tag in BLOCKS:
                 start_block()
             continue
@@ -157,19 +184,21 @@ def read_blocks(page: str) -> list[Block]:
         if tag == "body" or tag in BLOCKS and open_elements[-1][0] == "p":
             # A body ends an open head; a block ends an open paragraph.
             while open_elements[-1][0] in ("head", "p"):
-                open_elements.pop()
+                close(-1)
         _, paths, aside = open_elements[-1]
         if tag == "main":
             mains.append(aside)
         elif tag == "article" and not _is_named(_FIRM_NAMES, token["attributes"]):
             articles.append(aside)
-        if tag not in VOID and _is_aside(tag, token["attributes"]):
-            asides.append(_Aside(aside, tag in ASIDE and tag != "form" or _is_named(_FIRM_NAMES, token["attributes"])))
+        depth = asides[aside].depth + 1 if aside >= 0 else 0
+        if tag not in VOID and depth < MAX_DEPTH and _is_aside(tag, token["attributes"], n_open["article"] + n_open["main"] > 0):
+            asides.append(_Aside(aside, tag in ASIDE and tag != "form" or _is_named(_FIRM_NAMES, token["attributes"]), depth))
             aside = len(asides) - 1
         if tag not in VOID and (aside >= 0 or tag in CONTAINERS):
-            if tag in CONTAINERS:
+            if tag in CONTAINERS and len(paths) < MAX_DEPTH:
                 paths = (*paths, (paths[-1] + ">" if paths else "") + _path_step(tag, token["attributes"]))
             open_elements.append((tag, paths, aside))
+            n_open[tag] += 1
         if tag in BLOCKS:
             start_block()
         elif tag == "br":
@@ -217,13 +246,13 @@ def whole_container(blocks: list[Block], path: str) -> str:
     for tag in ("article", "main"):
         if tag in tags:
             return around[len(tags) - 1 - tags[::-1].index(tag)]
+    inside, direct = Counter(), Counter()
+    for block in blocks:
+        chars = max(len(block.text()) - block.link_chars, 0)
+        inside.update(dict.fromkeys(block.paths, chars))
+        direct[block.paths[-1] if block.paths else ""] += chars
     for outer in reversed(around[:-1]):
-        direct = boxed = 0
-        for block in blocks:
-            if outer in block.paths and path not in block.paths:
-                chars = max(len(block.text()) - block.link_chars, 0)
-                direct, boxed = (direct + chars, boxed) if block.paths[-1] == outer else (direct, boxed + chars)
-        if boxed > direct:
+        if inside[outer] - inside[path] > 2 * direct[outer]:
             break
         path = outer
     return path

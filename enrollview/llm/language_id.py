@@ -13,15 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 UNDETERMINED = "und"
-#: Labelled texts of each language that a model learns from, at most; chosen by a hash of their id.
-TRAINING_TEXTS = 4_000
-#: Most frequent words of each language that a model keeps.
-MODEL_WORDS = 30_000
+#: Labelled texts of each language that a model learns from, about; chosen by a hash of their id.
+TRAINING_TEXTS = 500
 LONGEST_NGRAM = 5
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -118,12 +116,11 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(words, pa.string()), pa.array(list(counts.values()), pa.int64())], ["lang", "word", "n"])
 
 
-def train_language_model(labelled: DataFrame, training_texts: int = TRAINING_TEXTS, model_words: int = MODEL_WORDS) -> LanguageModel:
+def train_language_model(labelled: DataFrame, training_texts: int = TRAINING_TEXTS) -> LanguageModel:
     """Learn from texts with a known ``lang``; rows without text or lang are left out.
 
     Of a language with more than ``training_texts`` texts about so many are
-    used, and its ``model_words`` most frequent words are kept; this bounds the
-    model, which every task holds.
+    used, with all their words. This bounds the model, which every task holds.
     """
     labelled = labelled.filter("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -135,8 +132,7 @@ def train_language_model(labelled: DataFrame, training_texts: int = TRAINING_TEX
             limit = F.when(F.col("lang") == lang, F.lit(int(steps * training_texts / n))).otherwise(limit)
     words = labelled.filter(drawn < limit).select("lang", "text").mapInArrow(_count_words, "lang string, word string, n bigint")
     words = words.groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    return LanguageModel([tuple(r) for r in words.withColumn("rank", rank).filter(F.col("rank") <= model_words).select("lang", "word", "n").orderBy("lang", F.desc("n"), "word").collect()])
+    return LanguageModel(sorted(tuple(r) for r in words.collect()))
 
 
 def detect_language(text: Column, model: LanguageModel) -> Column:

@@ -228,4 +228,4 @@ def one_of_each_group(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     """
     spare = _links_of_rows(docs, similarity, recall).filter("doc_id != group_id OR text_key != group_key")
     spare = spare.select(F.col("doc_id").alias("spare_id"), F.col("text_key").alias("spare_key"))
-    return docs.join(spare, (docs["doc_id"] == F.col("spare_id")) & (F.xxhash64(docs["text"]) == F.col("spare_key")), "left_anti")
+    return docs.join(spare, (docs["doc_id"] == spare["spare_id"]) & (F.xxhash64(docs["text"]) == spare["spare_key"]), "left_anti")

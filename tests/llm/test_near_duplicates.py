@@ -122,3 +122,8 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     clean = decontamination.without_benchmark_passages(docs, benchmark)
     assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == {3, 4, 5, 6, 8}
     assert decontamination.without_benchmark_passages(docs, benchmark.limit(0)).count() == 8
+
+
+def test_columns_named_like_those_of_the_join_stay(spark):
+    frame = spark.createDataFrame([(1, text(60, 3), 7, "k"), (2, text(60, 3), 8, "l")], "doc_id long, text string, spare_id long, spare_key string")
+    assert [tuple(r)[2:] for r in ngram_join.one_of_each_group(frame).collect()] == [(7, "k")]

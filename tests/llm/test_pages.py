@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import time
 import zipfile
 
 import pyarrow as pa
@@ -65,6 +66,30 @@ def test_title_and_lead_beside_the_body_of_an_article_stay(spark):
     assert {r.page_id: r.text.split("\n")[:2] + r.text.split("\n")[3:] for r in found} == {i: ["Title", "Lead", "End"] for i, _, _ in rows}
 
 
+def test_names_that_repeat_a_heading_drop_nothing_of_an_article():
+    kept = [
+        '<h2 id="social-impact">Social impact</h2>',
+        '<h2 id="related-work">Related work</h2>',
+        '<h2 id="search">Search</h2>',
+        '<p class="share-price">The share price rose.</p>',
+        '<section id="header-files">Header files are short.</section>',
+    ]
+    dropped = '<div id="comments">I disagree.</div><div class="social-share">Tell a friend</div><p class="advert">Buy now</p><nav>Menu</nav><div class="ad-slot">Buy</div>'
+    page = f'<body><div id="site-header">News</div><article><p>{"The story goes on. " * 9}</p>{"".join(kept)}{dropped}</article></body>'
+    lines = _text_of(page).split("\n")
+    assert lines[1:] == ["Social impact", "Related work", "Search", "The share price rose.", "Header files are short."]
+
+
+@pytest.mark.parametrize("element", ["<div>", "<div>x", '<div class="ad">x', "<nav><article>x", "<div></span>x", "<p><td>x"])
+def test_pages_that_never_close_their_elements(element):
+    page = f"<body><div>{'Some text that stands first. ' * 9}</div>" + element * (20_000 // element.count("<"))
+    start = time.process_time()
+    blocks = html_text.read_blocks(page)
+    text = html_text.text_at(blocks, html_text.whole_container(blocks, html_text.best_container(blocks)))
+    assert text
+    assert time.process_time() - start < 3
+
+
 RULES = (UrlRule("block", "net/"), UrlRule("allow", "example.net/en/"), UrlRule("block", "example.com/de/"), UrlRule("allow", "org/fr/"))
 
 

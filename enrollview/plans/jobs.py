@@ -490,7 +490,7 @@ def refresh_history(spark: SparkSession, tables_dir: str, config: ReportConfig =
 
 
 def load_report_files(files: DataFrame, domains: Domains, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The cleaned enrollment table of saved report CSV files (file_name, content), keyed by file_name and line_no.
+    """The cleaned enrollment table of saved report CSV files (file_name, path), keyed by file_name and line_no.
 
     List a folder with :func:`enrollview.sources.archives.report_files`;
     :func:`enrollview.sources.archives.rejected_files` names the unusable ones.

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from enrollview.functions.text import strip
 from enrollview.session import stored
-from enrollview.sources import archives as archive_files
-from enrollview.sources.archives import STATUS_OK, archive_status, scan_archives
+from enrollview.sources.archives import STATUS_OK, archive_status, report_member, scan_archives
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -52,7 +51,7 @@ def _erase(batches: Iterator) -> Iterator:
             if removed:
                 cleared = io.BytesIO()
                 with zipfile.ZipFile(io.BytesIO(bytes(content))) as old, zipfile.ZipFile(cleared, "w") as new:
-                    report = archive_files._report_member(old)
+                    report = report_member(old)
                     for member in old.infolist():
                         data = old.read(member)
                         new.writestr(member, _without_records(data, set(numbers)) if member is report else data)

@@ -69,7 +69,7 @@ def write_batch(batch: DataFrame, batch_id: int, output_dir: str) -> None:
     taken = f"{output_dir}/archives/{folder}"
     _new_paths(batch, taken_before).write.mode("errorifexists").parquet(taken)
     chosen = spark.read.schema("archive_name string, path string").parquet(taken).select("path")
-    archives = batch.join(chosen, "path", "left_semi").select("archive_name", "exported_at", "content")
+    archives = batch.join(chosen, "path", "left_semi").select("archive_name", "exported_at", "path")
     scan_archives(archives).write.mode("errorifexists").parquet(f"{output_dir}/rows/{folder}")
     failures = archive_status(archives).filter(F.col("status") != STATUS_OK)
     failures.write.mode("errorifexists").parquet(f"{output_dir}/failures/{folder}")

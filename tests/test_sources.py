@@ -192,7 +192,7 @@ def test_executor_functions_run_without_the_package(tmp_path):
         "import pickle, sys, pandas as pd\n"
         "assert not any('enrollview' in p for p in sys.modules)\n"
         f"fn, content = pickle.load(open({str(blob)!r}, 'rb'))\n"
-        "out = list(fn(iter([pd.DataFrame({'archive_name': ['a.zip'], 'content': [content]})])))\n"
+        "out = list(fn(iter([pd.DataFrame({'archive_name': ['a.zip'], 'source': [content]})])))\n"
         "print(sum(len(x) for x in out))\n"
         "assert 'enrollview' not in ' '.join(sys.modules)\n"
     )
@@ -211,11 +211,11 @@ def test_unrecorded_attempts_stay_invisible_and_recorded_batches_are_skipped(spa
     spark.createDataFrame([("ghost.zip", 9)], "archive_name string, line_no bigint").write.parquet(
         f"{out}/rows/batch_id=0/attempt=astale"
     )
-    files = spark.createDataFrame(
-        [("/landing/plain.zip", dt.datetime(2025, 12, 1), 1, _zip([("r.csv", PLAIN)]))],
-        "path string, modificationTime timestamp, length bigint, content binary",
-    )
-    batch = binary_files_as_archives(files)
+    landing = tmp_path / "landing place"
+    landing.mkdir()
+    (landing / "plain.zip").write_bytes(_zip([("r.csv", PLAIN)]))
+    batch = binary_files_as_archives(spark.read.format("binaryFile").load(str(landing)))
+    assert "content" not in batch.columns
     write_batch(batch, 0, out)
     write_batch(batch, 0, out)  # the same batch replayed after its record
     got = sorted((r["archive_name"], r["line_no"]) for r in ingested_rows(spark, out).collect())

@@ -22,6 +22,7 @@ from enrollview.functions.dates import DAY_ISO, ts_literal
 from enrollview.functions.numbers import pct, ratio, round_decimal, round_half_even
 from enrollview.functions.text import strip
 from enrollview.operators.ranking import top_k
+from enrollview.operators.nesting import one_row_per_key
 from enrollview.operators.segments import in_trailing_window, latest_enrollment
 from enrollview.session import materialize
 
@@ -246,11 +247,6 @@ def company_insights(metrics: DataFrame, config: ReportConfig = DEFAULT_CONFIG)
     return out.withColumn("ord", F.col("ord").cast("int"))
 
 
-def _ranked_list(df: DataFrame, fields: list[str]) -> DataFrame:
-    """Collapse a per-window ranking (at most k rows each) into a sorted array."""
-    return df.groupBy("window").agg(F.sort_array(F.collect_list(F.struct("rank", *fields))).alias("items"))
-
-
 def company_windows(clean: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """The whole company view, one row per window, rankings as sorted arrays.
 
@@ -258,27 +254,17 @@ def company_windows(clean: DataFrame, config: ReportConfig = DEFAULT_CONFIG) ->
     computed once (a job runs here) and stored in the checkpoint folder.
     """
     metrics = materialize(company_metrics(clean, config))
-    view = company_totals(metrics, config)
+    records = {"totals": company_totals(metrics, config), "top5": top5_concentration(metrics, config).select("window", "share")}
     lists = {
-        "by_users": _ranked_list(companies_by_users(metrics, config), ["company", "users", "rate"]),
-        "by_vol": _ranked_list(companies_by_volume(metrics, config), ["company", "enroll", "complete", "users"]),
-        "by_rate": _ranked_list(companies_by_rate(metrics, config), ["company", "rate", "enroll"]),
-        "by_intensity": _ranked_list(companies_by_intensity(metrics, config), ["company", "intens", "users"]),
-        "recent": _ranked_list(recent_companies(clean, metrics, config), ["company", "users", "last_day", "rate"]),
+        "by_users": (companies_by_users(metrics, config), ["rank", "company", "users", "rate"]),
+        "by_vol": (companies_by_volume(metrics, config), ["rank", "company", "enroll", "complete", "users"]),
+        "by_rate": (companies_by_rate(metrics, config), ["rank", "company", "rate", "enroll"]),
+        "by_intensity": (companies_by_intensity(metrics, config), ["rank", "company", "intens", "users"]),
+        "recent": (recent_companies(clean, metrics, config), ["rank", "company", "users", "last_day", "rate"]),
+        "insights": (company_insights(metrics, config), ["ord", "kind", "subject", "value", "value2", "sentence"]),
     }
-    for name, frame in lists.items():
-        view = view.join(frame.withColumnRenamed("items", name), "window", "left")
-    insights = company_insights(metrics, config).groupBy("window").agg(
-        F.sort_array(F.collect_list(F.struct("ord", "kind", "subject", "value", "value2", "sentence"))).alias("insights")
-    )
-    view = view.join(insights, "window", "left").join(
-        top5_concentration(metrics, config).select("window", F.col("share").alias("top5_share")), "window", "left"
-    )
-    empty = F.array()
-    return view.select(
-        "window", "n_cos", "total_users", "total_enroll", "total_complete", "rate", "top5_share",
-        *[F.coalesce(F.col(n), empty.cast(view.schema[n].dataType)).alias(n) for n in [*lists, "insights"]],
-    )
+    totals = [f"totals.{c}" for c in ("n_cos", "total_users", "total_enroll", "total_complete", "rate")]
+    return one_row_per_key("window", records, lists).select("window", *totals, F.col("top5.share").alias("top5_share"), *lists)
 
 
 def approx_company_users(clean: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -2,10 +2,10 @@
 
 The cleaned table (normally the stored snapshot) is first reduced to a few
 aggregates (:func:`shared_aggregates`), each in one pass over it, and stored;
-every section then reads those with the report operators. Rankings and series are small per segment or window (top-k lists,
-months, departments, branches); they are collapsed into sorted arrays with
-``collect_list`` over those small aggregates only, never over rows.
-Nesting happens at the end, when a document is serialised with ``to_json``.
+every section then reads those with the report operators. Rankings and series
+are small per segment or window (top-k lists, months, departments, branches);
+one grouping collapses them all into sorted arrays, over those small aggregates
+only, never over rows. A document is serialised with ``to_json`` at the end.
 """
 
 from __future__ import annotations
@@ -18,34 +18,12 @@ from pyspark.sql import functions as F
 from enrollview.config import DEFAULT_CONFIG, ReportConfig
 from enrollview.functions.rules import Rule
 from enrollview.operators import anomalies, companies, kpis, periods, profiles, ranking, segments, timeseries
+from enrollview.operators.nesting import one_row_per_key
 from enrollview.session import stored
 
 DOCUMENT_NAMES = ("DS", "META", "ZP", "CO", "CMP")
 
 
-def _items(df: DataFrame, keys: list[str], order: list[str], fields: list[str], name: str) -> DataFrame:
-    """Collapse rows into a sorted ``name`` array of structs per ``keys``."""
-    return df.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*order, *fields))).alias(name))
-
-
-def _struct_of(df: DataFrame, key: str, name: str) -> DataFrame:
-    """One struct column ``name`` holding every non-key column, per ``key``."""
-    return df.select(key, F.struct(*[c for c in df.columns if c != key]).alias(name))
-
-
-def _section(base: DataFrame, parts: list[DataFrame], key: str = "segment") -> DataFrame:
-    out = base
-    for p in parts:
-        out = out.join(p, key, "left")
-    return out
-
-
-def _or_empty(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(
-        *[F.coalesce(F.col(c), F.array().cast(df.schema[c].dataType)).alias(c) if c in columns else F.col(c) for c in df.columns]
-    )
-
-
 @dataclass(frozen=True)
 class Aggregates:
     """Stored aggregates of one cleaned table, read by all sections."""
@@ -68,74 +46,43 @@ def shared_aggregates(clean: DataFrame, dept_rules: tuple[Rule, ...], config: Re
 
 def segment_dashboard(facts: Aggregates, title_rules: tuple[Rule, ...], config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per segment: month labels and the ext, int, profiles, all sections."""
-    months = _items(timeseries.month_spine(facts.learners), ["segment"], ["month"], ["label"], "months").select(
-        "segment", F.transform("months", lambda m: m["label"]).alias("months")
-    )
-
-    ext_series = _items(timeseries.external_monthly(facts.months), ["segment"], ["month"], ["enrollments", "completions", "in_progress"], "monthly")
-    ext = _or_empty(
-        _section(
-            kpis.external_kpis(facts.values),
-            [
-                ext_series,
-                _items(ranking.external_top_courses(facts.values, config), ["segment"], ["rank"], ["course", "completions"], "top_courses"),
-                _items(ranking.external_top_companies(facts.values, config), ["segment"], ["rank"], ["company", "enrollments", "completions"], "top_companies"),
-            ],
-        ),
-        ["monthly", "top_courses", "top_companies"],
-    )
-
-    dept_series = timeseries.department_monthly(facts.departments, facts.learners)
-    internal = _or_empty(
-        _section(
-            kpis.internal_kpis(facts.learners),
-            [
-                _items(kpis.department_summary(facts.departments), ["segment"], ["dept"], ["enrollments", "completions", "rate"], "departments"),
-                _items(
-                    _items(dept_series, ["segment", "dept"], ["month"], ["enrollments"], "series").select(
-                        "segment", "dept", F.transform("series", lambda s: s["enrollments"]).alias("data")
-                    ),
-                    ["segment"],
-                    ["dept"],
-                    ["data"],
-                    "dept_monthly",
-                ),
-                _items(ranking.internal_top_courses(facts.values, config), ["segment"], ["rank"], ["course", "completions"], "top_courses"),
-            ],
-        ),
-        ["departments", "dept_monthly", "top_courses"],
-    )
-
     prof = stored(profiles.user_profiles(facts.learners, title_rules, config), "profiles")
-    profile = _or_empty(
-        _section(
-            kpis.profile_kpis(facts.learners),
-            [
-                _items(profiles.completion_histogram(prof), ["segment"], ["bucket_order"], ["bucket", "users"], "histogram"),
-                _items(profiles.title_group_summary(prof), ["segment"], ["rank"], ["title_group", "users", "enrollments", "completions", "rate"], "title_groups"),
-                _items(profiles.top_users(prof, config), ["segment"], ["rank"], ["username", "company", "job_title", "completions", "enrollments"], "top_users"),
-                _items(ranking.branch_distribution(facts.values), ["segment"], ["rank"], ["branch", "enrollments"], "branches"),
-            ],
-        ),
-        ["histogram", "title_groups", "top_users", "branches"],
-    )
-
-    overall = _or_empty(
-        _section(
-            kpis.overall_kpis(facts.learners),
-            [
-                _items(timeseries.overall_monthly(facts.months, facts.learners), ["segment"], ["month"], ["enrollments", "completions", "logins"], "monthly"),
-                _items(ranking.overall_top_courses(facts.values, config), ["segment"], ["rank"], ["course", "completions"], "top_courses"),
-            ],
-        ),
-        ["monthly", "top_courses"],
-    )
-
-    out = segments.segment_frame(prof.sparkSession)
-    out = out.join(months, "segment", "left").withColumn("months", F.coalesce("months", F.array().cast("array<string>")))
-    for name, section in (("ext", ext), ("int", internal), ("profiles", profile), ("all", overall)):
-        out = out.join(_struct_of(section, "segment", name), "segment", "left")
-    return out.orderBy("segment_order").drop("segment_order")
+    by_department = timeseries.department_monthly(facts.departments, facts.learners).groupBy("segment", "dept")
+    by_department = by_department.agg(F.sort_array(F.collect_list(F.struct("month", "enrollments"))).alias("series"))
+    top_course = ["rank", "course", "completions"]
+    records = {
+        "frame": segments.segment_frame(prof.sparkSession),
+        "ext": kpis.external_kpis(facts.values),
+        "int": kpis.internal_kpis(facts.learners),
+        "profiles": kpis.profile_kpis(facts.learners),
+        "all": kpis.overall_kpis(facts.learners),
+    }
+    lists = {
+        "ext": {
+            "monthly": (timeseries.external_monthly(facts.months), ["month", "enrollments", "completions", "in_progress"]),
+            "top_courses": (ranking.external_top_courses(facts.values, config), top_course),
+            "top_companies": (ranking.external_top_companies(facts.values, config), ["rank", "company", "enrollments", "completions"]),
+        },
+        "int": {
+            "departments": (kpis.department_summary(facts.departments), ["dept", "enrollments", "completions", "rate"]),
+            "dept_monthly": (by_department.select("segment", "dept", F.col("series.enrollments").alias("data")), ["dept", "data"]),
+            "top_courses": (ranking.internal_top_courses(facts.values, config), top_course),
+        },
+        "profiles": {
+            "histogram": (profiles.completion_histogram(prof), ["bucket_order", "bucket", "users"]),
+            "title_groups": (profiles.title_group_summary(prof), ["rank", "title_group", "users", "enrollments", "completions", "rate"]),
+            "top_users": (profiles.top_users(prof, config), ["rank", "username", "company", "job_title", "completions", "enrollments"]),
+            "branches": (ranking.branch_distribution(facts.values), ["rank", "branch", "enrollments"]),
+        },
+        "all": {
+            "monthly": (timeseries.overall_monthly(facts.months, facts.learners), ["month", "enrollments", "completions", "logins"]),
+            "top_courses": (ranking.overall_top_courses(facts.values, config), top_course),
+        },
+    }
+    flat = {f"{section}_{name}": report for section, reports in lists.items() for name, report in reports.items()}
+    rows = one_row_per_key("segment", records, flat | {"months": (timeseries.month_spine(facts.learners), ["month", "label"])})
+    sections = [F.struct(f"{section}.*", *[F.col(f"{section}_{name}").alias(name) for name in reports]).alias(section) for section, reports in lists.items()]
+    return rows.orderBy("frame.segment_order").select("segment", F.col("months.label").alias("months"), *sections)
 
 
 def _keyed_document(df: DataFrame, key: str, value: Column) -> Column:

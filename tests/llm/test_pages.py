@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import io
+import json
+import re
 import time
 import zipfile
+from datetime import datetime
 
 import pyarrow as pa
 import pytest
@@ -142,6 +146,41 @@ def test_pages_come_back_from_their_archives(spark, tmp_path, monkeypatch):
     assert warc_archives.read_archives(warc_archives.write_archives(frame.limit(0), str(tmp_path / "none"))).count() == 0
 
 
+def test_records_follow_the_standard_and_are_indexed(spark, tmp_path):
+    frame = spark.createDataFrame([(1, "http://b.example:80/x?q=1", "é" * 600), (2, "http://a.b.example/", "é" * 600)], "page_id long, url string, html string")
+    path = warc_archives.write_archives(frame.coalesce(1), str(tmp_path), datetime(2024, 5, 6, 7, 8, 9)).first().archive
+    with zipfile.ZipFile(path) as archive:
+        data, lines = archive.read("archive/data.warc.gz"), archive.read("indexes/index.cdx").decode().splitlines()
+        for resource in json.loads(archive.read("datapackage.json"))["resources"]:
+            assert resource["hash"] == "sha256:" + hashlib.sha256(archive.read(resource["path"])).hexdigest()
+    assert [line.split(" ")[:2] for line in lines] == [["example,b,a)/", "20240506070809"], ["example,b:80)/x?q=1", "20240506070809"]]
+    ids = {}
+    for line in lines:
+        entry = json.loads(line.split(" ", 2)[2])
+        record = gzip.decompress(data[int(entry["offset"]) :][: int(entry["length"])]).decode()
+        assert f"WARC-Target-URI: {entry['url']}\r\n" in record and "WARC-Date: 2024-05-06T07:08:09Z\r\n" in record
+        ids[entry["mime"]] = re.findall(r"WARC-(?:Record-ID|Refers-To): (\S+)", record)
+    assert ids["warc/revisit"][1] == ids["text/html"][0]
+
+
+@pytest.mark.parametrize("index", [None, "indexes/index.cdx.gz"])
+def test_archives_of_other_tools_are_read(spark, tmp_path, monkeypatch, index):
+    monkeypatch.setattr(warc_archives, "RANGE_BYTES", 300)
+    monkeypatch.setattr(warc_archives, "_WALK_BYTES", 50)
+    # Made-up records with lower-case names, other record types and no digest.
+    blocks = [("warcinfo", b"software: x"), *(("response", b"HTTP/1.1 200 OK\r\nServer: y\r\n\r\n" + b"page %d " % i * i * 9) for i in range(5)), ("revisit", b"HTTP/1.1 200 OK\r\n\r\n")]
+    heads = [f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Target-URI:http://x.example/{i}\r\ncontent-length: {len(block)}\r\n\r\n" for i, (kind, block) in enumerate(blocks)]
+    records = [gzip.compress(head.encode() + block + b"\r\n\r\n") for head, (_, block) in zip(heads, blocks)]
+    with zipfile.ZipFile(tmp_path / "other.wacz", "w") as archive:
+        archive.writestr("archive/rec-1.warc.gz", b"".join(records))
+        if index:
+            entries = [{"filename": "rec-1.warc.gz", "offset": sum(map(len, records[:i])), "length": len(records[i])} for i in range(1, 7)]
+            archive.writestr(index, gzip.compress("".join(f"example,x)/ 2024 {json.dumps(e)}\n" for e in entries).encode()))
+    found = warc_archives.read_archives(spark.createDataFrame([(str(tmp_path / "other.wacz"),)], "archive string")).collect()
+    assert {r.url[-1]: r.payload and bytes(r.payload) for r in found} == {str(i + 1): b"page %d " % i * i * 9 for i in range(5)} | {"6": None}
+    assert all(r.page_id is None and (r.payload is None or r.payload_digest == hashlib.sha1(r.payload).hexdigest()) for r in found)
+
+
 @pytest.mark.parametrize("zip64", [False, True])
 def test_members_are_located_in_zip_and_zip64_directories(zip64):
     file = io.BytesIO()

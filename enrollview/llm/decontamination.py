@@ -8,6 +8,7 @@ compared word by word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,15 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from enrollview.llm.wordhash import Words, hash_words, mix
+from enrollview.session import stored
 
 #: Word positions that a seed takes; each mask has six words.
 MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 3, 4, 7, 8), (0, 2, 3, 6, 8, 9), (0, 1, 4, 6, 9, 10))
-#: An overlap has at least this many equal words, or is the whole item if that is shorter.
+#: An overlap has at least this many equal words.
 MIN_WORDS = 13
+#: Where four fifths of an item's words are fewer, these are enough.
+SHORT_ITEM_SHARE = (4, 5)
 #: What a replaced word takes off the number of equal words; an overlap is the stretch where the rest is largest.
 REPLACED_COST = 2.0
-#: Benchmark items whose seeds are joined in one pass over the documents.
-ITEMS_PER_PASS = 50_000
+#: Benchmark items, and bytes of their texts, whose seeds are joined in one pass over the documents.
+ITEMS_PER_PASS, BYTES_PER_PASS = 50_000, 64 << 20
 
 _FILTER_BITS = 22
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 62, 6, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -97,12 +101,18 @@ class BenchmarkSeeds:
         item_start, item_end = self.bounds[item], self.bounds[item + 1]
         low, high = max(item_start, words.bounds[row] - shift), min(item_end, words.bounds[row + 1] - shift)
         equal = self.words[low:high] == words.hashes[low + shift : high + shift]
-        score = np.concatenate([[0.0], np.cumsum(np.where(equal, 1.0, -REPLACED_COST))])
-        lowest = np.minimum.accumulate(score)
-        end = int(np.argmax(score - lowest))
-        start = int(np.flatnonzero(score[: end + 1] == lowest[end])[-1])
+        enough = -(-SHORT_ITEM_SHARE[0] * (item_end - item_start) // SHORT_ITEM_SHARE[1])
+        if enough < MIN_WORDS:
+            places = np.flatnonzero(equal)
+            start, end = (int(places[0]), int(places[-1]) + 1) if len(places) else (0, 0)
+        else:
+            enough = MIN_WORDS
+            score = np.concatenate([[0.0], np.cumsum(np.where(equal, 1.0, -REPLACED_COST))])
+            lowest = np.minimum.accumulate(score)
+            end = int(np.argmax(score - lowest))
+            start = int(np.flatnonzero(score[: end + 1] == lowest[end])[-1])
         n_equal = int(equal[start:end].sum())
-        if n_equal < MIN_WORDS and n_equal < item_end - item_start:
+        if n_equal < enough:
             return None
         return {
             "item_id": int(self.ids[item]),
@@ -122,12 +132,13 @@ def _apart(overlaps: list[dict]) -> list[dict]:
     return sorted(kept, key=lambda x: (x["doc_start"], x["item_id"]))
 
 
-def _passes(benchmark: DataFrame, items_per_pass: int) -> list[BenchmarkSeeds]:
-    """The benchmark's seeds in blocks of bounded size."""
+def _passes(benchmark: DataFrame, items_per_pass: int) -> tuple[int, Iterator[BenchmarkSeeds]]:
+    """The benchmark's seeds in blocks of bounded size, each read when it is needed, and their number."""
     items = benchmark.filter("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("long"), "text")
-    n_blocks = max(1, -(-items.count() // items_per_pass))
+    n_items, n_bytes = items.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    n_blocks = max(-(-n_items // items_per_pass), -(-n_bytes // BYTES_PER_PASS))
     blocks = (items.filter(F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)) == b).toArrow() for b in range(n_blocks))
-    return [BenchmarkSeeds.of(block) for block in blocks if block.num_rows]
+    return n_blocks, (BenchmarkSeeds.of(block) for block in blocks if block.num_rows)
 
 
 def _search_udf(block: BenchmarkSeeds):
@@ -144,15 +155,21 @@ def with_overlaps(docs: DataFrame, benchmark: DataFrame, items_per_pass: int = I
     """All columns of ``docs`` and ``overlaps``: an array of item_id, doc_start, item_start, n_words, equal_words.
 
     Starts and lengths count words. An overlap has at least 13 equal words, or
-    all words of a shorter item, and more than two equal words for each
+    four fifths of a short item's words, and more than two equal words for each
     replaced one. Items of fewer than six words have no seed and are not
-    searched for, nor are items without id or text. Null and empty texts have
+    searched for. An item of six to nine words may be missed if a word near its
+    middle is replaced, because every seed that fits into it can take that word, nor are items without id or text. Null and empty texts have
     no overlaps, and without a benchmark no text has any. Repeated items count
     once each. A column of that name in ``docs`` is replaced.
     """
-    searches = [_search_udf(block)(F.col("text")) for block in _passes(benchmark, items_per_pass)]
-    found = F.concat(*searches) if searches else F.array().cast(ArrayType(_OVERLAP))
-    return docs.withColumn("overlaps", found)
+    n_blocks, blocks = _passes(benchmark, items_per_pass)
+    docs = docs.withColumn("overlaps", F.array().cast(ArrayType(_OVERLAP)))
+    for i, block in enumerate(blocks):
+        if i:  # Stored, so that only one block is held at a time.
+            docs = stored(docs, "overlaps")
+        search = _search_udf(block)(F.col("text"))
+        docs = docs.withColumn("overlaps", F.concat("overlaps", search) if n_blocks > 1 else search)
+    return docs
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -106,7 +106,9 @@ def shard_places(docs: DataFrame, n_shards: int) -> DataFrame:
 
     ``size`` is the text's UTF-8 bytes plus 1; a null text counts as an empty
     one. Slots count from 0 without gaps in each shard. Repeated rows get slots
-    of their own; an empty table gives no rows. Very few or very long documents
+    of their own; an empty table gives no rows. A group of equal texts stays in
+    one shard if it has at most 2% of a shard's bytes; a larger one may be cut,
+    since shards could not be balanced otherwise. Very few or very long documents
     may leave a shard empty.
     """
     places, offsets, n_bytes = _ordered(docs)

@@ -94,19 +94,33 @@ def _with_templates(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
     return urls.drop("segments")
 
 
-def _judged_branches(labelled: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """(host, branch, purity) of every branch with labelled pages, similar siblings merged."""
-    counts = stored(labelled.groupBy("host", "parent", "branch").agg(F.count("*").alias("n"), F.sum(F.col("bad").cast("long")).alias("n_bad")), "branches")
-    n, n_bad = counts.agg(F.sum("n"), F.sum("n_bad")).first()
+def _judged_branches(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """(host, branch, purity) of every branch: similar siblings merged, and those without labelled pages judged like the nearest branch above that has some."""
+    counts = urls.groupBy("host", "parent", "branch").agg(F.count("bad").alias("n"), F.count_if("bad").alias("n_bad"))
+    every = stored(counts, "branches")
+    n, n_bad = every.agg(F.sum("n"), F.sum("n_bad")).first()
     average = (n_bad or 0) / (n or 1)
+
+    def purity(n: Column, n_bad: Column) -> Column:
+        return (n - n_bad + settings.prior_pages * (1 - average)) / (n + settings.prior_pages)
+
+    counts = every.filter("n > 0")
     siblings = counts.groupBy("host", "parent").agg(F.sum("n").alias("all_n"), F.sum("n_bad").alias("all_bad"))
     counts = counts.join(siblings, ["host", "parent"])
     difference, error = _difference(*map(F.col, ("n", "n_bad", "all_n", "all_bad")), average)
     similar = (F.col("all_n") > F.col("n")) & (difference < settings.min_z * error)
     counts = counts.withColumn("merged", F.when(similar, F.lit(WILDCARD)).otherwise(F.col("branch")))
     merged = counts.groupBy("host", "parent", "merged").agg(F.sum("n").alias("merged_n"), F.sum("n_bad").alias("merged_bad"))
-    good = F.col("merged_n") - F.col("merged_bad") + settings.prior_pages * (1 - average)
-    return counts.join(merged, ["host", "parent", "merged"]).select("host", "branch", (good / (F.col("merged_n") + settings.prior_pages)).alias("purity"))
+    judged = counts.join(merged, ["host", "parent", "merged"]).select("host", "branch", purity(F.col("merged_n"), F.col("merged_bad")).alias("purity"))
+
+    # The branches above "/a/*/b" are "/a/*", "/a" and the host as a whole.
+    segments = F.split("branch", "/")
+    above = F.transform(F.sequence(F.lit(1), F.greatest(F.size(segments) - 1, F.lit(1))), lambda i: F.array_join(F.slice(segments, 1, i), "/"))
+    upper = every.filter("n > 0").select("host", "n", "n_bad", F.explode(above).alias("upper")).groupBy("host", "upper")
+    upper = upper.agg(purity(F.sum("n"), F.sum("n_bad")).alias("purity"))
+    unlabelled = every.filter("n = 0").select("host", "branch", F.posexplode(above).alias("level", "upper"))
+    inherited = unlabelled.join(upper, ["host", "upper"]).groupBy("host", "branch").agg(F.max_by("purity", "level").alias("purity"))
+    return judged.unionByName(inherited)
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], settings: TemplateSettings = TemplateSettings()) -> DataFrame:
@@ -114,12 +128,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], settings: TemplateSet
 
     ``pages`` has page_id, url and ``bad``: whether a labelled page is bad, null
     for others. The longest fitting rule decides; without one the page's
-    template does. ``purity`` is null, and the verdict ``allow``, where no page
-    of a template is labelled. A null url has an empty host and path. Repeated
+    template does. A template without labelled pages is judged like the nearest
+    one above it that has some; ``purity`` is null, and the verdict ``allow``,
+    where no page of a host is labelled. A null url has an empty host and path. Repeated
     rows each count; other columns are not used.
     """
     urls = _with_templates(with_host_and_path(pages.select("page_id", "url", "bad")).drop("url"), settings)
-    branches = stored(_judged_branches(urls.filter("bad IS NOT NULL"), settings), "purities")
+    branches = stored(_judged_branches(urls, settings), "purities")
     rule, verdict = F.lit(None).cast("string"), F.when(F.col("purity") < settings.min_purity, BLOCK).otherwise(ALLOW)
     for r in sorted(rules, key=lambda r: len(r.site)):
         rule, verdict = F.when(r.fits(), r.site).otherwise(rule), F.when(r.fits(), r.verdict).otherwise(verdict)

@@ -23,8 +23,8 @@ COLLISION_SHARE = 0.6
 HALF_WIDTH, WIDENING = 1.0, 1.5
 FIRST_DISTANCE = 0.15
 BLOCK_VECTORS = 20_000
-#: Queries that go over the vectors together; their vectors are held by every task.
-QUERIES_PER_PASS = 50_000
+#: Queries that a task holds while it searches one block.
+BATCH_QUERIES = 50_000
 #: Queries whose windows are found together.
 QUERIES_AT_A_TIME = 256
 
@@ -103,13 +103,13 @@ def _cosines(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     return (vectors * query).sum(1) / norms
 
 
-def _search_block(query_ids: np.ndarray, queries: np.ndarray, k: int):
-    def search(block: pa.Table) -> pa.Table:
-        vectors = _matrix(block["embedding"])
+def _search_block(k: int):
+    def search(block: pa.Table, batch: pa.Table) -> pa.Table:
         rows = ([], [], [])
-        if vectors.shape[1] == queries.shape[1]:
-            index = CollisionIndex(block["vec_id"].to_numpy(), vectors)
-            for q, ids, scores in index.nearest(query_ids, queries, k):
+        if block.num_rows and batch.num_rows:
+            index = CollisionIndex(block["vec_id"].to_numpy(), _matrix(block["embedding"]))
+            query_ids = batch["vec_id"].to_numpy()
+            for q, ids, scores in index.nearest(query_ids, _matrix(batch["embedding"]), k):
                 for column, values in zip(rows, (np.repeat(query_ids[q], len(ids)), ids, scores)):
                     column.append(values)
         joined = [np.concatenate(x) if x else np.zeros(0) for x in rows]
@@ -129,19 +129,14 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
     """
     parts = vectors.filter(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     parts = parts.withColumn("length", F.size("embedding"))
-    queries = parts.filter(is_query).dropDuplicates(["vec_id"])
-    n_blocks = max(1, -(-parts.count() // BLOCK_VECTORS))
-    blocks = parts.dropDuplicates(["vec_id"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)))
-    found = None
-    for length, n in queries.groupBy("length").count().orderBy("length").collect():
-        passes = -(-n // QUERIES_PER_PASS)
-        for i in range(passes):
-            batch = queries.filter((F.col("length") == length) & (F.pmod(F.xxhash64("vec_id", F.lit("pass")), F.lit(passes)) == i)).select("vec_id", "embedding").toArrow()
-            if batch.num_rows:
-                search = _search_block(batch["vec_id"].to_numpy(), _matrix(batch["embedding"]), k)
-                one = blocks.filter(F.col("length") == length).select("block", "vec_id", "embedding").groupBy("block").applyInArrow(search, "query_id long, vec_id long, score double")
-                found = one if found is None else found.union(one)
-    if found is None:
-        found = vectors.sparkSession.createDataFrame([], "query_id long, vec_id long, score double")
+    n_vectors, n_queries = parts.agg(F.count("*"), F.count_if(is_query)).first()
+    n_blocks, n_batches = max(1, -(-n_vectors // BLOCK_VECTORS)), max(1, -(-n_queries // BATCH_QUERIES))
+    block, batch = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)), F.pmod(F.xxhash64("vec_id", F.lit("batch")), F.lit(n_batches))
+    every_block, every_batch = (F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))) for n in (n_blocks, n_batches))
+    # Every block of vectors meets every batch of queries in one task.
+    blocks = parts.dropDuplicates(["vec_id"]).withColumn("block", block).withColumn("batch", every_batch)
+    batches = parts.filter(is_query).dropDuplicates(["vec_id"]).withColumn("batch", batch).withColumn("block", every_block)
+    met = blocks.groupBy("length", "block", "batch").cogroup(batches.groupBy("length", "block", "batch"))
+    found = met.applyInArrow(_search_block(k), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

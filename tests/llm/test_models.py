@@ -59,7 +59,7 @@ def test_scores_of_no_texts(spark):
 
 def test_nearest_vectors_are_exact_and_mostly_found(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK_VECTORS", 500)
-    monkeypatch.setattr(vector_search, "QUERIES_PER_PASS", 20)
+    monkeypatch.setattr(vector_search, "BATCH_QUERIES", 20)
     rng = np.random.default_rng(1)
     vectors = rng.standard_normal((1500, 32))
     vectors[1000:1200] = vectors[1000]  # one vector many times

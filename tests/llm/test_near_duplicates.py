@@ -124,6 +124,16 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     assert decontamination.without_benchmark_passages(docs, benchmark.limit(0)).count() == 8
 
 
+@pytest.mark.parametrize("n_words", [10, 12, 13])
+def test_short_items_are_found_with_any_one_word_replaced(spark, n_words):
+    item = words(n_words, 500)
+    changed = [" ".join(["so", *item[:i], "new", *item[i + 1 :], "it", "is"]) for i in range(n_words)]
+    half = " ".join(item[: n_words // 2 + 1] + words(20, 501))
+    docs = spark.createDataFrame(list(enumerate([*changed, half])), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert [r.doc_id for r in decontamination.without_benchmark_passages(docs, benchmark).collect()] == [n_words]
+
+
 def test_columns_named_like_those_of_the_join_stay(spark):
     frame = spark.createDataFrame([(1, text(60, 3), 7, "k"), (2, text(60, 3), 8, "l")], "doc_id long, text string, spare_id long, spare_key string")
     assert [tuple(r)[2:] for r in ngram_join.one_of_each_group(frame).collect()] == [(7, "k")]

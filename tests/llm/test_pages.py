@@ -128,6 +128,16 @@ def test_a_bad_section_among_many_is_blocked(spark):
     assert all(r.verdict == "block" for r in found if r.page_id % 100 == 7)
 
 
+def test_templates_without_labels_are_judged_like_those_above(spark):
+    rows = [(i, f"http://a.example/{'spam' if i % 2 else 'news'}/{'old' if i % 3 else 'new'}/{i}", i % 2 == 1 if i % 3 else None) for i in range(1200)]
+    rows += [(5000, "http://b.example/x", None), (5001, "http://a.example", None), (5002, None, None)]
+    found = {r.page_id: r for r in url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string, bad boolean"), ()).collect()}
+    assert len(found) == len(rows)
+    assert all(found[i].verdict == ("block" if i % 2 else "allow") for i in range(1200))
+    assert {found[i].template for i in (3, 9)} == {"/spam/new/*"} and found[3].purity < 0.1
+    assert [found[i].purity is None for i in (5000, 5001, 5002)] == [True, False, True]
+
+
 def test_pages_come_back_from_their_archives(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc_archives, "RANGE_BYTES", 3000)
     same, rows = "é" * 600, [(i, f"http://x.example/{i} b\n", f"<p>{i}</p>" * (i * 20)) for i in range(60)]

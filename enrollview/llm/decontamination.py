@@ -156,11 +156,12 @@ def with_overlaps(docs: DataFrame, benchmark: DataFrame, items_per_pass: int = I
 
     Starts and lengths count words. An overlap has at least 13 equal words, or
     four fifths of a short item's words, and more than two equal words for each
-    replaced one. Items of fewer than six words have no seed and are not
-    searched for. An item of six to nine words may be missed if a word near its
-    middle is replaced, because every seed that fits into it can take that word, nor are items without id or text. Null and empty texts have
-    no overlaps, and without a benchmark no text has any. Repeated items count
-    once each. A column of that name in ``docs`` is replaced.
+    replaced one. Items without id or text are not searched for, nor are items of
+    fewer than six words, which have no seed. An item of six to nine words may be
+    missed if a word near its middle is replaced, since every seed that fits into
+    it can take that word. Null and empty texts have no overlaps, and without a
+    benchmark no text has any. Repeated items count once each. A column of that
+    name in ``docs`` is replaced.
     """
     n_blocks, blocks = _passes(benchmark, items_per_pass)
     docs = docs.withColumn("overlaps", F.array().cast(ArrayType(_OVERLAP)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from enrollview.functions.sqltext import with_cleaned
@@ -12,16 +12,31 @@ MIN_COMPLETERS = 15
 MOST_COURSES = 10
 
 
-def _companions(done: DataFrame, min_completers: int) -> DataFrame:
+def _numbered_courses(rows: DataFrame) -> DataFrame:
+    """Every course with a number: course, number. Numbers sort as the courses' texts do."""
+    courses = rows.select("course").distinct().orderBy("course")
+    return stored(courses.withColumn("number", F.monotonically_increasing_id()), "numbered-courses")
+
+
+def _companions(learners: DataFrame, min_completers: int) -> DataFrame:
     """For each course, the others that its completers also completed, by falling share: because, others."""
-    completed = done.groupBy("username").agg(F.collect_set("course").alias("courses"))
-    pairs = completed.select(F.explode("courses").alias("because"), "courses").select("because", F.explode("courses").alias("course"))
+    pairs = learners.select(F.explode("done").alias("because"), "done").select("because", F.explode("done").alias("course"))
     both = stored(pairs.groupBy("because", "course").agg(F.count("*").alias("n")), "course-pairs")
     all_ = both.filter("because = course").select("because", F.col("n").alias("completers")).filter(F.col("completers") >= min_completers)
     shares = both.filter("because != course").join(all_, "because").select("because", (-F.col("n") / F.col("completers")).alias("less"), "course")
     return shares.groupBy("because").agg(F.sort_array(F.collect_list(F.struct("less", "course"))).alias("others"))
 
 
+def _first_of_each_course(offers: Column, most: int) -> Column:
+    """The first ``most`` of sorted offers, of each course only the first."""
+
+    def add(kept: Column, offer: Column) -> Column:
+        full_or_known = (F.size(kept) >= most) | F.exists(kept, lambda k: k["course"] == offer["course"])
+        return F.when(full_or_known, kept).otherwise(F.array_append(kept, offer))
+
+    return F.aggregate(offers, F.slice(offers, 1, 0), add)
+
+
 def course_recommendations(clean: DataFrame, min_completers: int = MIN_COMPLETERS, most: int = MOST_COURSES) -> DataFrame:
     """Up to ``most`` courses per learner: username, rank, course, score, because.
 
@@ -32,20 +47,28 @@ def course_recommendations(clean: DataFrame, min_completers: int = MIN_COMPLETER
 
     Pairs are formed within one learner's completed courses, so their number is
     bounded by the catalogue. Of each completed course, a learner needs only the
-    first ``most`` companions and as many more as they have taken courses.
+    first ``most`` companions that they haven't taken. These are picked where the
+    companions are joined, so that no row carries all companions of a course
+    through a shuffle; courses go by their numbers until the end.
     """
-    rows = clean.filter("username IS NOT NULL AND course IS NOT NULL")
-    taken = stored(rows.groupBy("username", "course").agg(F.bool_or(F.col("status") == "Completed").alias("done")), "taken-courses")
-    done = taken.filter("done").select("username", "course")
-    companions = stored(_companions(done, min_completers), "course-companions")
-    n_taken = taken.groupBy("username").agg(F.count("*").cast("int").alias("n_taken"))
-    reasons = done.withColumnRenamed("course", "because").join(companions, "because").join(n_taken, "username")
-    offers = reasons.select("username", "because", F.inline(F.slice("others", F.lit(1), F.col("n_taken") + most)))
-    best = offers.groupBy("username", "course").agg(F.min(F.struct("less", "because")).alias("best"))
-    fresh = best.join(taken, ["username", "course"], "left_anti")
-    order = Window.partitionBy("username").orderBy("best.less", "course")
-    ranked = fresh.withColumn("rank", F.row_number().over(order).cast("bigint")).filter(F.col("rank") <= most)
-    return ranked.select("username", "rank", "course", (-F.col("best.less")).alias("score"), F.col("best.because").alias("because"))
+    rows = clean.filter("username IS NOT NULL AND course IS NOT NULL").select("username", "course", "status")
+    courses = _numbered_courses(rows)
+    completed = F.when(F.col("status") == "Completed", F.col("number"))
+    learners = rows.join(courses, "course").groupBy("username").agg(F.collect_set("number").alias("taken"), F.collect_set(completed).alias("done"))
+    learners = stored(learners.filter(F.size("done") > 0), "learner-courses")
+    companions = stored(_companions(learners, min_completers), "course-companions")
+
+    reasons = learners.select("username", "taken", F.explode("done").alias("because")).join(companions, "because")
+    nearest = F.slice("others", F.lit(1), F.size("taken") + most)
+    fresh = F.slice(F.filter(nearest, lambda o: ~F.array_contains("taken", o["course"])), 1, most)
+    offers = reasons.select("username", F.transform(fresh, lambda o: F.struct(o["less"], o["course"], "because")).alias("offers"))
+    sorted_ = offers.groupBy("username").agg(F.sort_array(F.flatten(F.collect_list("offers"))).alias("offers"))
+    ranked = sorted_.select("username", F.posexplode(_first_of_each_course(F.col("offers"), most)).alias("place", "best"))
+
+    course = courses.select(F.col("number").alias("best_course"), "course")
+    because = courses.select(F.col("number").alias("best_because"), F.col("course").alias("because"))
+    found = ranked.select("username", (F.col("place") + 1).cast("bigint").alias("rank"), (-F.col("best.less")).alias("score"), F.col("best.course").alias("best_course"), F.col("best.because").alias("best_because"))
+    return found.join(course, "best_course").join(because, "best_because").select("username", "rank", "course", "score", "because")
 
 
 COURSE_RECOMMENDATIONS_SQL = with_cleaned(f""",

@@ -6,6 +6,7 @@ import collections
 import io
 import math
 import random
+import re
 import zipfile
 
 import pytest
@@ -89,6 +90,18 @@ def test_a_recommendation_names_its_reason(spark):
     assert found == sorted([*both, ("u15", 1, "More", 0.5, "Basics")])
 
 
+def test_no_learner_carries_all_companions_of_a_course_through_a_shuffle(spark, capsys):
+    rows = [dict(username=f"u{i}", course_title=f"C{i % 3}", enrollment_status="Completed") for i in range(60)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        course_recommendations(clean_enrollments(raw_rows(spark, rows), ())).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(username#", capsys.readouterr().out)
+    assert shuffled and not any("others#" in columns for columns in shuffled)
+
+
 def test_outlook_tells_courses_apart_on_learners_it_has_not_seen(spark):
     rng = random.Random(6)
     rows = []

@@ -17,6 +17,9 @@ had not been recorded writes a new attempt, and the unrecorded one stays
 invisible. An archive name already in the committed ledger is skipped, so
 the same archive landing twice is ingested once; the check reads the
 ledger, one row per archive, not the rows table.
+
+A batch is bounded by the size of its archives, not by their number: each
+batch has a fixed cost, and a few archives would keep only as many tasks busy.
 """
 
 from __future__ import annotations
@@ -38,6 +41,8 @@ from enrollview.sources.commits import PATH_NOT_FOUND, append_commit, committed_
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 BATCH_COLUMNS = ", batch_id bigint, attempt string"
+#: Most bytes of archives in a batch, which takes one archive at least.
+BATCH_BYTES = 4 * 2**30
 
 
 def _committed(spark: SparkSession, output_dir: str, part: str, schema: str) -> DataFrame:
@@ -69,7 +74,8 @@ def write_batch(batch: DataFrame, batch_id: int, output_dir: str) -> None:
     taken = f"{output_dir}/archives/{folder}"
     _new_paths(batch, taken_before).write.mode("errorifexists").parquet(taken)
     chosen = spark.read.schema("archive_name string, path string").parquet(taken).select("path")
-    archives = batch.join(chosen, "path", "left_semi").select("archive_name", "exported_at", "path")
+    # Broadcast, so that the archives stay dealt out by size; rows that are only paths would be shuffled into one task.
+    archives = batch.join(F.broadcast(chosen), "path", "left_semi").select("archive_name", "exported_at", "path")
     scan_archives(archives).write.mode("errorifexists").parquet(f"{output_dir}/rows/{folder}")
     failures = archive_status(archives).filter(F.col("status") != STATUS_OK)
     failures.write.mode("errorifexists").parquet(f"{output_dir}/failures/{folder}")
@@ -83,8 +89,13 @@ def start_archive_ingest(
     checkpoint_path: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int = BATCH_BYTES,
 ) -> StreamingQuery:
-    """Start the ingest stream; with ``available_now`` it stops when caught up."""
+    """Start the ingest stream; with ``available_now`` it stops when caught up.
+
+    A batch takes archives of up to ``max_bytes_per_trigger``, or, if that is given,
+    ``max_files_per_trigger`` archives of any size.
+    """
     reader = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
@@ -93,6 +104,8 @@ def start_archive_ingest(
     )
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     archives = binary_files_as_archives(reader.load(landing_dir))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:

@@ -145,6 +145,21 @@ def test_ingest_stream_appends_each_archive_once(spark, tmp_path):
     assert failed == ["failed.zip"]
 
 
+def test_ingest_batches_are_bounded_by_size(spark, tmp_path):
+    from enrollview.sources.commits import read_commits
+    from enrollview.streaming.ingest import ingested_rows, start_archive_ingest
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i in range(5):
+        (landing / f"{i}.zip").write_bytes(_zip([("report.csv", PLAIN)]))
+    for name, limit, batches in (("small", dict(max_bytes_per_trigger=1), 5), ("usual", {}, 1)):
+        output = str(tmp_path / name)
+        start_archive_ingest(spark, str(landing), output, str(tmp_path / f"{name}-checkpoint"), **limit).awaitTermination()
+        assert read_commits(spark, f"{output}/commits").count() == batches
+        assert ingested_rows(spark, output).count() == 10
+
+
 def test_running_counts_resume_without_double_counting(spark, tmp_path):
     from enrollview.streaming.counts import enrollment_counts, running_counts, start_running_counts
     from tests.rows import RAW_DDL, raw_rows
